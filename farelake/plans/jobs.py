@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans import history as hist
-from farelake.plans import marts, silver
+from farelake.plans import marts, reports, silver
 from farelake.plans.silver import load
+from farelake.tables import ENTITY_ORDER
 
 
 # -- silver ------------------------------------------------------------------------------
@@ -144,3 +145,131 @@ def monthly_revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def payment_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.payment_success_rate(*_mart_inputs(spark, base_dir, "payments"))
 
+
+
+# -- reports -----------------------------------------------------------------------------
+
+
+def _current_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return silver.current_trips(load(spark, base_dir, "trips"))
+
+
+def revenue_by_pickup_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.revenue_by_pickup_city(
+        _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "locations")
+    )
+
+
+def vehicle_make_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.vehicle_make_revenue(
+        _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "vehicles")
+    )
+
+
+def email_domain_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.email_domain_share(silver.silver_table(spark, base_dir, "customers"))
+
+
+def hourly_demand_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.hourly_demand_profile(_current_trips(spark, base_dir))
+
+
+def customer_driver_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_driver_pairs(_current_trips(spark, base_dir))
+
+
+def driver_monthly_earnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.driver_monthly_earnings(_current_trips(spark, base_dir))
+
+
+def city_flow_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.city_flow_matrix(
+        _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "locations")
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(_current_trips(spark, base_dir))
+
+
+def payment_method_mix_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.payment_method_mix_by_city(
+        silver.silver_table(spark, base_dir, "payments"),
+        _current_trips(spark, base_dir),
+        silver.silver_table(spark, base_dir, "customers"),
+    )
+
+
+def top_drivers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_drivers_monthly(_current_trips(spark, base_dir))
+
+
+def latest_per_composite_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return silver.reduce_entity("payments", load(spark, base_dir, "payments"), ["trip_id", "payment_method"])
+
+
+def late_trips_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.late_trips_report(load(spark, base_dir, "trips"))
+
+
+def orphan_trips_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.orphan_trips_report(
+        _current_trips(spark, base_dir),
+        load(spark, base_dir, "drivers"),
+        load(spark, base_dir, "customers"),
+        load(spark, base_dir, "vehicles"),
+        load(spark, base_dir, "locations"),
+    )
+
+
+def duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.duplicate_rows_report({name: load(spark, base_dir, name) for name in ENTITY_ORDER})
+
+
+def multi_payment_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.multi_payment_trips(silver.silver_table(spark, base_dir, "payments"))
+
+
+def silver_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.silver_data_tests(
+        silver.silver_table(spark, base_dir, "trips"),
+        silver.silver_table(spark, base_dir, "payments"),
+        silver.silver_table(spark, base_dir, "customers"),
+        silver.silver_table(spark, base_dir, "drivers"),
+    )
+
+
+def trips_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Divert landing trips that cannot be loaded into a quarantine table (written under the
+    shared folder) and return that table; the passing rows feed the first load."""
+    from farelake.sources.store import new_work_dir
+
+    passing, quarantined = reports.split_quarantine(load(spark, base_dir, "trips"))
+    out = new_work_dir(spark, "trips-quarantine")
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    silver.trips_first_load(passing).write.mode("overwrite").parquet(f"{out}/silver_trips")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def same_time_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.same_time_conflicts(load(spark, base_dir, "trips"))
+
+
+def payment_amount_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.payment_amount_mismatch(
+        silver.silver_table(spark, base_dir, "payments"), _current_trips(spark, base_dir)
+    )
+
+
+def approx_monthly_active_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.approx_monthly_active_counts(_current_trips(spark, base_dir))
+
+
+def approx_fare_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.approx_fare_quantiles(_current_trips(spark, base_dir))
+
+
+def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_rfm(
+        _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "customers")
+    )
