@@ -202,9 +202,15 @@ def high_water_marks(
     order_col: str = CHANGE_TIME,
     day_col: str = ARRIVAL_DAY,
     floor: dt.datetime = DEFAULT_FLOOR,
+    stored_max: dt.datetime | None = None,
+    first_run: bool = True,
 ) -> DataFrame:
     """Per arrival day: run number, number of runs and ``_mark``, the stored maximum that a
-    row arriving that day must exceed (NULL on the first run, which takes everything)."""
+    row arriving that day must exceed (NULL on the very first run, which takes everything).
+
+    ``stored_max`` and ``first_run`` continue from an existing table, so a stream can apply
+    the same rule to each micro-batch.
+    """
     per_day = rows.where(F.col(day_col).isNotNull()).groupBy(day_col).agg(
         F.max(order_col).alias("_m")
     )
@@ -212,20 +218,20 @@ def high_water_marks(
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     floor_lit = F.lit(floor).cast("timestamp")
+    base = F.lit(stored_max).cast("timestamp")
     d = (
         per_day.withColumn(RUN, F.row_number().over(ordered))
         .withColumn(RUNS, F.count(F.lit(1)).over(whole))
         .withColumn("_m1", F.first("_m").over(whole))
     )
-    # A day's maximum can raise the stored maximum only if it clears the floor, unless the
-    # first run already stored a time (then the stored maximum is simply the running max).
-    eligible = F.when(
-        (F.col(RUN) == 1) | F.col("_m1").isNotNull() | (F.col("_m") > floor_lit), F.col("_m")
-    )
-    d = d.withColumn("_e", F.max(eligible).over(running))
-    d = d.withColumn(
-        "_mark", F.when(F.col(RUN) > 1, F.coalesce(F.lag("_e").over(ordered), floor_lit))
-    )
+    is_first = (F.col(RUN) == 1) & F.lit(first_run)
+    # The stored maximum only ever rises. Once it holds a time, a day's maximum raises it
+    # whenever it is greater; before that, only times above the floor are taken at all.
+    seeded = base.isNotNull() | (F.lit(first_run) & F.col("_m1").isNotNull())
+    eligible = F.when(is_first | seeded | (F.col("_m") > floor_lit), F.col("_m"))
+    d = d.withColumn("_e", F.greatest(base, F.max(eligible).over(running)))
+    previous = F.coalesce(F.lag("_e").over(ordered), base)
+    d = d.withColumn("_mark", F.when(~is_first, F.coalesce(previous, floor_lit)))
     return d.select(day_col, RUN, RUNS, "_mark")
 
 
@@ -234,12 +240,14 @@ def high_water_taken(
     order_col: str = CHANGE_TIME,
     day_col: str = ARRIVAL_DAY,
     floor: dt.datetime = DEFAULT_FLOOR,
+    stored_max: dt.datetime | None = None,
+    first_run: bool = True,
 ) -> DataFrame:
     """Rows that the daily high-water-mark load takes, with their run number."""
-    marks = high_water_marks(rows, order_col, day_col, floor)
+    marks = high_water_marks(rows, order_col, day_col, floor, stored_max, first_run)
     # One row per arrival day: bounded by the calendar, safe to broadcast.
     joined = rows.join(F.broadcast(marks), day_col)
-    return joined.where((F.col(RUN) == 1) | (F.col(order_col) > F.col("_mark"))).drop("_mark")
+    return joined.where(F.col("_mark").isNull() | (F.col(order_col) > F.col("_mark"))).drop("_mark")
 
 
 def incremental_replay(
@@ -249,11 +257,14 @@ def incremental_replay(
     order_col: str = CHANGE_TIME,
     day_col: str = ARRIVAL_DAY,
     floor: dt.datetime = DEFAULT_FLOOR,
+    stored_max: dt.datetime | None = None,
+    first_run: bool = True,
 ) -> DataFrame:
-    """Table after one high-water-mark run per arrival day, replacing by key without a
-    time guard. Columns as ``rows`` without the arrival day."""
+    """Rows that one high-water-mark run per arrival day leaves for each key (the last
+    taken version per key; one row per taking day for NULL keys). With no stored table
+    this is the whole table; otherwise replace the stored rows by key with it."""
     cols = _data_columns(rows, day_col)
-    taken = high_water_taken(rows, order_col, day_col, floor)
+    taken = high_water_taken(rows, order_col, day_col, floor, stored_max, first_run)
     group = [F.col(key), F.when(F.col(key).isNull(), F.col(day_col))]
     w = Window.partitionBy(*group).orderBy(F.col(day_col).desc(), *order_desc(order_col, ties))
     return taken.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)

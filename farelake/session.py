@@ -29,7 +29,11 @@ def build_session(
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the required settings and the web UI off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for k, v in REQUIRED_CONF.items():

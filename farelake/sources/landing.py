@@ -30,7 +30,7 @@ def read_landing(
     spark: SparkSession, path: str, schema: T.StructType | None = None
 ) -> DataFrame:
     """Batch read of a landing folder; types are inferred when no schema is given."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.option("enforceSchema", "false").schema(schema).csv(path)
@@ -54,4 +54,5 @@ def read_landing_stream(
     reader = spark.readStream.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(path)
+    # Arrival-day folders are not columns of the landing rows.
+    return reader.csv(path).select(*schema.fieldNames())
