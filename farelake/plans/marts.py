@@ -102,8 +102,10 @@ def driver_performance(trips: DataFrame, drivers: DataFrame) -> DataFrame:
         F.min(trip_date("trip_start_time")).alias("first_trip_date"),
         F.max(trip_date("trip_start_time")).alias("last_trip_date"),
     )
-    g = global_rank(g, "_fare_c", "earnings_rank")
-    g = global_rank(g, "total_trips", "trips_rank")
+    # One row per driver: materialize once, then both ranks read the checkpoint.
+    g = g.checkpoint(eager=True)
+    g = global_rank(g, "_fare_c", "earnings_rank", materialize=False)
+    g = global_rank(g, "total_trips", "trips_rank", materialize=False)
     d = drivers.select(
         F.col("driver_id").alias("_d_id"),
         F.col("full_name").alias("driver_name"),
