@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# Collected timestamps come back in the process's local zone; keep it UTC like the session.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
