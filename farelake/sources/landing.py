@@ -19,6 +19,9 @@ CSV_OPTIONS: dict[str, str] = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # NULL is written as \N; an empty string is written quoted. On read, an unquoted empty
+    # field is NULL too, so files from producers that leave NULLs empty also load.
+    "nullValue": "\\N",
 }
 
 
