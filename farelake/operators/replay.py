@@ -114,7 +114,10 @@ def upsert_replay(
     columns without it. See the module docstring for why this equals the daily loop.
     """
     cols = _data_columns(rows, day_col)
-    keyed = _first_day_flags(rows.where(F.col(key).isNotNull()), key, order_col, day_col)
+    # Each day's winner first: a partial group limit before the shuffle, so a key holding a
+    # large share of all rows reaches its window as at most one row per arrival day.
+    daily = latest_per_key(rows.where(F.col(key).isNotNull()), [key, day_col], order_col, ties)
+    keyed = _first_day_flags(daily, key, order_col, day_col)
     order = [
         F.when(~F.col("_first_has_time"), F.col(day_col)).asc_nulls_last(),
         *order_desc(order_col, ties),
@@ -151,27 +154,21 @@ def upsert_replay_history(
     """
     cols = _data_columns(rows, day_col)
     end = F.lit(OPEN_END).cast("timestamp")
-    keyed = _first_day_flags(rows.where(F.col(key).isNotNull()), key, order_col, day_col)
+    # One winner per key, arrival day and change time (a partial group limit before the
+    # shuffle); every later step sees at most one row per distinct (day, time) of a key.
+    reduced = latest_per_key(
+        rows.where(F.col(key).isNotNull()), [key, day_col, order_col], order_col, ties
+    )
+    keyed = _first_day_flags(reduced, key, order_col, day_col)
 
     # Keys whose first arrival day carries only NULL times: one version, never closed.
     stuck = keyed.where(~F.col("_first_has_time") & (F.col(day_col) == F.col("_first_day")))
-    stuck = (
-        stuck.withColumn(
-            "_rn",
-            F.row_number().over(Window.partitionBy(key).orderBy(*order_desc(order_col, ties))),
-        )
-        .where(F.col("_rn") == 1)
-        .select(*cols)
-        .withColumns(_version_columns(F.col(order_col), end, F.lit("")))
-    )
+    stuck = stuck.select(*cols).withColumns(_version_columns(F.col(order_col), end, F.lit("")))
 
     # Other keys: one version per level of the running maximum time.
     timed = keyed.where(F.col("_first_has_time") & F.col(order_col).isNotNull())
     level = Window.partitionBy(key, order_col)
     timed = timed.withColumn("_a", F.min(day_col).over(level)).where(F.col(day_col) == F.col("_a"))
-    timed = timed.withColumn(
-        "_rn", F.row_number().over(level.orderBy(*[F.col(c).desc_nulls_last() for c in ties]))
-    ).where(F.col("_rn") == 1)
     later = (
         Window.partitionBy(key)
         .orderBy(F.col(order_col).desc())

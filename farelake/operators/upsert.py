@@ -37,8 +37,15 @@ def guarded_upsert(
     """
     keys = list(keys)
     columns = list(dict.fromkeys([*target.columns, *source.columns]))
-    t = _align(target, columns).withColumn("_in_t", F.lit(True))
-    s = _align(source, columns).withColumn("_in_s", F.lit(True))
+    has_null = None
+    for k in keys:
+        c = F.col(k).isNull()
+        has_null = c if has_null is None else has_null | c
+    # Rows with a NULL key part match nothing: they bypass the join (target rows are kept,
+    # source rows inserted), so they never pile up in one join partition.
+    passthrough = _align(target, columns).where(has_null).unionByName(_align(source, columns).where(has_null))
+    t = _align(target, columns).where(~has_null).withColumn("_in_t", F.lit(True))
+    s = _align(source, columns).where(~has_null).withColumn("_in_s", F.lit(True))
     t_struct = F.struct(*[t[c].alias(c) for c in columns])
     s_struct = F.struct(*[s[c].alias(c) for c in columns])
     cond = None
@@ -50,7 +57,7 @@ def guarded_upsert(
         t["_in_t"].isNull() | F.coalesce(s[order_col] >= t[order_col], F.lit(False))
     )
     row = F.when(take_source, s_struct).otherwise(t_struct).alias("_row")
-    return joined.select(row).select("_row.*")
+    return joined.select(row).select("_row.*").unionByName(passthrough)
 
 
 def create_or_upsert(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.asof import as_of_join
+from farelake.operators.latest import latest_per_key
 from farelake.operators.replay import (
     OPEN_END,
     VERSION_TAG,
@@ -67,7 +68,14 @@ def current_dimension(entity: str, raw: DataFrame, run_time: dt.datetime | Colum
     only NULL times.
     """
     ent = ENTITIES[entity]
-    rows = with_arrival_day(raw).where(F.col(ent.key).isNotNull())
+    # Each day's winner first (partial group limit before the shuffle), so a heavy key
+    # reaches the per-key window as at most one row per arrival day.
+    rows = latest_per_key(
+        with_arrival_day(raw).where(F.col(ent.key).isNotNull()),
+        [ent.key, ARRIVAL_DAY],
+        CHANGE_TIME,
+        ent.tie_columns(),
+    )
     wk = Window.partitionBy(ent.key)
     rows = rows.withColumn("_first_day", F.min(ARRIVAL_DAY).over(wk))
     first_time = F.max(F.when(F.col(ARRIVAL_DAY) == F.col("_first_day"), F.col(CHANGE_TIME))).over(wk)

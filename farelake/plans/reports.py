@@ -337,9 +337,16 @@ def split_quarantine(raw_trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 def same_time_conflicts(raw_trips: DataFrame) -> DataFrame:
     """Trips whose latest change time carries more than one distinct version."""
     t = raw_trips.where(F.col("trip_id").isNotNull() & F.col(CHANGE_TIME).isNotNull())
-    latest = t.withColumn("_max", F.max(CHANGE_TIME).over(Window.partitionBy("trip_id")))
-    at_max = latest.where(F.col(CHANGE_TIME) == F.col("_max")).drop("_max", SOURCE_FILE).distinct()
-    g = at_max.groupBy("trip_id", CHANGE_TIME).agg(F.count(F.lit(1)).alias("versions"))
+    # Aggregations (partial before the shuffle) and a semi join instead of a per-key window,
+    # so a trip id with a huge number of rows is never held by one task.
+    latest = t.groupBy("trip_id").agg(F.max(CHANGE_TIME).alias("_max"))
+    at_max = t.join(
+        latest,
+        (t["trip_id"] == latest["trip_id"]) & (t[CHANGE_TIME] == latest["_max"]),
+        "left_semi",
+    )
+    versions = at_max.drop(SOURCE_FILE).distinct()
+    g = versions.groupBy("trip_id", CHANGE_TIME).agg(F.count(F.lit(1)).alias("versions"))
     return g.where(F.col("versions") > 1)
 
 
