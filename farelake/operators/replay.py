@@ -37,7 +37,7 @@ by the data, which is what makes broadcasting them and ordering them in one task
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -146,13 +146,17 @@ def upsert_replay_history(
     ties: Sequence[str],
     order_col: str = CHANGE_TIME,
     day_col: str = ARRIVAL_DAY,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """All type 2 versions after snapshotting the upsert replay's state after every run.
 
-    Returns the raw winner columns plus ``updated_at``, ``valid_from``, ``valid_to`` and a
-    tag that makes NULL-key versions distinct.
+    Returns the winner rows plus ``updated_at``, ``valid_from``, ``valid_to`` and a tag that
+    makes NULL-key versions distinct. ``shape`` (for example cleansing) is applied to each
+    distinct state row before NULL-key rows are replicated across snapshots; it must keep
+    the key and ``order_col``.
     """
     cols = _data_columns(rows, day_col)
+    shape = shape or (lambda df: df)
     end = F.lit(OPEN_END).cast("timestamp")
     # One winner per key, arrival day and change time (a partial group limit before the
     # shuffle); every later step sees at most one row per distinct (day, time) of a key.
@@ -163,7 +167,7 @@ def upsert_replay_history(
 
     # Keys whose first arrival day carries only NULL times: one version, never closed.
     stuck = keyed.where(~F.col("_first_has_time") & (F.col(day_col) == F.col("_first_day")))
-    stuck = stuck.select(*cols).withColumns(_version_columns(F.col(order_col), end, F.lit("")))
+    stuck = shape(stuck.select(*cols)).withColumns(_version_columns(F.col(order_col), end, F.lit("")))
 
     # Other keys: one version per level of the running maximum time.
     timed = keyed.where(F.col("_first_has_time") & F.col(order_col).isNotNull())
@@ -178,18 +182,14 @@ def upsert_replay_history(
         F.col("_later").isNull() | (F.col("_a") < F.col("_later"))
     )
     next_from = F.lead(order_col).over(Window.partitionBy(key).orderBy(order_col))
-    timed = timed.select(*cols).withColumns(
-        _version_columns(F.col(order_col), F.coalesce(next_from, end), F.lit(""))
-    )
+    timed = timed.select(*cols, F.coalesce(next_from, end).alias("_to"))
+    timed = shape(timed).withColumns(_version_columns(F.col(order_col), F.col("_to"), F.lit(""))).drop("_to")
 
     # NULL keys: the row inserted by run r is versioned again by every run s >= r.
-    nulls = null_key_cumulative(rows, key, ties, order_col, day_col)
+    nulls = shape(null_key_cumulative(rows, key, ties, order_col, day_col).select(*cols, RUN, RUNS))
     nulls = nulls.withColumn("_snap", F.explode(F.sequence(F.col(RUN), F.col(RUNS))))
-    nulls = nulls.select(*cols, RUN, "_snap").withColumns(
-        _version_columns(
-            F.col(order_col), end, F.concat_ws("/", F.col(RUN).cast("string"), F.col("_snap").cast("string"))
-        )
-    ).drop(RUN, "_snap")
+    tag = F.concat_ws("/", F.col(RUN).cast("string"), F.col("_snap").cast("string"))
+    nulls = nulls.withColumns(_version_columns(F.col(order_col), end, tag)).drop(RUN, RUNS, "_snap")
 
     return stuck.unionByName(timed).unionByName(nulls)
 

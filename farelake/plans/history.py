@@ -34,8 +34,9 @@ def _finish(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 def dimension_history(entity: str, raw: DataFrame, run_time: dt.datetime | Column | None = None) -> DataFrame:
     """All versions of a silver dimension after snapshotting every daily silver run."""
     ent = ENTITIES[entity]
-    versions = upsert_replay_history(with_arrival_day(raw), ent.key, ent.tie_columns())
-    silver = to_silver(entity, versions, run_time)
+    silver = upsert_replay_history(
+        with_arrival_day(raw), ent.key, ent.tie_columns(), shape=lambda df: to_silver(entity, df, run_time)
+    )
     columns = [c for c in silver.columns if c not in (*VERSION_COLUMNS, VERSION_TAG)]
     return _finish(silver, ent.key, columns)
 

@@ -236,7 +236,7 @@ def monthly_revenue(
         from_cents(F.col("_dist_c")).alias("total_distance_km"),
         mean_cents(F.col("_dist_c"), F.col("_dist_n")).alias("avg_distance_km"),
         percent_round(F.col("_fare_c") - prev, prev).alias("mom_revenue_growth_pct"),
-    )
+    ).orderBy("trip_year", "trip_month")
 
 
 def payment_success_rate(trips: DataFrame, payments: DataFrame) -> DataFrame:

@@ -94,11 +94,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than the cluster has cores.
+
+    A table stored as a handful of large row groups scans in a handful of tasks, and the
+    map-side sorts and partial aggregations after the scan would run serially. Large inputs
+    already have many more splits than cores, so for them this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_entity(spark: SparkSession, base_dir: str, entity: str | Entity) -> DataFrame:
     """Read a landing entity and project it to its declared columns and types."""
     ent = ENTITIES[entity] if isinstance(entity, str) else entity
     df = read_table(spark, base_dir, ent.name)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ent.schema.fields])
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ent.schema.fields])
+    return spread(df)
 
 
 def arrival_day(source_file: Column | str = SOURCE_FILE) -> Column:
