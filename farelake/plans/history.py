@@ -138,3 +138,37 @@ def trip_driver_as_of(trips: DataFrame, driver_history: DataFrame) -> DataFrame:
         F.col("city").alias("driver_city"),
         F.col("_valid_from").alias("driver_valid_from"),
     )
+
+
+def trip_revenue_as_of(trips: DataFrame, driver_history: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """Each trip with the driver and customer versions valid when it started, and its
+    revenue per km: the fact as it looked at trip time rather than today."""
+    from farelake.functions import cents, ratio_round
+
+    with_driver = as_of_join(
+        trips, driver_history, key="driver_id", event_time="trip_start_time", history_cols=["full_name", "city"]
+    ).select(
+        *trips.columns,
+        F.col("full_name").alias("driver_name"),
+        F.col("city").alias("driver_city"),
+        F.col("_valid_from").alias("driver_valid_from"),
+    )
+    with_customer = as_of_join(
+        with_driver, customer_history, key="customer_id", event_time="trip_start_time",
+        history_cols=["full_name", "city"],
+    )
+    return with_customer.select(
+        "trip_id",
+        "trip_start_time",
+        "driver_id",
+        "driver_name",
+        "driver_city",
+        "driver_valid_from",
+        "customer_id",
+        F.col("full_name").alias("customer_name"),
+        F.col("city").alias("customer_city"),
+        F.col("_valid_from").alias("customer_valid_from"),
+        "distance_km",
+        "fare_amount",
+        ratio_round(cents("fare_amount"), cents("distance_km")).alias("revenue_per_km"),
+    )

@@ -273,3 +273,15 @@ def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_rfm(
         _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "customers")
     )
+
+
+def trip_revenue_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.trip_revenue_as_of(
+        silver.trips_incremental(load(spark, base_dir, "trips")),
+        hist.history_table(spark, base_dir, "drivers"),
+        hist.history_table(spark, base_dir, "customers"),
+    )
+
+
+def payment_retry_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.payment_retry_trips(silver.silver_table(spark, base_dir, "payments"))

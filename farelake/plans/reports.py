@@ -455,3 +455,33 @@ def customer_rfm(trips: DataFrame, customers: DataFrame, as_of: Column | None =
         F.concat(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("rfm_cell"),
         segment.otherwise(RFM_DEFAULT).alias("rfm_segment"),
     )
+
+
+def payment_retry_trips(payments: DataFrame) -> DataFrame:
+    """Failed card payments followed by another payment for the same trip: the failed
+    attempt, the next payment by change time (then payment id) and the minutes between."""
+    p = payments.where(F.col("trip_id").isNotNull())
+    # A trip has a handful of payments, so its window is small.
+    w = Window.partitionBy("trip_id").orderBy(F.col(CHANGE_TIME).asc_nulls_last(), F.col("payment_id").asc_nulls_last())
+    nxt = p.select(
+        "trip_id",
+        "payment_id",
+        "payment_method",
+        "payment_status",
+        CHANGE_TIME,
+        F.lead("payment_id").over(w).alias("retry_payment_id"),
+        F.lead("payment_method").over(w).alias("retry_method"),
+        F.lead("payment_status").over(w).alias("retry_status"),
+        F.lead(CHANGE_TIME).over(w).alias("retry_at"),
+    )
+    failed = (F.col("payment_method") == "Card") & (F.col("payment_status") == "Failed")
+    return nxt.where(failed & F.col("retry_payment_id").isNotNull()).select(
+        "trip_id",
+        F.col("payment_id").alias("failed_payment_id"),
+        F.col(CHANGE_TIME).alias("failed_at"),
+        "retry_payment_id",
+        "retry_method",
+        "retry_status",
+        "retry_at",
+        F.timestamp_diff("MINUTE", F.col(CHANGE_TIME), F.col("retry_at")).alias("minutes_to_retry"),
+    )
