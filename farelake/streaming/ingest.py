@@ -119,13 +119,28 @@ def bronze_row_counts(spark: SparkSession, layout: BronzeLayout, entities: Itera
     return out
 
 
-def inferred_schemas(spark: SparkSession, layout: BronzeLayout, entities: Iterable[str] = ENTITY_ORDER) -> DataFrame:
-    """Column types inferred from each entity's landing files, next to the declared types."""
+def ingest_with_inferred_schemas(
+    spark: SparkSession, layout: BronzeLayout, entities: Iterable[str] = ENTITY_ORDER
+) -> DataFrame:
+    """Infer each entity's column types from its landing files, run its stream under that
+    schema, and report per column the inferred and declared types and the rows landed."""
+    from pyspark.sql import functions as F
+
+    schemas = {e: infer_landing_schema(spark, layout.landing(e)) for e in entities}
+    queries = {e: start_bronze_stream(spark, layout, e, schemas[e]) for e in schemas}
+    await_all(queries)
     rows = []
-    for e in entities:
-        inferred = infer_landing_schema(spark, layout.landing(e))
+    for e, schema in schemas.items():
         declared = {f.name: f.dataType.simpleString() for f in ENTITIES[e].schema.fields}
-        for i, f in enumerate(inferred.fields):
+        for i, f in enumerate(schema.fields):
             rows.append((e, i + 1, f.name, f.dataType.simpleString(), declared.get(f.name)))
-    schema = "entity STRING, ordinal INT, column_name STRING, inferred_type STRING, declared_type STRING"
-    return spark.createDataFrame(rows, schema)
+    report = spark.createDataFrame(
+        rows, "entity STRING, ordinal INT, column_name STRING, inferred_type STRING, declared_type STRING"
+    )
+    landed = None
+    for e in schemas:
+        part = spark.read.parquet(layout.table(e)).agg(F.count(F.lit(1)).alias("bronze_rows")).select(
+            F.lit(e).alias("entity"), "bronze_rows"
+        )
+        landed = part if landed is None else landed.unionByName(part)
+    return report.join(F.broadcast(landed), "entity")
