@@ -94,15 +94,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores.
+# Inputs smaller than this are not worth a shuffle to spread them across cores.
+SPREAD_MIN_BYTES = 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def spread(df: DataFrame, size_bytes: int, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread an input of at least ``min_bytes`` that has fewer partitions than the cluster
+    has cores.
 
     A table stored as a handful of large row groups scans in a handful of tasks, and the
     map-side sorts and partial aggregations after the scan would run serially. Large inputs
-    already have many more splits than cores, so for them this is a no-op.
+    already have many more splits than cores, and small ones are not worth a shuffle, so for
+    both this is a no-op.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if size_bytes >= min_bytes and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -110,9 +124,10 @@ def spread(df: DataFrame) -> DataFrame:
 def read_entity(spark: SparkSession, base_dir: str, entity: str | Entity) -> DataFrame:
     """Read a landing entity and project it to its declared columns and types."""
     ent = ENTITIES[entity] if isinstance(entity, str) else entity
-    df = read_table(spark, base_dir, ent.name)
+    path = f"{base_dir.rstrip('/')}/{ent.name}.parquet"
+    df = spark.read.parquet(path)
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ent.schema.fields])
-    return spread(df)
+    return spread(df, input_bytes(spark, path))
 
 
 def arrival_day(source_file: Column | str = SOURCE_FILE) -> Column:
