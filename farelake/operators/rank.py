@@ -13,35 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(
-    df: DataFrame,
-    value_col: str,
-    out_col: str,
-    descending: bool = True,
-    num_ranges: int | None = None,
-    materialize: bool = True,
-) -> DataFrame:
-    """Add ``out_col`` = SQL ``rank()`` of ``value_col`` over all rows, NULLs last.
+def _cut_points(df: DataFrame, value_cols: list[str], num_ranges: int) -> dict[str, list]:
+    """Approximate quantile cut points of each column, from one aggregation job; only these
+    few numbers reach the driver."""
+    if num_ranges <= 1:
+        return {c: [] for c in value_cols}
+    probs = [i / num_ranges for i in range(1, num_ranges)]
+    aggs = []
+    for i, c in enumerate(value_cols):
+        aggs.append(F.percentile_approx(F.col(c), probs, 10000).alias(f"_cuts{i}"))
+    row = df.agg(*aggs).first()
+    return {c: sorted(set(row[f"_cuts{i}"] or [])) for i, c in enumerate(value_cols)}
 
-    Finding the cut points is a job of its own; with ``materialize`` the input is first
-    checkpointed to the shared checkpoint folder, so that job and the final query both read
-    it instead of recomputing everything upstream.
-    """
-    spark = df.sparkSession
-    if materialize:
-        df = df.checkpoint(eager=True)
-    if num_ranges is None:
-        num_ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+def _rank_with_cuts(df: DataFrame, value_col: str, out_col: str, cuts: list, descending: bool) -> DataFrame:
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     value = F.col(value_col)
-
-    cuts: list = []
-    if num_ranges > 1:
-        probs = [i / num_ranges for i in range(1, num_ranges)]
-        row = counts.where(value.isNotNull()).agg(
-            F.percentile_approx(value, probs, 10000).alias("_cuts")
-        ).first()
-        cuts = sorted(set(row["_cuts"] or [])) if row is not None else []
     if cuts:
         arr = F.array(*[F.lit(c) for c in cuts])
         beyond = (lambda x: x > value) if descending else (lambda x: x < value)
@@ -61,3 +48,37 @@ def global_rank(
         F.col(value_col).alias("_v"), (F.col("_off") + F.col("_before") + 1).cast("int").alias(out_col)
     )
     return df.join(ranked, df[value_col].eqNullSafe(ranked["_v"]), "left").drop("_v")
+
+
+def global_ranks(
+    df: DataFrame,
+    ranks: list[tuple[str, str]],
+    descending: bool = True,
+    num_ranges: int | None = None,
+    materialize: bool = True,
+) -> DataFrame:
+    """Add one SQL ``rank()`` column per ``(value_col, out_col)`` pair, over all rows, NULLs
+    last. Cut points for every column come from a single job; with ``materialize`` the input
+    is first checkpointed to the shared checkpoint folder, so that job and the final query
+    both read it instead of recomputing everything upstream."""
+    spark = df.sparkSession
+    if num_ranges is None:
+        num_ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    if materialize:
+        df = df.checkpoint(eager=True)
+    cuts = _cut_points(df, [c for c, _ in ranks], num_ranges)
+    for value_col, out_col in ranks:
+        df = _rank_with_cuts(df, value_col, out_col, cuts[value_col], descending)
+    return df
+
+
+def global_rank(
+    df: DataFrame,
+    value_col: str,
+    out_col: str,
+    descending: bool = True,
+    num_ranges: int | None = None,
+    materialize: bool = True,
+) -> DataFrame:
+    """Add ``out_col`` = SQL ``rank()`` of ``value_col`` over all rows, NULLs last."""
+    return global_ranks(df, [(value_col, out_col)], descending, num_ranges, materialize)

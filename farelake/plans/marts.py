@@ -27,7 +27,7 @@ from farelake.functions import (
 )
 from farelake.functions.cleanse import OFFLINE, ONLINE_STATUSES
 from farelake.functions.money import percent_round
-from farelake.operators.rank import global_rank
+from farelake.operators.rank import global_rank, global_ranks
 
 # Driver tiers by total earnings (lower bounds), highest first.
 DRIVER_TIERS = [("Platinum", 10000), ("Gold", 5000), ("Silver", 1000)]
@@ -102,10 +102,7 @@ def driver_performance(trips: DataFrame, drivers: DataFrame) -> DataFrame:
         F.min(trip_date("trip_start_time")).alias("first_trip_date"),
         F.max(trip_date("trip_start_time")).alias("last_trip_date"),
     )
-    # One row per driver: materialize once, then both ranks read the checkpoint.
-    g = g.checkpoint(eager=True)
-    g = global_rank(g, "_fare_c", "earnings_rank", materialize=False)
-    g = global_rank(g, "total_trips", "trips_rank", materialize=False)
+    g = global_ranks(g, [("_fare_c", "earnings_rank"), ("total_trips", "trips_rank")])
     d = drivers.select(
         F.col("driver_id").alias("_d_id"),
         F.col("full_name").alias("driver_name"),
