@@ -8,11 +8,13 @@
 
 Every layer is written to shared storage and the next layer reads it back, so a lost
 executor only recomputes within one layer and the marts never recompute the histories.
+Tables within a layer are independent and are written as concurrent jobs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,48 +27,64 @@ from farelake.tables import ENTITIES, ENTITY_ORDER
 MARTS = ["trip_revenue", "driver_performance", "monthly_revenue", "customer_segments"]
 
 
+def _write_layer(layer: str, tables: dict[str, DataFrame], work_dir: str, parallelism: int) -> list[tuple]:
+    """Write the independent tables of one layer as concurrent Spark jobs; raise the first
+    failure after all finished."""
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, str]:
+        name, df = item
+        path = f"{work_dir}/{layer}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return (layer, name, path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(write, item) for item in tables.items()]
+        return [f.result() for f in futures]
+
+
 def refresh_all(
     spark: SparkSession,
     landing_dir: str,
     work_dir: str,
     run_time: dt.datetime | Column | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
-    """Run the refresh and report every table it leaves: (layer, table_name, row_count)."""
+    """Run the refresh and report every table it leaves: (layer, table_name, row_count).
+
+    Layers run in order; the tables inside a layer do not depend on each other and are
+    written as ``parallelism`` concurrent jobs.
+    """
     lay = ingest.BronzeLayout(landing_dir, f"{work_dir}/bronze", f"{work_dir}/_checkpoints")
     ingest.ingest_entities(spark, lay, ENTITY_ORDER)
     left: list[tuple[str, str, str]] = [("bronze", e, lay.table(e)) for e in ENTITY_ORDER]
     bronze = {e: ingest.read_bronze(spark, lay, e) for e in ENTITY_ORDER}
 
-    def write(layer: str, name: str, df: DataFrame) -> str:
-        path = f"{work_dir}/{layer}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        left.append((layer, name, path))
-        return path
-
-    for e in ENTITY_ORDER:
-        if e == "trips":
-            write("silver", e, silver.trips_incremental(bronze[e]))
-        else:
-            write("silver", e, silver.silver_replay(e, bronze[e], run_time))
-    for e in ENTITY_ORDER:
-        if e == "trips":
-            write("history", e, hist.trips_history(bronze[e]))
-        else:
-            write("history", e, hist.dimension_history(e, bronze[e], run_time))
+    silver_tables = {
+        e: silver.trips_incremental(bronze[e]) if e == "trips" else silver.silver_replay(e, bronze[e], run_time)
+        for e in ENTITY_ORDER
+    }
+    left += _write_layer("silver", silver_tables, work_dir, parallelism)
+
+    history_tables = {
+        e: hist.trips_history(bronze[e]) if e == "trips" else hist.dimension_history(e, bronze[e], run_time)
+        for e in ENTITY_ORDER
+    }
+    left += _write_layer("history", history_tables, work_dir, parallelism)
 
     def current(entity: str) -> DataFrame:
         h = spark.read.parquet(f"{work_dir}/history/{entity}")
         return hist.open_versions(h).where(F.col(ENTITIES[entity].key).isNotNull())
 
     trips = spark.read.parquet(f"{work_dir}/silver/trips")
-    write(
-        "mart",
-        "trip_revenue",
-        marts.trip_revenue(trips, current("drivers"), current("customers"), current("locations"), current("payments")),
-    )
-    write("mart", "driver_performance", marts.driver_performance(trips, current("drivers")))
-    write("mart", "monthly_revenue", marts.monthly_revenue(trips, current("payments")))
-    write("mart", "customer_segments", marts.customer_segments(trips, current("customers")))
+    mart_tables = {
+        "trip_revenue": marts.trip_revenue(
+            trips, current("drivers"), current("customers"), current("locations"), current("payments")
+        ),
+        "driver_performance": marts.driver_performance(trips, current("drivers")),
+        "monthly_revenue": marts.monthly_revenue(trips, current("payments")),
+        "customer_segments": marts.customer_segments(trips, current("customers")),
+    }
+    left += _write_layer("mart", mart_tables, work_dir, parallelism)
 
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
