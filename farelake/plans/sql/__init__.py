@@ -4,7 +4,8 @@ Each constant is one query over the landing tables registered as views under the
 (``trips``, ``payments``, ``customers``, ``drivers``, ``vehicles``, ``locations``). Tests
 run them in DuckDB and compare with the Spark jobs. Money is handled in whole cents with
 integer division, as the jobs do, so rounded figures compare exactly. Jobs whose output
-carries the run's clock (``process_timestamp``) have no reference SQL here.
+carries the run's clock (``process_timestamp``) are stated without that column
+(``SILVER_BUSINESS_COLUMNS``) and are left out of ``reference_sql``.
 """
 
 from __future__ import annotations
@@ -475,3 +476,23 @@ def reference_sql() -> dict[str, str]:
         "silver_data_tests": SILVER_DATA_TESTS,
         "payment_method_mix_by_city": PAYMENT_METHOD_MIX_BY_CITY,
     }
+
+
+def _silver_business(entity: str) -> str:
+    """First-load silver rows of a dimension, cleansed, without the run clock."""
+    cleanse = {
+        "customers": "customer_id, email, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone_number, city, "
+        "last_updated_timestamp, string_split(email, '@')[2] AS domain, "
+        "concat_ws(' ', first_name, last_name) AS full_name",
+        "drivers": "driver_id, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone_number, city, vehicle_id, "
+        "driver_rating, last_updated_timestamp, concat_ws(' ', first_name, last_name) AS full_name",
+        "locations": "location_id, city, zone, last_updated_timestamp",
+        "payments": f"payment_id, trip_id, payment_method, payment_status, amount, last_updated_timestamp, "
+        f"{ONLINE} AS online_payment_status",
+        "vehicles": "vehicle_id, upper(make) AS make, model, model_year, vehicle_type, last_updated_timestamp",
+    }[entity]
+    return f"SELECT {cleanse} FROM {_silver_dim(entity)}"
+
+
+# Silver tables without process_timestamp (the run's clock has no reference value).
+SILVER_BUSINESS_COLUMNS = {e: _silver_business(e) for e in DIM_KEYS}
