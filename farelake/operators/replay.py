@@ -305,6 +305,23 @@ def incremental_replay_history(
     return keyed.unionByName(nulls)
 
 
+def _resolve_upserts(cand: DataFrame, key: str, order_col: str, cols: list[str]) -> DataFrame:
+    wk = Window.partitionBy(key)
+    cand = cand.withColumn("_first_pos", F.min("_pos").over(wk))
+    first_time = F.max(F.when(F.col("_pos") == F.col("_first_pos"), F.col(order_col))).over(wk)
+    cand = cand.withColumn("_first_null", first_time.isNull())
+    order = [
+        F.when(F.col("_first_null"), F.col("_pos")).asc_nulls_last(),
+        F.col(order_col).desc_nulls_last(),
+        F.col("_pos").desc(),
+    ]
+    return (
+        cand.withColumn("_rn", F.row_number().over(wk.orderBy(*order)))
+        .where(F.col("_rn") == 1)
+        .select(*cols)
+    )
+
+
 def apply_upserts(
     state: DataFrame | None,
     winners: DataFrame,
@@ -318,27 +335,28 @@ def apply_upserts(
     (ascending = applied later). Chaining ``>=`` upserts reduces to: the first row of a key
     (the stored one, else its first batch's) sticks when its time is NULL; otherwise the
     greatest time wins and, among equal times, the latest batch. NULL keys are all kept.
+
+    Only stored rows whose key occurs in the batches are resolved; the rest pass through.
+    The batches' keys split the state with a semi and an anti join, which adaptive execution
+    broadcasts when the batches are small, so an unchanged state is scanned, not shuffled.
     """
     cols = [c for c in winners.columns if c != pos_col]
     cand = winners.withColumn("_pos", F.col(pos_col)).drop(pos_col)
-    if state is not None:
-        cand = state.select(*cols).withColumn("_pos", F.lit("")).unionByName(cand)
     keyed = cand.where(F.col(key).isNotNull())
-    wk = Window.partitionBy(key)
-    keyed = keyed.withColumn("_first_pos", F.min("_pos").over(wk))
-    first_time = F.max(F.when(F.col("_pos") == F.col("_first_pos"), F.col(order_col))).over(wk)
-    keyed = keyed.withColumn("_first_null", first_time.isNull())
-    order = [
-        F.when(F.col("_first_null"), F.col("_pos")).asc_nulls_last(),
-        F.col(order_col).desc_nulls_last(),
-        F.col("_pos").desc(),
-    ]
-    final = (
-        keyed.withColumn("_rn", F.row_number().over(wk.orderBy(*order)))
-        .where(F.col("_rn") == 1)
-        .select(*cols)
+    new_nulls = cand.where(F.col(key).isNull()).select(*cols)
+    if state is None:
+        return _resolve_upserts(keyed, key, order_col, cols).unionByName(new_nulls)
+    stored = state.select(*cols)
+    stored_keyed = stored.where(F.col(key).isNotNull())
+    touched = keyed.select(key).distinct()
+    untouched = stored_keyed.join(touched, key, "left_anti")
+    affected = stored_keyed.join(touched, key, "left_semi").withColumn("_pos", F.lit(""))
+    resolved = _resolve_upserts(affected.unionByName(keyed), key, order_col, cols)
+    return (
+        untouched.unionByName(resolved)
+        .unionByName(stored.where(F.col(key).isNull()))
+        .unionByName(new_nulls)
     )
-    return final.unionByName(cand.where(F.col(key).isNull()).select(*cols))
 
 
 def scd_id(key: str, order_col: str = CHANGE_TIME) -> Column:

@@ -34,6 +34,9 @@ def guarded_upsert(
     greater than or equal to the target's; a NULL on either side never replaces. Source rows
     with no equal target key are inserted (NULL keys equal nothing, so they are always
     inserted). Nothing is deleted. ``source`` must hold one row per key.
+
+    Each side is joined only with the other side's narrow ``(keys, time)`` projection: a
+    small batch is broadcast against the stored table, and wide rows are never shuffled.
     """
     keys = list(keys)
     columns = list(dict.fromkeys([*target.columns, *source.columns]))
@@ -41,23 +44,23 @@ def guarded_upsert(
     for k in keys:
         c = F.col(k).isNull()
         has_null = c if has_null is None else has_null | c
-    # Rows with a NULL key part match nothing: they bypass the join (target rows are kept,
-    # source rows inserted), so they never pile up in one join partition.
-    passthrough = _align(target, columns).where(has_null).unionByName(_align(source, columns).where(has_null))
-    t = _align(target, columns).where(~has_null).withColumn("_in_t", F.lit(True))
-    s = _align(source, columns).where(~has_null).withColumn("_in_s", F.lit(True))
-    t_struct = F.struct(*[t[c].alias(c) for c in columns])
-    s_struct = F.struct(*[s[c].alias(c) for c in columns])
-    cond = None
-    for k in keys:
-        c = t[k] == s[k]
-        cond = c if cond is None else cond & c
-    joined = t.join(s, cond, "full_outer")
-    take_source = s["_in_s"].isNotNull() & (
-        t["_in_t"].isNull() | F.coalesce(s[order_col] >= t[order_col], F.lit(False))
+    t_all, s_all = _align(target, columns), _align(source, columns)
+    # Rows with a NULL key part match nothing: target rows are kept, source rows inserted.
+    passthrough = t_all.where(has_null).unionByName(s_all.where(has_null))
+    t, s = t_all.where(~has_null), s_all.where(~has_null)
+    s_marks = s.select(*keys, F.col(order_col).alias("_s_time"), F.lit(True).alias("_in_s"))
+    t_marks = t.select(*keys, F.col(order_col).alias("_t_time"), F.lit(True).alias("_in_t"))
+
+    def wins(source_time, target_time):
+        return F.coalesce(source_time >= target_time, F.lit(False))
+
+    kept = t.join(s_marks, keys, "left").where(
+        F.col("_in_s").isNull() | ~wins(F.col("_s_time"), F.col(order_col))
+    )
+    written = s.join(t_marks, keys, "left").where(
+        F.col("_in_t").isNull() | wins(F.col(order_col), F.col("_t_time"))
     )
-    row = F.when(take_source, s_struct).otherwise(t_struct).alias("_row")
-    return joined.select(row).select("_row.*").unionByName(passthrough)
+    return kept.select(*columns).unionByName(written.select(*columns)).unionByName(passthrough)
 
 
 def create_or_upsert(
