@@ -24,9 +24,6 @@ from farelake.plans import marts, silver
 from farelake.streaming import ingest
 from farelake.tables import ENTITIES, ENTITY_ORDER
 
-MARTS = ["trip_revenue", "driver_performance", "monthly_revenue", "customer_segments"]
-
-
 def _write_layer(layer: str, tables: dict[str, DataFrame], work_dir: str, parallelism: int) -> list[tuple]:
     """Write the independent tables of one layer as concurrent Spark jobs; raise the first
     failure after all finished."""

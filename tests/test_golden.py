@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from farelake.functions import email_domain, full_name, online_payment_status, phone_digits, upper_text
 from farelake.operators.latest import latest_per_key
