@@ -17,14 +17,21 @@ def test_global_rank_equals_sql_rank(spark, seed, ranges):
     rnd = random.Random(seed)
     values = [rnd.choice([None, 0, 1, 2, 2, 3, 5, 8, 13, rnd.randint(-50, 500)]) for _ in range(400)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id BIGINT, v BIGINT")
-    got = global_rank(df, "v", "r", num_ranges=ranges)
+    got = global_rank(df, "v", "r", num_ranges=ranges, materialize=False)
     want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
     assert sorted(map(tuple, got.select("id", "r").collect())) == sorted(map(tuple, want.select("id", "r").collect()))
 
 
+def test_small_input_ranks_in_one_task(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([5, None, 5, 7, 1])], "id BIGINT, v BIGINT")
+    got = dict(map(tuple, global_rank(df, "v", "r").select("id", "r").collect()))
+    assert got == {0: 2, 1: 5, 2: 2, 3: 1, 4: 4}
+
+
 def test_global_rank_ascending(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([3, None, 1, 1, 2])], "id BIGINT, v BIGINT")
-    got = dict(map(tuple, global_rank(df, "v", "r", descending=False, num_ranges=3).select("id", "r").collect()))
+    got = dict(map(tuple, global_rank(df, "v", "r", descending=False, num_ranges=3, materialize=False)
+                   .select("id", "r").collect()))
     assert got == {0: 4, 1: 5, 2: 1, 3: 1, 4: 3}
 
 
