@@ -55,7 +55,11 @@ def trip_revenue(
         F.col("city").alias("customer_city"),
     )
     loc = locations.select(F.col("location_id").alias("_l_id"), F.col("city").alias("pickup_city"))
-    p = payments.select(F.col("trip_id").alias("_p_trip"), "online_payment_status")
+    # NULL keys on the looked-up side can never match; dropping them first keeps them from
+    # piling into one join partition.
+    p = payments.where(F.col("trip_id").isNotNull()).select(
+        F.col("trip_id").alias("_p_trip"), "online_payment_status"
+    )
     t = trips
     joined = (
         t.join(d, t["driver_id"] == d["_d_id"], "left")
@@ -178,7 +182,9 @@ def customer_segments(trips: DataFrame, customers: DataFrame) -> DataFrame:
 
 def trips_with_payments(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Each trip with every current payment of equal trip id, or NULL payment fields."""
-    p = payments.select(F.col("trip_id").alias("_p_trip"), "payment_method", "online_payment_status")
+    p = payments.where(F.col("trip_id").isNotNull()).select(
+        F.col("trip_id").alias("_p_trip"), "payment_method", "online_payment_status"
+    )
     return trips.join(p, trips["trip_id"] == p["_p_trip"], "left").drop("_p_trip")
 
 

@@ -31,7 +31,11 @@ from farelake.tables import ARRIVAL_DAY, CHANGE_TIME, ENTITIES, SOURCE_FILE, wit
 
 
 def _lookup(dim: DataFrame, key: str, value: str, alias: str, case: str = "upper") -> DataFrame:
-    return dim.select(F.col(key).alias(f"_{alias}_k"), label_key(value, case).alias(alias))
+    """Key and cleaned label of a dimension; NULL keys never match, so they are dropped
+    before the join instead of piling into one partition."""
+    return dim.where(F.col(key).isNotNull()).select(
+        F.col(key).alias(f"_{alias}_k"), label_key(value, case).alias(alias)
+    )
 
 
 def _month_cols(ts: str = "trip_start_time") -> list[Column]:
@@ -53,7 +57,9 @@ def revenue_by_pickup_city(trips: DataFrame, locations: DataFrame) -> DataFrame:
 
 def vehicle_make_revenue(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Trips, distinct vehicles, revenue and mean distance per vehicle make."""
-    veh = vehicles.select(F.col("vehicle_id").alias("_v_k"), F.trim(F.col("make")).alias("make"))
+    veh = vehicles.where(F.col("vehicle_id").isNotNull()).select(
+        F.col("vehicle_id").alias("_v_k"), F.trim(F.col("make")).alias("make")
+    )
     j = trips.join(veh, trips["vehicle_id"] == veh["_v_k"], "left")
     return j.groupBy("make").agg(
         F.count(F.lit(1)).alias("trips"),
