@@ -285,3 +285,9 @@ def trip_revenue_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_retry_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.payment_retry_trips(silver.silver_table(spark, base_dir, "payments"))
+
+
+def driver_vehicle_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.driver_vehicle_history(
+        _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "drivers")
+    )

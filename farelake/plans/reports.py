@@ -491,3 +491,26 @@ def payment_retry_trips(payments: DataFrame) -> DataFrame:
         "retry_at",
         F.timestamp_diff("MINUTE", F.col(CHANGE_TIME), F.col("retry_at")).alias("minutes_to_retry"),
     )
+
+
+def driver_vehicle_history(trips: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per driver and vehicle seen in current trips: trips, first and last trip start, and
+    whether it is the vehicle on the driver's silver record."""
+    t = trips.where(F.col("driver_id").isNotNull() & F.col("vehicle_id").isNotNull())
+    g = t.groupBy("driver_id", "vehicle_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.min("trip_start_time").alias("first_trip_start"),
+        F.max("trip_start_time").alias("last_trip_start"),
+    )
+    d = drivers.where(F.col("driver_id").isNotNull()).select(
+        F.col("driver_id").alias("_d_id"), F.col("vehicle_id").alias("_d_vehicle")
+    )
+    j = g.join(d, g["driver_id"] == d["_d_id"], "left")
+    return j.select(
+        "driver_id",
+        "vehicle_id",
+        "trips",
+        "first_trip_start",
+        "last_trip_start",
+        F.coalesce(F.col("_d_vehicle") == F.col("vehicle_id"), F.lit(False)).alias("registered_vehicle"),
+    )

@@ -443,6 +443,15 @@ FROM p LEFT JOIN ct ON p.trip_id = ct.trip_id LEFT JOIN c ON ct.customer_id = c.
 GROUP BY ALL
 """
 
+DRIVER_VEHICLE_HISTORY = f"""
+WITH ct AS {CURRENT_TRIPS}, d AS {_latest('drivers', 'driver_id', DIM_TIES['drivers'])}
+SELECT ct.driver_id, ct.vehicle_id, count(*) AS trips, min(trip_start_time) AS first_trip_start,
+       max(trip_start_time) AS last_trip_start, coalesce(d.vehicle_id = ct.vehicle_id, FALSE) AS registered_vehicle
+FROM ct LEFT JOIN d ON ct.driver_id = d.driver_id
+WHERE ct.driver_id IS NOT NULL AND ct.vehicle_id IS NOT NULL
+GROUP BY ct.driver_id, ct.vehicle_id, d.vehicle_id
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -475,6 +484,7 @@ def reference_sql() -> dict[str, str]:
         "trips_quarantine": TRIPS_QUARANTINE,
         "silver_data_tests": SILVER_DATA_TESTS,
         "payment_method_mix_by_city": PAYMENT_METHOD_MIX_BY_CITY,
+        "driver_vehicle_history": DRIVER_VEHICLE_HISTORY,
     }
 
 
