@@ -106,17 +106,17 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def spread(df: DataFrame, size_bytes: int, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread an input of at least ``min_bytes`` that has fewer partitions than the cluster
-    has cores.
+def spread(df: DataFrame, path: str, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores, if its files hold
+    at least ``min_bytes``.
 
     A table stored as a handful of large row groups scans in a handful of tasks, and the
     map-side sorts and partial aggregations after the scan would run serially. Large inputs
-    already have many more splits than cores, and small ones are not worth a shuffle, so for
-    both this is a no-op.
+    already have many more splits than cores (and are never listed a second time here), and
+    small ones are not worth a shuffle, so for both this is a no-op.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if size_bytes >= min_bytes and df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores and input_bytes(df.sparkSession, path) >= min_bytes:
         return df.repartition(cores)
     return df
 
@@ -127,7 +127,7 @@ def read_entity(spark: SparkSession, base_dir: str, entity: str | Entity) -> Dat
     path = f"{base_dir.rstrip('/')}/{ent.name}.parquet"
     df = spark.read.parquet(path)
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ent.schema.fields])
-    return spread(df, input_bytes(spark, path))
+    return spread(df, path)
 
 
 def arrival_day(source_file: Column | str = SOURCE_FILE) -> Column:
