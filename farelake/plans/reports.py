@@ -243,35 +243,38 @@ def orphan_trips_report(
 
 
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Repeated rows and keys in each landing table, before any deduplication."""
-    parts = []
-    metrics = ["total_rows", "distinct_rows", "distinct_rows_without_file", "distinct_keys", "null_keys"]
-
-    def shaped(name: str, df: DataFrame) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("table_name"),
-            *[(F.col(m) if m in df.columns else F.lit(None).cast("long")).alias(m) for m in metrics],
-        )
+    """Repeated rows and keys in each landing table, before any deduplication.
 
+    One grouping per table by every column but ``source_file`` (NULL equal to NULL) gives
+    all five figures: its groups are the distinct rows without the file, the distinct files
+    inside each group add up to the distinct rows, and its counts add up to the total.
+    """
+    parts = []
     for name, df in tables.items():
         key = ENTITIES[name].key if name in ENTITIES else df.columns[0]
+        g = df.groupBy(*[c for c in df.columns if c != SOURCE_FILE]).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            (F.countDistinct(SOURCE_FILE) + F.max(F.when(F.col(SOURCE_FILE).isNull(), 1).otherwise(0))).alias(
+                "_files"
+            ),
+        )
         parts.append(
-            shaped(
-                name,
-                df.agg(
-                    F.count(F.lit(1)).alias("total_rows"),
-                    F.countDistinct(key).alias("distinct_keys"),
-                    F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"),
-                ),
-            )
+            g.agg(
+                F.sum("_rows").alias("total_rows"),
+                F.sum("_files").alias("distinct_rows"),
+                F.count(F.lit(1)).alias("distinct_rows_without_file"),
+                F.countDistinct(key).alias("distinct_keys"),
+                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias("null_keys"),
+            ).select(F.lit(name).alias("table_name"), "*")
         )
-        parts.append(shaped(name, df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))))
-        without = df.drop(SOURCE_FILE).distinct()
-        parts.append(shaped(name, without.agg(F.count(F.lit(1)).alias("distinct_rows_without_file"))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("table_name").agg(*[F.max(m).alias(m) for m in metrics])
+    return out.select(
+        "table_name",
+        *[F.col(c).cast("long").alias(c) for c in
+          ["total_rows", "distinct_rows", "distinct_rows_without_file", "distinct_keys", "null_keys"]],
+    )
 
 
 def multi_payment_trips(payments: DataFrame) -> DataFrame:

@@ -182,13 +182,18 @@ def silver_table(spark: SparkSession, base_dir: str, entity: str, run_time=None)
 
 
 def silver_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row count of every silver table after its first load."""
-    parts = [
-        silver_table(spark, base_dir, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
+    """Row count of every silver table after its first load.
+
+    A first load keeps exactly one row per key, the NULL key being one group, so the count
+    is that of the distinct keys: a partial aggregation instead of the full reduction.
+    """
+    parts = []
+    for name in [*DIMENSIONS, "trips"]:
+        key = ENTITIES[name].key
+        keys = load(spark, base_dir, name).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(
+            keys.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         )
-        for name in [*DIMENSIONS, "trips"]
-    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
