@@ -159,30 +159,41 @@ def upsert_replay_history(
     shape = shape or (lambda df: df)
     end = F.lit(OPEN_END).cast("timestamp")
     # One winner per key, arrival day and change time (a partial group limit before the
-    # shuffle); every later step sees at most one row per distinct (day, time) of a key.
+    # shuffle). These rows carry every version's content.
     reduced = latest_per_key(
         rows.where(F.col(key).isNotNull()), [key, day_col, order_col], order_col, ties
     )
-    keyed = _first_day_flags(reduced, key, order_col, day_col)
+    # Per key and arrival day, the greatest time: every per-key window below sees at most
+    # one row per arrival day, however many rows or distinct times a key has.
+    days = reduced.groupBy(key, day_col).agg(F.max(order_col).alias("_m"))
+    by_day = Window.partitionBy(key).orderBy(day_col)
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = days.withColumn("_first_m", F.first("_m").over(whole)).withColumn(
+        "_first_day", F.min(day_col).over(whole)
+    )
 
     # Keys whose first arrival day carries only NULL times: one version, never closed.
-    stuck = keyed.where(~F.col("_first_has_time") & (F.col(day_col) == F.col("_first_day")))
+    stuck_days = days.where(F.col("_first_m").isNull() & (F.col(day_col) == F.col("_first_day")))
+    stuck_days = stuck_days.select(F.col(key).alias("_sk"), F.col(day_col).alias("_sd"))
+    stuck = reduced.join(stuck_days, (F.col(key) == F.col("_sk")) & (F.col(day_col) == F.col("_sd")))
     stuck = shape(stuck.select(*cols)).withColumns(_version_columns(F.col(order_col), end, F.lit("")))
 
-    # Other keys: one version per level of the running maximum time.
-    timed = keyed.where(F.col("_first_has_time") & F.col(order_col).isNotNull())
-    level = Window.partitionBy(key, order_col)
-    timed = timed.withColumn("_a", F.min(day_col).over(level)).where(F.col(day_col) == F.col("_a"))
-    later = (
-        Window.partitionBy(key)
-        .orderBy(F.col(order_col).desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    timed = timed.withColumn("_later", F.min("_a").over(later)).where(
-        F.col("_later").isNull() | (F.col("_a") < F.col("_later"))
+    # Other keys: a version opens on each day the running maximum time rises, with the
+    # winner among that day's rows carrying the new maximum; it closes when the next opens.
+    timed = days.where(F.col("_first_m").isNotNull())
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timed = timed.withColumn("_c", F.max("_m").over(running)).withColumn("_prev", F.lag("_c").over(by_day))
+    opens = timed.where(F.col("_prev").isNull() | (F.col("_c") > F.col("_prev")))
+    opens = opens.select(
+        F.col(key).alias("_ok"),
+        F.col(day_col).alias("_od"),
+        F.col("_c").alias("_level"),
+        F.coalesce(F.lead("_c").over(by_day), end).alias("_to"),
     )
-    next_from = F.lead(order_col).over(Window.partitionBy(key).orderBy(order_col))
-    timed = timed.select(*cols, F.coalesce(next_from, end).alias("_to"))
+    timed = reduced.join(
+        opens,
+        (F.col(key) == F.col("_ok")) & (F.col(day_col) == F.col("_od")) & (F.col(order_col) == F.col("_level")),
+    ).select(*cols, "_to")
     timed = shape(timed).withColumns(_version_columns(F.col(order_col), F.col("_to"), F.lit(""))).drop("_to")
 
     # NULL keys: the row inserted by run r is versioned again by every run s >= r.
