@@ -41,11 +41,10 @@ def test_latest_per_key_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-PLANNED = [
-    "silver_trips_incremental", "history_customers", "history_trips", "trip_revenue", "monthly_revenue",
-    "customer_segments", "trip_driver_as_of", "customer_cohort_retention", "top_drivers_monthly",
-    "orphan_trips_report", "payment_method_mix_by_city", "late_trips_report",
-]
+PLANNED = sorted(
+    name for name, fn in vars(jobs).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
+)
 
 
 @pytest.mark.parametrize("name", PLANNED)
