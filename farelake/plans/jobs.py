@@ -12,52 +12,64 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.plans import history as hist
 from farelake.plans import marts, reports, silver
 from farelake.plans.silver import load
+from farelake.session import job
 from farelake.tables import ENTITY_ORDER
 
 
 # -- silver ------------------------------------------------------------------------------
 
 
+@job
 def silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_table(spark, base_dir, "customers")
 
 
+@job
 def silver_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_table(spark, base_dir, "drivers")
 
 
+@job
 def silver_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_table(spark, base_dir, "locations")
 
 
+@job
 def silver_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_table(spark, base_dir, "payments")
 
 
+@job
 def silver_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_table(spark, base_dir, "vehicles")
 
 
+@job
 def silver_trips_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_table(spark, base_dir, "trips")
 
 
+@job
 def silver_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_row_counts(spark, base_dir)
 
 
+@job
 def silver_customers_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_replay("customers", load(spark, base_dir, "customers"))
 
 
+@job
 def silver_trips_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.trips_incremental(load(spark, base_dir, "trips"))
 
 
+@job
 def silver_trips_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_replay("trips", load(spark, base_dir, "trips"))
 
 
+@job
 def silver_rerun_idempotence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run silver customers twice on the same rows; the second run upserts into the first
     run's stored table. The first run is written out so each run has its own clock."""
@@ -72,38 +84,47 @@ def silver_rerun_idempotence(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- history -----------------------------------------------------------------------------
 
 
+@job
 def history_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "customers")
 
 
+@job
 def history_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "drivers")
 
 
+@job
 def history_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "locations")
 
 
+@job
 def history_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "payments")
 
 
+@job
 def history_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "vehicles")
 
 
+@job
 def history_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "trips")
 
 
+@job
 def history_current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.open_versions(hist.history_table(spark, base_dir, "drivers"))
 
 
+@job
 def history_version_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.version_counts(hist.history_table(spark, base_dir, "customers"), "customer_id")
 
 
+@job
 def trip_driver_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     trips = silver.trips_incremental(load(spark, base_dir, "trips"))
     return hist.trip_driver_as_of(trips, hist.history_table(spark, base_dir, "drivers"))
@@ -117,6 +138,7 @@ def _mart_inputs(spark: SparkSession, base_dir: str, *dims: str) -> list[DataFra
     return [trips, *[hist.current_dimension(d, load(spark, base_dir, d)) for d in dims]]
 
 
+@job
 def trip_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     trips, drivers, customers, locations, payments = _mart_inputs(
         spark, base_dir, "drivers", "customers", "locations", "payments"
@@ -124,24 +146,29 @@ def trip_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.trip_revenue(trips, drivers, customers, locations, payments)
 
 
+@job
 def driver_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.driver_performance(*_mart_inputs(spark, base_dir, "drivers"))
 
 
+@job
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.customer_segments(*_mart_inputs(spark, base_dir, "customers"))
 
 
+@job
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.monthly_revenue(*_mart_inputs(spark, base_dir, "payments"))
 
 
+@job
 def monthly_revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.monthly_revenue(
         *_mart_inputs(spark, base_dir, "payments"), growth_by=("payment_method", "online_payment_status")
     )
 
 
+@job
 def payment_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.payment_success_rate(*_mart_inputs(spark, base_dir, "payments"))
 
@@ -154,44 +181,53 @@ def _current_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.current_trips(load(spark, base_dir, "trips"))
 
 
+@job
 def revenue_by_pickup_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.revenue_by_pickup_city(
         _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "locations")
     )
 
 
+@job
 def vehicle_make_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.vehicle_make_revenue(
         _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "vehicles")
     )
 
 
+@job
 def email_domain_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.email_domain_share(silver.silver_table(spark, base_dir, "customers"))
 
 
+@job
 def hourly_demand_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.hourly_demand_profile(_current_trips(spark, base_dir))
 
 
+@job
 def customer_driver_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_driver_pairs(_current_trips(spark, base_dir))
 
 
+@job
 def driver_monthly_earnings(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.driver_monthly_earnings(_current_trips(spark, base_dir))
 
 
+@job
 def city_flow_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.city_flow_matrix(
         _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "locations")
     )
 
 
+@job
 def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_cohort_retention(_current_trips(spark, base_dir))
 
 
+@job
 def payment_method_mix_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.payment_method_mix_by_city(
         silver.silver_table(spark, base_dir, "payments"),
@@ -200,18 +236,22 @@ def payment_method_mix_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_drivers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.top_drivers_monthly(_current_trips(spark, base_dir))
 
 
+@job
 def latest_per_composite_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.reduce_entity("payments", load(spark, base_dir, "payments"), ["trip_id", "payment_method"])
 
 
+@job
 def late_trips_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.late_trips_report(load(spark, base_dir, "trips"))
 
 
+@job
 def orphan_trips_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.orphan_trips_report(
         _current_trips(spark, base_dir),
@@ -222,14 +262,17 @@ def orphan_trips_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.duplicate_rows_report({name: load(spark, base_dir, name) for name in ENTITY_ORDER})
 
 
+@job
 def multi_payment_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.multi_payment_trips(silver.silver_table(spark, base_dir, "payments"))
 
 
+@job
 def silver_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.silver_data_tests(
         silver.silver_table(spark, base_dir, "trips"),
@@ -239,6 +282,7 @@ def silver_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def trips_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Divert landing trips that cannot be loaded into a quarantine table (written under the
     shared folder) and return that table; the passing rows feed the first load."""
@@ -251,30 +295,36 @@ def trips_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+@job
 def same_time_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.same_time_conflicts(load(spark, base_dir, "trips"))
 
 
+@job
 def payment_amount_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.payment_amount_mismatch(
         silver.silver_table(spark, base_dir, "payments"), _current_trips(spark, base_dir)
     )
 
 
+@job
 def approx_monthly_active_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_monthly_active_counts(_current_trips(spark, base_dir))
 
 
+@job
 def approx_fare_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_fare_quantiles(_current_trips(spark, base_dir))
 
 
+@job
 def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_rfm(
         _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "customers")
     )
 
 
+@job
 def trip_revenue_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.trip_revenue_as_of(
         silver.trips_incremental(load(spark, base_dir, "trips")),
@@ -283,10 +333,12 @@ def trip_revenue_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def payment_retry_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.payment_retry_trips(silver.silver_table(spark, base_dir, "payments"))
 
 
+@job
 def driver_vehicle_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.driver_vehicle_history(
         _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "drivers")

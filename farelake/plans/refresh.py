@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from farelake.plans import history as hist
 from farelake.plans import marts, silver
 from farelake.streaming import ingest
+from farelake.session import job
 from farelake.tables import ENTITIES, ENTITY_ORDER
 
 def _write_layer(layer: str, tables: dict[str, DataFrame], work_dir: str, parallelism: int) -> list[tuple]:
@@ -39,6 +40,7 @@ def _write_layer(layer: str, tables: dict[str, DataFrame], work_dir: str, parall
         return [f.result() for f in futures]
 
 
+@job
 def refresh_all(
     spark: SparkSession,
     landing_dir: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC calendar fields and adaptive execution, which coalesces
@@ -49,3 +51,15 @@ def build_session(
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def job(fn):
+    """Decorator for job entry points taking ``(spark, ...)``: apply the required settings to
+    the caller's session first, so calendar fields are UTC however the session was built."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
