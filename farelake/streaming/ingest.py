@@ -37,13 +37,6 @@ class BronzeLayout:
         return landing_path(self.landing_dir, entity)
 
 
-def entity_schema(spark: SparkSession, layout: BronzeLayout, entity: str, infer: bool = False) -> T.StructType:
-    """The declared schema of an entity, or one inferred from its landing files."""
-    if infer:
-        return infer_landing_schema(spark, layout.landing(entity))
-    return ENTITIES[entity].schema
-
-
 def start_bronze_stream(
     spark: SparkSession,
     layout: BronzeLayout,

@@ -89,11 +89,6 @@ ENTITIES: dict[str, Entity] = {
 ENTITY_ORDER = ["trips", "payments", "customers", "drivers", "vehicles", "locations"]
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
 # Inputs smaller than this are not worth a shuffle to spread them across cores.
 SPREAD_MIN_BYTES = 1024 * 1024
 
