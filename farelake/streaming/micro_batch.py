@@ -144,13 +144,17 @@ def run_foreach_batch(
     return q
 
 
-def dedup_stream(stream: DataFrame, columns: list[str]) -> DataFrame:
+def dedup_stream(stream: DataFrame, columns: list[str], salt_buckets: int = 8) -> DataFrame:
     """Drop repeated rows (equal in ``columns``, NULL equal to NULL) across the whole stream.
 
-    Seen rows live in the checkpointed state store; with RocksDB as the provider the state
-    scales past executor memory.
+    Two chained deduplications: the first keys on the row plus a random salt, so a group of
+    identical copies, however large, is spread over ``salt_buckets`` tasks; the second keys
+    on the row alone and so receives at most ``salt_buckets`` copies of any row over the
+    whole stream. The salt cannot change the result, only where copies are dropped. Seen
+    rows live in the checkpointed state stores (RocksDB, so state outgrows memory).
     """
-    return stream.dropDuplicates(columns).select(*columns)
+    salted = stream.select(*columns).withColumn("_salt", (F.rand(17) * salt_buckets).cast("int"))
+    return salted.dropDuplicates([*columns, "_salt"]).dropDuplicates(columns).select(*columns)
 
 
 def payment_status_totals(stream: DataFrame) -> DataFrame:
