@@ -1,0 +1,36 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows under one right-side key beyond which a single join task would be the bottleneck.
+HEAVY_KEY_ROWS = 5_000_000
+
+
+def fan_out_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    heavy_key_rows: int = HEAVY_KEY_ROWS,
+) -> DataFrame:
+    """Left outer join whose right side may repeat a key very many times.
+
+    Adaptive execution splits a skewed partition only on the preserved side of an outer
+    join, so a heavy key on the right of a plain left join would land in one task. One
+    partial aggregation measures the largest right-side key. Below ``heavy_key_rows`` this
+    is a plain left join. Above it, matches come from an inner join, where either side can
+    be split, and left rows without a match from an anti join against the right side's
+    distinct keys (reduced map-side first); right columns are NULL for those rows, as in a
+    left join. The split form evaluates the left side twice, so it is used only when needed.
+    """
+    r = right.where(F.col(right_key).isNotNull())
+    heaviest = r.groupBy(right_key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if heaviest < heavy_key_rows:
+        return left.join(r, left[left_key] == r[right_key], "left")
+    matched = left.join(r, left[left_key] == r[right_key], "inner")
+    keys = r.select(F.col(right_key).alias("_right_key")).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["_right_key"], "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
