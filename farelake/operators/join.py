@@ -15,6 +15,7 @@ def fan_out_left_join(
     left_key: str,
     right_key: str,
     heavy_key_rows: int = HEAVY_KEY_ROWS,
+    heaviest: int | None = None,
 ) -> DataFrame:
     """Left outer join whose right side may repeat a key very many times.
 
@@ -25,12 +26,22 @@ def fan_out_left_join(
     be split, and left rows without a match from an anti join against the right side's
     distinct keys (reduced map-side first); right columns are NULL for those rows, as in a
     left join. The split form evaluates the left side twice, so it is used only when needed.
+    ``heaviest`` skips the measurement when the caller knows an upper bound (for example
+    from a one-column scan of the raw table the right side derives from).
     """
     r = right.where(F.col(right_key).isNotNull())
-    heaviest = r.groupBy(right_key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if heaviest is None:
+        heaviest = heaviest_key_rows(r, right_key)
     if heaviest < heavy_key_rows:
         return left.join(r, left[left_key] == r[right_key], "left")
     matched = left.join(r, left[left_key] == r[right_key], "inner")
     keys = r.select(F.col(right_key).alias("_right_key")).distinct()
     unmatched = left.join(keys, left[left_key] == keys["_right_key"], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def heaviest_key_rows(df: DataFrame, key: str) -> int:
+    """Rows under the most frequent non-NULL value of ``key`` (partial aggregation; one
+    number reaches the driver)."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.max("_n")).first()[0] or 0

@@ -27,6 +27,7 @@ from farelake.functions import (
 )
 from farelake.functions.cleanse import OFFLINE, ONLINE_STATUSES
 from farelake.functions.money import percent_round
+from farelake.operators.join import fan_out_left_join
 from farelake.operators.rank import global_rank, global_ranks
 
 # Driver tiers by total earnings (lower bounds), highest first.
@@ -44,10 +45,12 @@ def trip_revenue(
     locations: DataFrame,
     payments: DataFrame,
     location_key: str = "vehicle_id",
+    payment_key_rows: int | None = None,
 ) -> DataFrame:
     """Trip revenue fact: one row per trip and matching current payment (or one row with NULL
     payment fields). ``location_key`` names the trip column matched to ``location_id``;
-    it defaults to ``vehicle_id``, as the original mart defined it."""
+    it defaults to ``vehicle_id``, as the original mart defined it. ``payment_key_rows``
+    bounds the payments of the busiest trip id (see ``join_payments``)."""
     d = drivers.select(F.col("driver_id").alias("_d_id"), F.col("full_name").alias("driver_name"))
     c = customers.select(
         F.col("customer_id").alias("_c_id"),
@@ -65,9 +68,9 @@ def trip_revenue(
         t.join(d, t["driver_id"] == d["_d_id"], "left")
         .join(c, t["customer_id"] == c["_c_id"], "left")
         .join(loc, t[location_key] == loc["_l_id"], "left")
-        # The 1:N payment join goes last so the dimension joins see one row per trip.
-        .join(p, t["trip_id"] == p["_p_trip"], "left")
     )
+    # The 1:N payment join goes last so the dimension joins see one row per trip.
+    joined = join_payments(joined, p, payment_key_rows)
     start = F.col("trip_start_time")
     return joined.select(
         "trip_id",
@@ -180,18 +183,27 @@ def customer_segments(trips: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def trips_with_payments(trips: DataFrame, payments: DataFrame) -> DataFrame:
+def join_payments(trips: DataFrame, payments: DataFrame, payment_key_rows: int | None) -> DataFrame:
+    """Left join of trips to payments (``_p_trip`` = trip id). A plain left join unless
+    ``payment_key_rows`` shows a trip id so heavy that it must be split across tasks."""
+    if payment_key_rows is None:
+        return trips.join(payments, trips["trip_id"] == payments["_p_trip"], "left")
+    return fan_out_left_join(trips, payments, "trip_id", "_p_trip", heaviest=payment_key_rows)
+
+
+def trips_with_payments(trips: DataFrame, payments: DataFrame, payment_key_rows: int | None = None) -> DataFrame:
     """Each trip with every current payment of equal trip id, or NULL payment fields."""
     p = payments.where(F.col("trip_id").isNotNull()).select(
         F.col("trip_id").alias("_p_trip"), "payment_method", "online_payment_status"
     )
-    return trips.join(p, trips["trip_id"] == p["_p_trip"], "left").drop("_p_trip")
+    return join_payments(trips, p, payment_key_rows).drop("_p_trip")
 
 
 def monthly_revenue(
     trips: DataFrame,
     payments: DataFrame,
     growth_by: Sequence[str] = ("payment_method",),
+    payment_key_rows: int | None = None,
 ) -> DataFrame:
     """Monthly revenue by payment method and online status with month-over-month growth.
 
@@ -201,7 +213,7 @@ def monthly_revenue(
     follow each other; pass ``("payment_method", "online_payment_status")`` to compare a
     status with its own previous month.
     """
-    j = trips_with_payments(trips, payments)
+    j = trips_with_payments(trips, payments, payment_key_rows)
     start = F.col("trip_start_time")
     g = j.groupBy(
         trip_year(start).alias("trip_year"),
@@ -242,9 +254,9 @@ def monthly_revenue(
     ).orderBy("trip_year", "trip_month")
 
 
-def payment_success_rate(trips: DataFrame, payments: DataFrame) -> DataFrame:
+def payment_success_rate(trips: DataFrame, payments: DataFrame, payment_key_rows: int | None = None) -> DataFrame:
     """Monthly online and offline payment counts, online share and online success rate."""
-    j = trips_with_payments(trips, payments)
+    j = trips_with_payments(trips, payments, payment_key_rows)
     status = F.col("online_payment_status")
     online = status.isin(*ONLINE_STATUSES.values())
     start = F.col("trip_start_time")

@@ -214,3 +214,17 @@ def test_fan_out_left_join_split_form_equals_left_join(spark):
 
     assert sorted(plain, key=key) == sorted(split, key=key)
     assert len(plain) == 8
+
+
+def test_marts_split_payment_join_matches_plain(mart_inputs):
+    trips, drivers, customers, locations, payments = mart_inputs
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    assert rows(marts.monthly_revenue(trips, payments)) == rows(
+        marts.monthly_revenue(trips, payments, payment_key_rows=10**9)
+    )
+    assert rows(marts.trip_revenue(trips, drivers, customers, locations, payments)) == rows(
+        marts.trip_revenue(trips, drivers, customers, locations, payments, payment_key_rows=10**9)
+    )
