@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .components import components
 from .parcels import parts_for, squeeze, unsqueeze
 from .storage import saved
-from .words import mix, powers, slices, text_of, windows, words_of
+from .words import GATHER_BYTES, mix, powers, slices, text_of, windows, words_of
 
 RARE = 32
 SINGLE_KEYS = 256  # up to this size, frequent shingles are keys by themselves
@@ -66,7 +66,7 @@ def shingle_sets(batch: pa.RecordBatch, shingle: int) -> tuple[np.ndarray, np.nd
 
 def _describe(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in slices(whole, size=GATHER_BYTES)):
             _, first, sets = shingle_sets(batch, shingle)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(sets)], names=["doc_id", "n_shingles", "set"])
 
@@ -81,7 +81,7 @@ def _send(shingle: int, parts: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in slices(whole, size=GATHER_BYTES)):
             tokens, first, sets = shingle_sets(batch, shingle)
             size = np.diff(first)
             one = np.zeros(len(sets), bool)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .parcels import parts_for, squeeze, unsqueeze
-from .words import slices, text_of, windows, words_of
+from .words import GATHER_BYTES, slices, text_of, windows, words_of
 
 WINDOW = 20
 _OTHER_BASE = 0xC2B2AE3D27D4EB4F
@@ -49,9 +49,7 @@ def _hashes(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
 
 def _send(parts: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (piece for whole in batches for piece in slices(whole, size=GATHER_BYTES)):
             batch = batch.take(pa.compute.sort_indices(batch, [("key", "ascending"), ("tie", "ascending")]))
             ids, ties = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "tie"))
             hashes, other, document, at = _hashes(batch, window)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1_000_000  # text handled at once; a longer document is handled alone
+GATHER_BYTES = 8_000_000  # text whose hashes are gathered before they are sent on
 
 _rng = np.random.default_rng(20240229)
 _CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
