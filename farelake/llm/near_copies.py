@@ -73,10 +73,10 @@ def _describe(shingle: int):
     return run
 
 
-def _send(shingle: int, parts: int):
+def _send(shingle: int, parts: int, rare: int):
     """Shingles by part of the hash space, with the sets that own them.
 
-    A shingle that more than ``RARE`` sets of a batch own is frequent already: one mark goes to
+    A shingle that more than ``rare`` sets of a batch own is frequent already: one mark goes to
     its part, and its owners' lists (without ``marks``) pass through.
     """
 
@@ -92,7 +92,7 @@ def _send(shingle: int, parts: int):
                 continue
             ordered = np.sort(tokens)
             begin = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            hot = ordered[begin][np.diff(np.append(begin, len(ordered))) > RARE]
+            hot = ordered[begin][np.diff(np.append(begin, len(ordered))) > rare]
             part = ((tokens >> np.uint64(_LOW)) % np.uint64(parts)).astype(np.int32)
             known = np.isin(tokens, hot) if len(hot) else np.zeros(len(tokens), bool)
             hot_part = ((hot >> np.uint64(_LOW)) % np.uint64(parts)).astype(np.int32)
@@ -115,47 +115,54 @@ def _send(shingle: int, parts: int):
     return run
 
 
-def _classify(table: pa.Table) -> pa.Table:
-    """Shared shingles of one part of the hash space: rare and frequent ones of each set."""
-    part = table.column("part")[0].as_py() if len(table) else 0
-    loose, settled, marks = [], [], [np.zeros(0, np.int64)]
-    for row in table.select(["sets", "counts", "tokens", "marks"]).to_pylist():
-        raw = np.frombuffer(row["tokens"], np.uint8).reshape(-1, _LOW // 8)
-        wide = np.zeros((len(raw), 8), np.uint8)
-        wide[:, : _LOW // 8] = raw
-        pair = (np.repeat(np.frombuffer(row["sets"], np.int64), unsqueeze(row["counts"], 1)[0]), wide.view(np.int64).reshape(-1))
-        (settled if row["marks"] is None else loose).append(pair)
-        marks.append(np.frombuffer(row["marks"] or b"", np.int64))
-    join = lambda pairs, k: np.concatenate([np.zeros(0, np.int64), *(p[k] for p in pairs)])
-    hot = np.unique(np.concatenate(marks))
-    owner, token = join(loose, 0), join(loose, 1)
-    order = np.argsort(token)
-    owner, token = owner[order], token[order]
-    equal = token[1:] == token[:-1]
-    some = np.append(equal, False) | np.append(False, equal) if len(token) else np.zeros(0, bool)
-    if len(hot):
-        some |= np.isin(token, hot)
-    owner, token = owner[some], token[some]
-    order = np.lexsort((owner, token))
-    owner, token = owner[order], token[order]
-    new = np.append(True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1]))[: len(token)]
-    owner, token = owner[new], token[new]
-    _, index, count = np.unique(token, return_inverse=True, return_counts=True)
-    count = count[index] if len(token) else count
-    frequent = (count > RARE) | np.isin(token, hot)
-    shared = (count > 1) | frequent
-    owner = np.concatenate([owner[shared], join(settled, 0)])
-    token = np.concatenate([token[shared], join(settled, 1)]) | (part << _LOW)
-    frequent = np.append(frequent[shared], np.ones(len(owner) - int(shared.sum()), bool))
-    order = np.lexsort((frequent, owner))
-    owner, token, frequent = owner[order], token[order], frequent[order]
-    cuts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
-    rare, often = [], []
-    for a, b in zip(cuts, np.append(cuts[1:], len(owner))):
-        middle = a + int((~frequent[a:b]).sum())
-        rare.append(token[a:middle].tobytes())
-        often.append(token[middle:b].tobytes())
-    return pa.table({"set": pa.array(owner[cuts], pa.int64()), "rare": pa.array(rare, pa.binary()), "frequent": pa.array(often, pa.binary())})
+def _classify(buckets: int, rare: int):
+    """Find the shared shingles of one part of the hash space, rare and frequent ones, and send
+    them to their sets, which are gathered in ``buckets``."""
+
+    def run(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py() if len(table) else 0
+        loose, settled, marks = [], [], [np.zeros(0, np.int64)]
+        for row in table.select(["sets", "counts", "tokens", "marks"]).to_pylist():
+            raw = np.frombuffer(row["tokens"], np.uint8).reshape(-1, _LOW // 8)
+            wide = np.zeros((len(raw), 8), np.uint8)
+            wide[:, : _LOW // 8] = raw
+            pair = (np.repeat(np.frombuffer(row["sets"], np.int64), unsqueeze(row["counts"], 1)[0]), wide.view(np.int64).reshape(-1))
+            (settled if row["marks"] is None else loose).append(pair)
+            marks.append(np.frombuffer(row["marks"] or b"", np.int64))
+        join = lambda pairs, k: np.concatenate([np.zeros(0, np.int64), *(p[k] for p in pairs)])
+        hot = np.unique(np.concatenate(marks))
+        owner, token = join(loose, 0), join(loose, 1)
+        order = np.argsort(token)
+        owner, token = owner[order], token[order]
+        equal = token[1:] == token[:-1]
+        some = np.append(equal, False) | np.append(False, equal) if len(token) else np.zeros(0, bool)
+        if len(hot):
+            some |= np.isin(token, hot)
+        owner, token = owner[some], token[some]
+        order = np.lexsort((owner, token))
+        owner, token = owner[order], token[order]
+        new = np.append(True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1]))[: len(token)]
+        owner, token = owner[new], token[new]
+        _, index, count = np.unique(token, return_inverse=True, return_counts=True)
+        count = count[index] if len(token) else count
+        frequent = (count > rare) | np.isin(token, hot)
+        shared = (count > 1) | frequent
+        owner = np.concatenate([owner[shared], join(settled, 0)])
+        token = np.concatenate([token[shared], join(settled, 1)]) | (part << _LOW)
+        frequent = np.append(frequent[shared], np.ones(len(owner) - int(shared.sum()), bool))
+        group = (owner % buckets).astype(np.int32)
+        order = np.lexsort((frequent, owner, group))
+        owner, token, frequent, group = owner[order], token[order], frequent[order], group[order]
+        out = []
+        cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
+        for a, b in zip(cuts, np.append(cuts[1:], len(group))):
+            begin = a + np.flatnonzero(np.append(True, (np.diff(owner[a:b]) != 0) | (frequent[a + 1 : b] != frequent[a : b - 1])))
+            runs = squeeze(np.diff(np.append(begin, b)), frequent[begin])
+            out.append((int(group[a]), owner[begin].tobytes(), runs, token[a:b].tobytes()))
+        names = {"bucket": pa.int32(), "sets": pa.binary(), "runs": pa.binary(), "tokens": pa.binary()}
+        return pa.table({n: pa.array([o[i] for o in out], t) for i, (n, t) in enumerate(names.items())})
+
+    return run
 
 
 def bands(percent: int, size: int) -> list[int]:
@@ -166,7 +173,7 @@ def bands(percent: int, size: int) -> list[int]:
     return out
 
 
-def keys_of(size: int, rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def keys_of(size: int, rare: np.ndarray, frequent: np.ndarray, percent: int, single: int = SINGLE_KEYS) -> np.ndarray:
     """Index keys of a set with ``size`` shingles, of which ``rare`` and ``frequent`` are shared.
 
     Any two sets that link, and aren't equal, have a key in common.
@@ -182,7 +189,7 @@ def keys_of(size: int, rare: np.ndarray, frequent: np.ndarray, percent: int) ->
         ends = bands(percent, size)
         ends.append(max(ends[-1] + 1, ends[-1] * 100 // percent))
         for end in ends[-2:]:
-            if end <= SINGLE_KEYS:
+            if end <= single:
                 keys.append(frequent[: prefix - len(rare)])
                 continue
             differ = (100 - percent) * end // percent  # most shingles in which two linked sets differ
@@ -196,18 +203,28 @@ def keys_of(size: int, rare: np.ndarray, frequent: np.ndarray, percent: int) ->
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
-def _index(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                rare, frequent = (np.unique(np.frombuffer(b"".join(row[c]), np.int64)) for c in ("rare", "frequent"))
-                keys = keys_of(row["n_shingles"], rare, frequent, percent)
-                if len(keys):
-                    out.append((row["node"], row["n_shingles"], np.concatenate([rare, frequent]).tobytes(), keys))
-            if out:
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))]
-                yield pa.RecordBatch.from_arrays(columns, names=["node", "n_shingles", "tokens", "keys"])
+def _index(percent: int, single: int):
+    def run(sets: pa.Table, shared: pa.Table) -> pa.Table:
+        owner, token, frequent = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        for row in shared.to_pylist():
+            count, kind = unsqueeze(row["runs"], 2)
+            owner.append(np.repeat(np.frombuffer(row["sets"], np.int64), count))
+            frequent.append(np.repeat(kind.astype(bool), count))
+            token.append(np.frombuffer(row["tokens"], np.int64))
+        owner, token, frequent = (np.concatenate(x) for x in (owner, token, frequent))
+        order = np.argsort(owner, kind="stable")
+        owner, token, frequent = owner[order], token[order], frequent[order]
+        own, size, node = (sets.column(c).to_numpy() for c in ("set", "n_shingles", "node"))
+        begin, end = np.searchsorted(owner, own), np.searchsorted(owner, own, "right")
+        out = []
+        for i in np.flatnonzero(100 * (end - begin) >= percent * size):
+            mine, often = token[begin[i] : end[i]], frequent[begin[i] : end[i]]
+            rare, often = np.unique(mine[~often]), np.unique(mine[often])
+            keys = keys_of(int(size[i]), rare, often, percent, single)
+            if len(keys):
+                out.append((node[i], size[i], np.concatenate([rare, often]).tobytes(), keys))
+        names = {"node": pa.int64(), "n_shingles": pa.int64(), "tokens": pa.binary(), "keys": pa.list_(pa.int64())}
+        return pa.table({n: pa.array([o[i] for o in out], t) for i, (n, t) in enumerate(names.items())})
 
     return run
 
@@ -255,14 +272,17 @@ def _connect(percent: int):
     return run
 
 
-def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+def near_copies(
+    docs: DataFrame, shingle: int = 5, percent: int = 80, rare: int = RARE, single: int = SINGLE_KEYS, block: int = BLOCK
+) -> DataFrame:
     """Group documents that are linked by near copies: ``doc_id, n_shingles, component_id``.
 
     ``component_id`` is the smallest ``doc_id`` reachable by links, the document's own included.
     Words are runs without white space; A-Z are lower-cased. Documents without words have an
     empty set and link with nothing, not even with each other. Rows without an id take part and
     get the smallest id they reach, or null; rows that repeat an id are judged one by
-    one. Other columns aren't read.
+    one. Other columns aren't read. The result doesn't depend on
+    ``rare``, ``single`` and ``block``, only the work does.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = saved(docs.mapInArrow(_describe(shingle), "doc_id long, n_shingles long, set long"))
@@ -271,30 +291,26 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     name = F.coalesce(F.min("doc_id"), F.col("set").bitwiseAND(F.lit(NAMELESS - 1)) + NAMELESS)
     sets = described.where("n_shingles > 0").groupBy(*key).agg(name.alias("node"))
 
-    sent = docs.select("text").mapInArrow(_send(shingle, parts_for(docs)), "part int, sets binary, counts binary, tokens binary, marks binary")
-    shared = sent.groupBy("part").applyInArrow(_classify, "set long, rare binary, frequent binary")
-    shared = shared.groupBy("set").agg(
-        F.collect_list("rare").alias("rare"),
-        F.collect_list("frequent").alias("frequent"),
-        F.sum(F.length("rare") + F.length("frequent")).alias("bytes"),
-    )
-    able = shared.join(sets, "set").where(F.col("bytes") / 8 * 100 >= percent * F.col("n_shingles"))
-    able = able.select("node", "n_shingles", "rare", "frequent")
-    indexed = saved(able.mapInArrow(_index(percent), "node long, n_shingles long, tokens binary, keys array<long>"))
+    parts = parts_for(docs)
+    sent = docs.select("text").mapInArrow(_send(shingle, parts, rare), "part int, sets binary, counts binary, tokens binary, marks binary")
+    shared = sent.groupBy("part").applyInArrow(_classify(parts, rare), "bucket int, sets binary, runs binary, tokens binary")
+    dealt = sets.withColumn("bucket", F.pmod("set", F.lit(parts)).cast("int"))
+    indexed = dealt.groupBy("bucket").cogroup(shared.groupBy("bucket"))
+    indexed = saved(indexed.applyInArrow(_index(percent, single), "node long, n_shingles long, tokens binary, keys array<long>"))
 
     keys = indexed.select("node", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("src"), F.count("*").alias("n")).where("n > 1")
     clusters = components(keys.join(hubs, "key").select("src", F.col("node").alias("dst")))
     members = indexed.drop("keys").join(clusters.withColumnRenamed("component", "cluster"), "node")
-    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(F.count("*") / block).alias("blocks"))
     units = 1 + clusters.count() // UNIT_SETS
     # Small clusters share a task; a large one has a task for each pair of its blocks.
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    nth = F.pmod(F.xxhash64("node"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: i != F.col("block"))
     pairs = F.transform(others, lambda i: F.concat_ws("-", "cluster", F.least(i, "block"), F.greatest(i, "block")))
     dealt = (
         members.join(sizes, "cluster")
-        .withColumn("block", block)
+        .withColumn("block", nth)
         .withColumn("unit", F.explode(F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("cluster"), F.lit(units)).cast("string"))).otherwise(pairs)))
     )
     found = dealt.select("unit", "cluster", "node", "n_shingles", "tokens").groupBy("unit").applyInArrow(_connect(percent), "src long, dst long")

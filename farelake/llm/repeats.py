@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .parcels import parts_for, squeeze, unsqueeze
-from .words import GATHER_BYTES, slices, text_of, windows, words_of
+from .words import GATHER_BYTES, mix, slices, text_of, windows, words_of
 
 WINDOW = 20
 _OTHER_BASE = 0xC2B2AE3D27D4EB4F
@@ -78,33 +78,46 @@ def _send(parts: int, window: int):
     return run
 
 
-def _mark(table: pa.Table) -> pa.Table:
-    """All windows of one part of the hash space: mark those that also start earlier."""
-    hashes, columns, settled = [], [], []
-    for places, own in zip(table.column("places").to_pylist(), table.column("hashes").to_pylist()):
-        ids, ties, count, at = unsqueeze(places, 4)
-        (settled if own is None else columns).append((np.repeat(ids, count), np.repeat(ties, count), at))
-        if own is not None:
-            hashes.append(np.frombuffer(own, np.uint64))
-    marked = settled
-    if hashes:
-        hashes = np.concatenate(hashes)
-        order = np.argsort(hashes)
-        equal = hashes[order[1:]] == hashes[order[:-1]]
-        some = order[np.append(equal, False) | np.append(False, equal)]
-        ids, ties, at = (np.concatenate(c)[some] for c in zip(*columns))
-        order = np.lexsort((at, ties, ids, hashes[some]))
-        ids, ties, at, hashes = ids[order], ties[order], at[order], hashes[some][order]
-        new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)) if len(new) else np.zeros(0, int)
-        later = (ids != ids[first]) | (ties != ties[first]) | (at != at[first])
-        marked = [*settled, (ids[later], ties[later], at[later])]
-    ids, ties, at = (np.concatenate(c) for c in zip(*marked)) if marked else (np.zeros(0, np.int64),) * 3
-    order = np.lexsort((at, ties, ids))
-    ids, ties, at = ids[order], ties[order], at[order]
-    begin = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (ties[1:] != ties[:-1]))[: len(ids)])
-    starts = [at[a:b].astype(np.int32).tobytes() for a, b in zip(begin, np.append(begin[1:], len(ids)))]
-    return pa.table({"key": pa.array(ids[begin], pa.int64()), "tie": pa.array(ties[begin], pa.int64()), "starts": pa.array(starts, pa.binary())})
+def bucket(ids: np.ndarray, ties: np.ndarray, buckets: int) -> np.ndarray:
+    """The group in which a document meets its marks."""
+    return (mix(ids.astype(np.int64).view(np.uint64) ^ mix(ties.astype(np.uint64))) % np.uint64(buckets)).astype(np.int32)
+
+
+def _mark(buckets: int):
+    """For all windows of one part of the hash space: mark those that also start earlier."""
+
+    def run(table: pa.Table) -> pa.Table:
+        hashes, columns, settled = [], [], []
+        for places, own in zip(table.column("places").to_pylist(), table.column("hashes").to_pylist()):
+            ids, ties, count, at = unsqueeze(places, 4)
+            (settled if own is None else columns).append((np.repeat(ids, count), np.repeat(ties, count), at))
+            if own is not None:
+                hashes.append(np.frombuffer(own, np.uint64))
+        marked = settled
+        if hashes:
+            hashes = np.concatenate(hashes)
+            order = np.argsort(hashes)
+            equal = hashes[order[1:]] == hashes[order[:-1]]
+            some = order[np.append(equal, False) | np.append(False, equal)]
+            ids, ties, at = (np.concatenate(c)[some] for c in zip(*columns))
+            order = np.lexsort((at, ties, ids, hashes[some]))
+            ids, ties, at, hashes = ids[order], ties[order], at[order], hashes[some][order]
+            new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)) if len(new) else np.zeros(0, int)
+            later = (ids != ids[first]) | (ties != ties[first]) | (at != at[first])
+            marked = [*settled, (ids[later], ties[later], at[later])]
+        ids, ties, at = (np.concatenate(c) for c in zip(*marked)) if marked else (np.zeros(0, np.int64),) * 3
+        group = bucket(ids, ties, buckets)
+        order = np.lexsort((at, ties, ids, group))
+        ids, ties, at, group = ids[order], ties[order], at[order], group[order]
+        out = []
+        for a, n in zip(*_runs(group)):
+            i, t = ids[a : a + n], ties[a : a + n]
+            begin = np.flatnonzero(np.append(True, (i[1:] != i[:-1]) | (t[1:] != t[:-1])))
+            out.append((int(group[a]), squeeze(i[begin], t[begin], np.diff(np.append(begin, n)), at[a : a + n])))
+        return pa.table({"bucket": pa.array([o[0] for o in out], pa.int32()), "marks": pa.array([o[1] for o in out], pa.binary())})
+
+    return run
 
 
 def intervals(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -130,38 +143,43 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("key"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("tie"),
     )
-    sent = docs.select("key", "tie", "text").mapInArrow(_send(parts_for(docs), window), "part int, places binary, hashes binary")
-    marks = sent.groupBy("part").applyInArrow(_mark, "key long, tie long, starts binary")
-    marks = marks.groupBy("key", "tie").agg(F.collect_list("starts").alias("starts"))
+    parts = parts_for(docs)
+    sent = docs.select("key", "tie", "text").mapInArrow(_send(parts, window), "part int, places binary, hashes binary")
+    marks = sent.groupBy("part").applyInArrow(_mark(parts), "bucket int, marks binary")
 
     def squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            body = pa.array([zstandard.ZstdCompressor(level=3).compress(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "key", "tie")), body], names=["doc_id", "key", "tie", "body"])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor()
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part, out = batch.slice(at, 1000), []
-                for body, starts in zip(part.column("body").to_pylist(), part.column("starts").to_pylist()):
-                    words = unpack.decompress(body).split()  # splits at the white space that ends a word here
-                    gone = intervals(np.frombuffer(b"".join(starts or []), np.int32), window)
-                    keep = np.ones(len(words), bool)
-                    for a, b in gone:
-                        keep[a:b] = False
-                    kept = b" ".join(compress(words, keep.tolist()) if gone else words)
-                    out.append((len(words), [{"from": a, "to": b} for a, b in gone], kept.decode()))
-                spans = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), spans, pa.string()))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "n_words", "removed", "text"])
+            body = pa.array([pack.compress(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
+            group = bucket(*(batch.column(c).to_numpy() for c in ("key", "tie")), parts)
+            columns = [pa.array(group, pa.int32()), *(batch.column(c) for c in ("doc_id", "key", "tie")), body]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "doc_id", "key", "tie", "body"])
+
+    def cut(bodies: pa.Table, marks: pa.Table) -> pa.Table:
+        starts: dict[tuple[int, int], list[np.ndarray]] = {}
+        for value in marks.column("marks").to_pylist():
+            ids, ties, count, at = unsqueeze(value, 4)
+            for document, own in zip(zip(ids.tolist(), ties.tolist()), np.split(at, np.cumsum(count)[:-1])):
+                starts.setdefault(document, []).append(own)
+        unpack, out = zstandard.ZstdDecompressor(), []
+        for document, body in zip(zip(*(bodies.column(c).to_pylist() for c in ("key", "tie"))), bodies.column("body").to_pylist()):
+            words = unpack.decompress(body).split()  # splits at the white space that ends a word here
+            gone = intervals(np.concatenate(starts[document]), window) if document in starts else []
+            keep = np.ones(len(words), bool)
+            for a, b in gone:
+                keep[a:b] = False
+            kept = b" ".join(compress(words, keep.tolist()) if gone else words)
+            out.append((len(words), [{"from": a, "to": b} for a, b in gone], kept.decode()))
+        spans = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
+        columns = [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), spans, pa.string()))]
+        return pa.table([bodies.column("doc_id"), *columns], names=["doc_id", "n_words", "removed", "text"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    bodies = docs.mapInArrow(squeezed, f"doc_id {kind}, key long, tie long, body binary")
+    bodies = docs.mapInArrow(squeezed, f"bucket int, doc_id {kind}, key long, tie long, body binary")
     return (
-        bodies.join(marks, ["key", "tie"], "left")
-        .select("doc_id", "body", "starts")
-        .mapInArrow(cut, f"doc_id {kind}, n_words long, removed array<struct<from: long, to: long>>, text string")
+        bodies.groupBy("bucket")
+        .cogroup(marks.groupBy("bucket"))
+        .applyInArrow(cut, f"doc_id {kind}, n_words long, removed array<struct<from: long, to: long>>, text string")
     )
 
 
