@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .storage import small_batches
 from .words import mix, prefix_sums, range_hashes, text_of, words_of
 
 PASSAGE_WORDS = 8  # a word ends a passage by its hash once in so many
@@ -126,6 +127,7 @@ def fingerprint_edits(spark: SparkSession, docs: DataFrame) -> DataFrame:
     document in order of ``doc_id`` (the last is followed by the first). Null texts count as
     empty; repeated ids are ordered by text. Other columns aren't read.
     """
+    small_batches(docs)
     schema = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     )

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labelled import fitting_sample, held_out
+from .storage import small_batches
 from .words import Text, slices, text_of
 
 HIDDEN = 8
@@ -205,6 +206,7 @@ def add_language(spark: SparkSession, docs: DataFrame, network: Network) -> Data
     A text that is null or has no letter gets ``und`` and 0. Columns of ``docs`` that have the
     new names already are replaced.
     """
+    small_batches(docs)
     docs = docs.drop("lang_pred", "score")
     shared = spark.sparkContext.broadcast(network)  # of fixed size
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .parcels import parts_for, squeeze, unsqueeze
-from .storage import saved
+from .storage import saved, small_batches
 from .words import GATHER_BYTES, mix, powers, slices, text_of, windows, words_of
 
 RARE = 32
@@ -284,6 +284,7 @@ def near_copies(
     one. Other columns aren't read. The result doesn't depend on
     ``rare``, ``single`` and ``block``, only the work does.
     """
+    small_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = saved(docs.mapInArrow(_describe(shingle), "doc_id long, n_shingles long, set long"))
     key = ["set", "n_shingles"]

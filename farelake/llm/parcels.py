@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_CHARS = 8_000_000
+PART_CHARS = 4_000_000
 
 
 def parts_for(docs: DataFrame) -> int:

@@ -127,10 +127,10 @@ def revealing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, t
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     uses = docs.select(F.explode(words).alias("word")).select(F.xxhash64("word").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
     values = found.select(F.explode(F.array_distinct("near.value")).alias("value")).groupBy("value").agg(F.count("*").alias("holders"))
-    total = docs.agg(F.count("*").alias("total"))  # one row
-    shared = F.log(F.least("both", "uses") * F.col("total") / (F.col("uses") * F.col("holders")))
-    own = F.log(F.col("total") / F.col("holders"))
-    scored = pairs.join(uses, "term").join(values, "value").join(F.broadcast(total), F.lit(True))
+    total = docs.count()
+    shared = F.log(F.least("both", "uses") * total / (F.col("uses") * F.col("holders")))
+    own = F.log(total / F.col("holders"))
+    scored = pairs.join(uses, "term").join(values, "value")
     return scored.where((own > 0) & (shared >= threshold * own)).select("term", "value")
 
 

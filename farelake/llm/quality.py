@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labelled import fitting_sample, held_out
+from .storage import small_batches
 from .words import Text, prefix_sums, range_hashes, slices, text_of, words_of
 
 BITS = 17
@@ -113,6 +114,7 @@ def add_scores(spark: SparkSession, docs: DataFrame, model: Model, column: str =
 
     A column of ``docs`` that has the new name already is replaced.
     """
+    small_batches(docs)
     docs = docs.drop(column)
     shared = spark.sparkContext.broadcast(model)  # of fixed size
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .parcels import parts_for, squeeze, unsqueeze
+from .storage import small_batches
 from .words import GATHER_BYTES, mix, slices, text_of, windows, words_of
 
 WINDOW = 20
@@ -137,6 +138,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     order of a checksum of their texts; rows alike in id and text get the same result. A null
     id comes first. Other columns aren't read.
     """
+    small_batches(docs)
     docs = docs.select(
         "doc_id",
         F.coalesce("text", F.lit("")).alias("text"),

@@ -1,4 +1,4 @@
-"""Intermediate results that survive the loss of executors."""
+"""Intermediate results that survive the loss of executors, and batches that fit their memory."""
 
 from __future__ import annotations
 
@@ -20,3 +20,9 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the checkpoint folder and read from there."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def small_batches(df: DataFrame) -> None:
+    """Let Spark hand texts to Python in batches of 8 MB; the default of 64 MB takes several
+    times that much on either side, for every running task."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
