@@ -27,9 +27,7 @@ def fitting_sample(
     pick = (F.xxhash64("doc_id"), F.col("doc_id"))
     known = F.col(label).isNotNull() & ~held_out(F.col("doc_id"))
     texts = docs.where(F.col("text").isNotNull() & (F.length("text") <= chars))
-    if labels is None:
-        sample = texts.where(known).select("doc_id", "text", F.col(label).alias("label"))
-    else:
-        marks = labels.where(known).select("doc_id", F.col(label).alias("label")).orderBy(*pick).limit(2 * rows)
-        sample = texts.select("doc_id", "text").join(F.broadcast(marks), "doc_id")  # at most 2 * rows labels
+    source = labels if labels is not None else texts
+    marks = source.where(known).select("doc_id", F.col(label).alias("label")).orderBy(*pick, "label").limit(2 * rows)
+    sample = texts.select("doc_id", "text").join(F.broadcast(marks), "doc_id")  # at most 2 * rows labels
     return sample.orderBy(*pick, "text", "label").limit(rows).toPandas()[["text", "label"]]

@@ -20,7 +20,7 @@ from .storage import saved
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_EPOCHS = 3
 WEIGHTS = (5, 2, 1)
-RANGE_ROWS = 20_000
+RANGE_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:
