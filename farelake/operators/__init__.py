@@ -1,7 +1,6 @@
 """Reusable DataFrame operators. Each takes and returns DataFrames and never collects rows."""
 
 from farelake.operators.asof import as_of_join
-from farelake.operators.join import fan_out_left_join
 from farelake.operators.latest import best_row, latest_per_key, order_desc
 from farelake.operators.rank import global_rank
 from farelake.operators.upsert import (
@@ -15,7 +14,6 @@ __all__ = [
     "as_of_join",
     "best_row",
     "create_or_upsert",
-    "fan_out_left_join",
     "global_rank",
     "guarded_upsert",
     "high_water_filter",

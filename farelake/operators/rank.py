@@ -50,37 +50,25 @@ def _rank_with_cuts(df: DataFrame, value_col: str, out_col: str, cuts: list, des
     return df.join(ranked, df[value_col].eqNullSafe(ranked["_v"]), "left").drop("_v")
 
 
-# Row count up to which one sorted task is cheaper than cutting values into ranges.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def global_ranks(
     df: DataFrame,
     ranks: list[tuple[str, str]],
     descending: bool = True,
     num_ranges: int | None = None,
     materialize: bool = True,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add one SQL ``rank()`` column per ``(value_col, out_col)`` pair, over all rows, NULLs
     last.
 
     With ``materialize`` the input is first checkpointed to the shared checkpoint folder,
-    so every job below reads it instead of recomputing everything upstream. If its row
-    count proves it at most ``single_task_rows``, a plain window ranks it in one task;
-    otherwise cut points for every column come from a single job and each value range is
-    ranked in its own task.
+    so every job below reads it instead of recomputing everything upstream. Cut points for
+    every column come from a single job, and each value range is ranked in its own task.
     """
     spark = df.sparkSession
     if num_ranges is None:
         num_ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     if materialize:
         df = df.checkpoint(eager=True)
-        if df.count() <= single_task_rows:
-            for value_col, out_col in ranks:
-                order = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_last()
-                df = df.withColumn(out_col, F.rank().over(Window.orderBy(order)).cast("int"))
-            return df
     cuts = _cut_points(df, [c for c, _ in ranks], num_ranges)
     for value_col, out_col in ranks:
         df = _rank_with_cuts(df, value_col, out_col, cuts[value_col], descending)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from farelake.operators.asof import as_of_join
 from farelake.operators.latest import latest_per_key
 from farelake.operators.replay import (
+    RUN,
+    RUNS,
+    null_key_cumulative,
     OPEN_END,
     VERSION_TAG,
     incremental_replay_history,
@@ -62,8 +65,8 @@ def open_versions(history: DataFrame) -> DataFrame:
 def current_dimension(entity: str, raw: DataFrame, run_time: dt.datetime | Column | None = None) -> DataFrame:
     """Open versions of non-NULL keys of a dimension history, computed directly.
 
-    Equal to ``open_versions(dimension_history(...))`` restricted to non-NULL keys (NULL
-    keys match nothing in a join), but one window pass instead of the whole history: the
+    Equal to ``open_versions(dimension_history(...))`` restricted to non-NULL keys (a join by
+    that key never matches the others), but one window pass instead of the whole history: the
     open version is the winner among rows carrying the key's greatest time that arrived on
     that time's first arrival day, or the first day's winner for keys whose first day holds
     only NULL times.
@@ -105,6 +108,21 @@ def current_dimension(entity: str, raw: DataFrame, run_time: dt.datetime | Colum
     ).withColumn("scd_id", scd_id(ent.key)).drop(VERSION_TAG)
 
 
+def open_payments(raw: DataFrame) -> DataFrame:
+    """Open versions of the payment history, as far as a trip needs them: ``trip_id,
+    payment_method, online_payment_status`` and ``versions``, the open versions a row stands for.
+
+    Payments without ``payment_id`` still belong to a trip. The one that run ``r`` inserts is
+    versioned again by every later run, so of ``R`` runs it has ``R - r + 1`` open versions.
+    """
+    ent = ENTITIES["payments"]
+    columns = ["trip_id", "payment_method", "online_payment_status", "versions"]
+    keyed = current_dimension("payments", raw).withColumn("versions", F.lit(1).cast("long"))
+    nulls = to_silver("payments", null_key_cumulative(with_arrival_day(raw), ent.key, ent.tie_columns()).drop(ARRIVAL_DAY))
+    nulls = nulls.withColumn("versions", (F.col(RUNS) - F.col(RUN) + 1).cast("long"))
+    return keyed.select(*columns).unionByName(nulls.select(*columns))
+
+
 def version_counts(history: DataFrame, key: str) -> DataFrame:
     """Per non-NULL key: number of versions, first valid_from, the open version's
     valid_from and whether the key ever changed."""

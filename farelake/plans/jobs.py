@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.join import HEAVY_KEY_ROWS, heaviest_key_rows
 from farelake.plans import history as hist
 from farelake.plans import marts, reports, silver
 from farelake.plans.silver import load
@@ -136,14 +135,8 @@ def trip_driver_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _mart_inputs(spark: SparkSession, base_dir: str, *dims: str) -> list[DataFrame]:
     trips = silver.trips_incremental(load(spark, base_dir, "trips"))
-    return [trips, *[hist.current_dimension(d, load(spark, base_dir, d)) for d in dims]]
-
-
-def _payment_key_rows(spark: SparkSession, base_dir: str) -> int | None:
-    """Upper bound on current payments per trip id from the raw table (one column is read);
-    ``None`` when no trip id comes near the size that needs a split join."""
-    heaviest = heaviest_key_rows(load(spark, base_dir, "payments").select("trip_id"), "trip_id")
-    return heaviest if heaviest >= HEAVY_KEY_ROWS else None
+    current = lambda d, raw: hist.open_payments(raw) if d == "payments" else hist.current_dimension(d, raw)
+    return [trips, *[current(d, load(spark, base_dir, d)) for d in dims]]
 
 
 @job
@@ -151,9 +144,7 @@ def trip_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     trips, drivers, customers, locations, payments = _mart_inputs(
         spark, base_dir, "drivers", "customers", "locations", "payments"
     )
-    return marts.trip_revenue(
-        trips, drivers, customers, locations, payments, payment_key_rows=_payment_key_rows(spark, base_dir)
-    )
+    return marts.trip_revenue(trips, drivers, customers, locations, payments)
 
 
 @job
@@ -168,9 +159,7 @@ def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @job
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.monthly_revenue(
-        *_mart_inputs(spark, base_dir, "payments"), payment_key_rows=_payment_key_rows(spark, base_dir)
-    )
+    return marts.monthly_revenue(*_mart_inputs(spark, base_dir, "payments"))
 
 
 @job
@@ -178,15 +167,12 @@ def monthly_revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.monthly_revenue(
         *_mart_inputs(spark, base_dir, "payments"),
         growth_by=("payment_method", "online_payment_status"),
-        payment_key_rows=_payment_key_rows(spark, base_dir),
     )
 
 
 @job
 def payment_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.payment_success_rate(
-        *_mart_inputs(spark, base_dir, "payments"), payment_key_rows=_payment_key_rows(spark, base_dir)
-    )
+    return marts.payment_success_rate(*_mart_inputs(spark, base_dir, "payments"))
 
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import (
@@ -27,7 +27,6 @@ from farelake.functions import (
 )
 from farelake.functions.cleanse import OFFLINE, ONLINE_STATUSES
 from farelake.functions.money import percent_round
-from farelake.operators.join import fan_out_left_join
 from farelake.operators.rank import global_rank, global_ranks
 
 # Driver tiers by total earnings (lower bounds), highest first.
@@ -36,6 +35,8 @@ DEFAULT_TIER = "Bronze"
 # Customer segments, first match wins: (name, minimum trips, minimum spend or None).
 CUSTOMER_SEGMENTS = [("VIP", 20, 500), ("Loyal", 10, 200), ("Regular", 5, None), ("Occasional", 2, None)]
 DEFAULT_SEGMENT = "New"
+# Copies of a trip that one task makes.
+REPEAT_CHUNK = 1000
 
 
 def trip_revenue(
@@ -45,12 +46,10 @@ def trip_revenue(
     locations: DataFrame,
     payments: DataFrame,
     location_key: str = "vehicle_id",
-    payment_key_rows: int | None = None,
 ) -> DataFrame:
     """Trip revenue fact: one row per trip and matching current payment (or one row with NULL
     payment fields). ``location_key`` names the trip column matched to ``location_id``;
-    it defaults to ``vehicle_id``, as the original mart defined it. ``payment_key_rows``
-    bounds the payments of the busiest trip id (see ``join_payments``)."""
+    it defaults to ``vehicle_id``, as the original mart defined it."""
     d = drivers.select(F.col("driver_id").alias("_d_id"), F.col("full_name").alias("driver_name"))
     c = customers.select(
         F.col("customer_id").alias("_c_id"),
@@ -58,11 +57,6 @@ def trip_revenue(
         F.col("city").alias("customer_city"),
     )
     loc = locations.select(F.col("location_id").alias("_l_id"), F.col("city").alias("pickup_city"))
-    # NULL keys on the looked-up side can never match; dropping them first keeps them from
-    # piling into one join partition.
-    p = payments.where(F.col("trip_id").isNotNull()).select(
-        F.col("trip_id").alias("_p_trip"), "online_payment_status"
-    )
     t = trips
     joined = (
         t.join(d, t["driver_id"] == d["_d_id"], "left")
@@ -70,7 +64,7 @@ def trip_revenue(
         .join(loc, t[location_key] == loc["_l_id"], "left")
     )
     # The 1:N payment join goes last so the dimension joins see one row per trip.
-    joined = join_payments(joined, p, payment_key_rows)
+    joined = repeat_rows(trips_with_payments(joined, payments), "versions")
     start = F.col("trip_start_time")
     return joined.select(
         "trip_id",
@@ -92,10 +86,17 @@ def trip_revenue(
     )
 
 
-def _money_aggs(prefix: str, col: str) -> list:
+def _weighted_count(condition: Column, times: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, times)), F.lit(0).cast("long"))
+
+
+def _money_aggs(prefix: str, col: str, times: Column | None = None) -> list:
+    """Sum in cents and count of a column; each row counts ``times`` times."""
+    if times is None:
+        return [F.sum(cents(col)).alias(f"_{prefix}_c"), F.count(col).alias(f"_{prefix}_n")]
     return [
-        F.sum(cents(col)).alias(f"_{prefix}_c"),
-        F.count(col).alias(f"_{prefix}_n"),
+        F.sum(cents(col) * times).alias(f"_{prefix}_c"),
+        _weighted_count(F.col(col).isNotNull(), times).alias(f"_{prefix}_n"),
     ]
 
 
@@ -183,27 +184,36 @@ def customer_segments(trips: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def join_payments(trips: DataFrame, payments: DataFrame, payment_key_rows: int | None) -> DataFrame:
-    """Left join of trips to payments (``_p_trip`` = trip id). A plain left join unless
-    ``payment_key_rows`` shows a trip id so heavy that it must be split across tasks."""
-    if payment_key_rows is None:
-        return trips.join(payments, trips["trip_id"] == payments["_p_trip"], "left")
-    return fan_out_left_join(trips, payments, "trip_id", "_p_trip", heaviest=payment_key_rows)
+def trips_with_payments(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each trip with its current payments, or NULL payment fields.
 
+    Payments of a trip that agree in method and status are one row; ``versions`` is how many
+    there are (1 for a trip without payments). So a trip id with very many payments reaches
+    the join as a few rows. ``payments`` may count several in a ``versions`` column of its own.
+    """
+    own = F.sum("versions") if "versions" in payments.columns else F.count(F.lit(1))
+    p = payments.where(F.col("trip_id").isNotNull()).groupBy("trip_id", "payment_method", "online_payment_status")
+    p = p.agg(own.alias("versions")).withColumnRenamed("trip_id", "_p_trip")
+    joined = trips.join(p, trips["trip_id"] == p["_p_trip"], "left").drop("_p_trip")
+    return joined.withColumn("versions", F.coalesce("versions", F.lit(1).cast("long")))
 
-def trips_with_payments(trips: DataFrame, payments: DataFrame, payment_key_rows: int | None = None) -> DataFrame:
-    """Each trip with every current payment of equal trip id, or NULL payment fields."""
-    p = payments.where(F.col("trip_id").isNotNull()).select(
-        F.col("trip_id").alias("_p_trip"), "payment_method", "online_payment_status"
-    )
-    return join_payments(trips, p, payment_key_rows).drop("_p_trip")
+
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column.
+
+    Rows are first repeated once per ``REPEAT_CHUNK`` copies and dealt out anew, so no task
+    makes all copies of a row.
+    """
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col(times) - 1) / REPEAT_CHUNK))
+    left = F.least(F.lit(REPEAT_CHUNK), F.col(times) - F.col("_chunk") * REPEAT_CHUNK)
+    dealt = df.withColumn("_chunk", F.explode(chunks)).repartition("trip_id", "_chunk")
+    return dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), left))).drop(times, "_chunk", "_copy")
 
 
 def monthly_revenue(
     trips: DataFrame,
     payments: DataFrame,
     growth_by: Sequence[str] = ("payment_method",),
-    payment_key_rows: int | None = None,
 ) -> DataFrame:
     """Monthly revenue by payment method and online status with month-over-month growth.
 
@@ -213,21 +223,21 @@ def monthly_revenue(
     follow each other; pass ``("payment_method", "online_payment_status")`` to compare a
     status with its own previous month.
     """
-    j = trips_with_payments(trips, payments, payment_key_rows)
-    start = F.col("trip_start_time")
+    j = trips_with_payments(trips, payments)
+    start, times = F.col("trip_start_time"), F.col("versions")
     g = j.groupBy(
         trip_year(start).alias("trip_year"),
         trip_month(start).alias("trip_month"),
         "payment_method",
         "online_payment_status",
     ).agg(
-        F.count("trip_id").alias("total_trips"),
+        _weighted_count(F.col("trip_id").isNotNull(), times).alias("total_trips"),
         F.countDistinct("driver_id").alias("active_drivers"),
         F.countDistinct("customer_id").alias("active_customers"),
-        *_money_aggs("fare", "fare_amount"),
+        *_money_aggs("fare", "fare_amount", times),
         F.max(cents("fare_amount")).alias("_fare_max"),
         F.min(cents("fare_amount")).alias("_fare_min"),
-        *_money_aggs("dist", "distance_km"),
+        *_money_aggs("dist", "distance_km", times),
     )
     rest = [c for c in ("payment_method", "online_payment_status") if c not in growth_by]
     w = Window.partitionBy(*growth_by).orderBy(
@@ -254,16 +264,16 @@ def monthly_revenue(
     ).orderBy("trip_year", "trip_month")
 
 
-def payment_success_rate(trips: DataFrame, payments: DataFrame, payment_key_rows: int | None = None) -> DataFrame:
+def payment_success_rate(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Monthly online and offline payment counts, online share and online success rate."""
-    j = trips_with_payments(trips, payments, payment_key_rows)
+    j = trips_with_payments(trips, payments)
     status = F.col("online_payment_status")
     online = status.isin(*ONLINE_STATUSES.values())
-    start = F.col("trip_start_time")
+    start, times = F.col("trip_start_time"), F.col("versions")
     g = j.groupBy(trip_year(start).alias("trip_year"), trip_month(start).alias("trip_month")).agg(
-        F.count(F.when(online, 1)).alias("online_payments"),
-        F.count(F.when(status == OFFLINE, 1)).alias("offline_payments"),
-        F.count(F.when(status == ONLINE_STATUSES["Success"], 1)).alias("_success"),
+        _weighted_count(online, times).alias("online_payments"),
+        _weighted_count(status == OFFLINE, times).alias("offline_payments"),
+        _weighted_count(status == ONLINE_STATUSES["Success"], times).alias("_success"),
     )
     return g.select(
         "trip_year",

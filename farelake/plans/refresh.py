@@ -72,7 +72,9 @@ def refresh_all(
 
     def current(entity: str) -> DataFrame:
         h = spark.read.parquet(f"{work_dir}/history/{entity}")
-        return hist.open_versions(h).where(F.col(ENTITIES[entity].key).isNotNull())
+        # Payments are joined by trip, so those without an id of their own count too.
+        key = "trip_id" if entity == "payments" else ENTITIES[entity].key
+        return hist.open_versions(h).where(F.col(key).isNotNull())
 
     trips = spark.read.parquet(f"{work_dir}/silver/trips")
     mart_tables = {

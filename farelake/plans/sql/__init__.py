@@ -97,7 +97,8 @@ silver_trips AS (
 
 
 def _current_dim_cte(entity: str, name: str) -> str:
-    """Open history versions of non-NULL keys, cleansed as the silver job does."""
+    """Open history versions, cleansed as the silver job does. Versions of NULL keys (one per run
+    and later snapshot) only matter for payments, which are joined by trip."""
     key = DIM_KEYS[entity]
     ties = DIM_TIES[entity]
     cleanse = {
@@ -111,7 +112,15 @@ def _current_dim_cte(entity: str, name: str) -> str:
         f"{ONLINE} AS online_payment_status",
         "vehicles": "vehicle_id, upper(make) AS make, model, model_year, vehicle_type, last_updated_timestamp",
     }[entity]
+    unkeyed = f"""
+  UNION ALL SELECT {cleanse} FROM (
+    SELECT n.*, r.run, row_number() OVER (PARTITION BY r.run ORDER BY n.last_updated_timestamp DESC NULLS LAST,
+      {_desc(ties)}) AS rn
+    FROM {name}_r r JOIN (SELECT *, {DAY} AS day FROM {entity} WHERE {key} IS NULL) n ON n.day <= r.day) w,
+    range((SELECT count(*) FROM {name}_r)) s WHERE rn = 1 AND s.range >= w.run - 1""" if entity == "payments" else ""
     return f"""
+{name}_r AS (SELECT day, row_number() OVER (ORDER BY day) AS run FROM (SELECT DISTINCT {DAY} AS day FROM {entity})
+  WHERE day IS NOT NULL),
 {name}_d AS (SELECT *, {DAY} AS day FROM {entity} WHERE {key} IS NOT NULL),
 {name}_f AS (SELECT *, min(day) OVER (PARTITION BY {key}) AS first_day FROM {name}_d),
 {name}_s AS (
@@ -121,7 +130,7 @@ def _current_dim_cte(entity: str, name: str) -> str:
   SELECT {cleanse} FROM (
     SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY CASE WHEN stuck THEN day END ASC NULLS LAST,
       last_updated_timestamp DESC NULLS LAST, day ASC, {_desc(ties)}) AS rn
-    FROM {name}_s) WHERE rn = 1)
+    FROM {name}_s) WHERE rn = 1{unkeyed})
 """
 
 

@@ -198,33 +198,3 @@ def test_tier_and_segment_thresholds(spark):
     tiers = {r.driver_id: r.driver_tier for r in marts.driver_performance(trips, drivers).collect()}
     assert [tiers[i] for i in range(len(fares))] == [
         "Bronze", "Bronze", "Silver", "Silver", "Gold", "Gold", "Platinum"]
-
-
-def test_fan_out_left_join_split_form_equals_left_join(spark):
-    from farelake.operators.join import fan_out_left_join
-
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (4, "d")], "k BIGINT, l STRING")
-    right = spark.createDataFrame(
-        [(1, "x")] * 5 + [(2, "y"), (None, "z"), (9, "w")], "rk BIGINT, r STRING"
-    )
-    plain = fan_out_left_join(left, right, "k", "rk").select("k", "l", "r").collect()
-    split = fan_out_left_join(left, right, "k", "rk", heavy_key_rows=1).select("k", "l", "r").collect()
-    def key(row):
-        return tuple((v is None, str(v)) for v in row)
-
-    assert sorted(plain, key=key) == sorted(split, key=key)
-    assert len(plain) == 8
-
-
-def test_marts_split_payment_join_matches_plain(mart_inputs):
-    trips, drivers, customers, locations, payments = mart_inputs
-
-    def rows(df):
-        return sorted(map(tuple, df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
-
-    assert rows(marts.monthly_revenue(trips, payments)) == rows(
-        marts.monthly_revenue(trips, payments, payment_key_rows=10**9)
-    )
-    assert rows(marts.trip_revenue(trips, drivers, customers, locations, payments)) == rows(
-        marts.trip_revenue(trips, drivers, customers, locations, payments, payment_key_rows=10**9)
-    )

@@ -22,7 +22,7 @@ def test_global_rank_equals_sql_rank(spark, seed, ranges):
     assert sorted(map(tuple, got.select("id", "r").collect())) == sorted(map(tuple, want.select("id", "r").collect()))
 
 
-def test_small_input_ranks_in_one_task(spark):
+def test_checkpointed_input_ranks_alike(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([5, None, 5, 7, 1])], "id BIGINT, v BIGINT")
     got = dict(map(tuple, global_rank(df, "v", "r").select("id", "r").collect()))
     assert got == {0: 2, 1: 5, 2: 2, 3: 1, 4: 4}
