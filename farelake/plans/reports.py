@@ -92,13 +92,16 @@ def hourly_demand_profile(trips: DataFrame) -> DataFrame:
         F.sum(F.when(ok, micros).cast("decimal(38,0)")).alias("_us"),
         F.count(F.when(ok, 1)).alias("_ok"),
     )
-    minutes = F.col("_us") / (F.col("_ok").cast("decimal(38,0)") * F.lit(60_000_000))
+    # Hundredths of a minute, rounded once, half away from zero, in whole numbers.
+    unit = F.col("_ok").cast("decimal(18,0)") * F.lit(60_000_000).cast("decimal(8,0)")
+    doubled = F.abs(F.col("_us")).cast("decimal(30,0)") * 200 + unit
+    hundredths = ((doubled - doubled % (unit * 2)) / (unit * 2)).cast("decimal(30,0)") * F.signum("_us")
     return g.select(
         "day_of_week",
         "hour_of_day",
         "trips",
         mean_cents(F.col("_fare_c"), F.col("_fare_n")).alias("avg_fare"),
-        F.when(F.col("_ok") > 0, F.round(minutes, 2)).cast("double").alias("avg_duration_minutes"),
+        F.when(F.col("_ok") > 0, hundredths.cast("double") / 100).alias("avg_duration_minutes"),
     )
 
 
@@ -372,9 +375,9 @@ def payment_amount_mismatch(payments: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_counts(trips: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_monthly_active_counts(trips: DataFrame, lg_k: int = 15) -> DataFrame:
     """Exact monthly trips next to mergeable HLL estimates of distinct drivers and
-    customers (exact at small counts, about 1.6% standard error at ``lg_k`` 12)."""
+    customers (exact at small counts, about 0.6% standard error at ``lg_k`` 15)."""
     t = trips.where(F.col("trip_start_time").isNotNull())
     return t.groupBy(*_month_cols()).agg(
         F.count(F.lit(1)).alias("trips"),
@@ -405,9 +408,9 @@ RFM_SEGMENTS = [
     ("Champions", 4, 4, 4),
     ("Loyal", 3, 4, 3),
     ("Big Spenders", 1, 1, 5),
-    ("Recent", 4, 1, 1),
     ("Promising", 3, 2, 2),
     ("At Risk", 1, 3, 3),
+    ("Recent", 4, 1, 1),
 ]
 RFM_DEFAULT = "Hibernating"
 
