@@ -212,7 +212,10 @@ def late_trips_report(raw_trips: DataFrame, floor: dt.datetime = DEFAULT_FLOOR)
     marks = per_day.select(
         ARRIVAL_DAY,
         F.row_number().over(ordered).alias("_run"),
-        F.coalesce(F.max("_m").over(earlier), F.lit(floor).cast("timestamp")).alias("high_water_mark"),
+        # Without a time on the first day the mark starts at the floor; it only ever rises.
+        F.when(F.first("_m").over(earlier).isNotNull(), F.max("_m").over(earlier))
+        .otherwise(F.greatest(F.max("_m").over(earlier), F.lit(floor).cast("timestamp")))
+        .alias("high_water_mark"),
     )
     # One row per arrival day: bounded by the calendar, safe to broadcast.
     j = rows.join(F.broadcast(marks), ARRIVAL_DAY)
