@@ -7,44 +7,66 @@ inside the cluster's shared ``spark.checkpoint.dir`` and return what they read b
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.plans import daily
 from farelake.plans import history as hist
 from farelake.plans import marts, reports, silver
 from farelake.plans.silver import load
 from farelake.session import job
+from farelake.sources.store import VersionedTable, checkpoint_table, new_work_dir
 from farelake.tables import ENTITY_ORDER
 
 
+def _table_job(make):
+    """A job that writes its table in full under a new folder and returns what it reads back."""
+
+    @job
+    @functools.wraps(make)
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        return checkpoint_table(make(spark, base_dir), new_work_dir(spark, make.__name__))
+
+    return run
+
+
+def _stored_silver(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
+    """First run of a silver table: create it, log its row count and read it back."""
+    table = VersionedTable(spark, new_work_dir(spark, f"silver-{entity}"))
+    daily.load_silver(entity, load(spark, base_dir, entity), table, run=1)
+    return table.read()
+
+
 # -- silver ------------------------------------------------------------------------------
 
 
 @job
 def silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver.silver_table(spark, base_dir, "customers")
+    return _stored_silver(spark, base_dir, "customers")
 
 
 @job
 def silver_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver.silver_table(spark, base_dir, "drivers")
+    return _stored_silver(spark, base_dir, "drivers")
 
 
 @job
 def silver_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver.silver_table(spark, base_dir, "locations")
+    return _stored_silver(spark, base_dir, "locations")
 
 
 @job
 def silver_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver.silver_table(spark, base_dir, "payments")
+    return _stored_silver(spark, base_dir, "payments")
 
 
 @job
 def silver_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver.silver_table(spark, base_dir, "vehicles")
+    return _stored_silver(spark, base_dir, "vehicles")
 
 
-@job
+@_table_job
 def silver_trips_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_table(spark, base_dir, "trips")
 
@@ -59,7 +81,7 @@ def silver_customers_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.silver_replay("customers", load(spark, base_dir, "customers"))
 
 
-@job
+@_table_job
 def silver_trips_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.trips_incremental(load(spark, base_dir, "trips"))
 
@@ -73,8 +95,6 @@ def silver_trips_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def silver_rerun_idempotence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run silver customers twice on the same rows; the second run upserts into the first
     run's stored table. The first run is written out so each run has its own clock."""
-    from farelake.sources.store import checkpoint_table, new_work_dir
-
     first = checkpoint_table(
         silver.silver_table(spark, base_dir, "customers"), new_work_dir(spark, "silver-customers-run1")
     )
@@ -84,32 +104,32 @@ def silver_rerun_idempotence(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- history -----------------------------------------------------------------------------
 
 
-@job
+@_table_job
 def history_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "customers")
 
 
-@job
+@_table_job
 def history_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "drivers")
 
 
-@job
+@_table_job
 def history_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "locations")
 
 
-@job
+@_table_job
 def history_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "payments")
 
 
-@job
+@_table_job
 def history_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "vehicles")
 
 
-@job
+@_table_job
 def history_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.history_table(spark, base_dir, "trips")
 
@@ -139,7 +159,7 @@ def _mart_inputs(spark: SparkSession, base_dir: str, *dims: str) -> list[DataFra
     return [trips, *[current(d, load(spark, base_dir, d)) for d in dims]]
 
 
-@job
+@_table_job
 def trip_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     trips, drivers, customers, locations, payments = _mart_inputs(
         spark, base_dir, "drivers", "customers", "locations", "payments"
@@ -147,12 +167,12 @@ def trip_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.trip_revenue(trips, drivers, customers, locations, payments)
 
 
-@job
+@_table_job
 def driver_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.driver_performance(*_mart_inputs(spark, base_dir, "drivers"))
 
 
-@job
+@_table_job
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.customer_segments(*_mart_inputs(spark, base_dir, "customers"))
 

@@ -1,5 +1,6 @@
 """Distributed rank equals SQL rank(); job plans stay JVM-side and never pair all rows."""
 
+import inspect
 import random
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from farelake.operators.latest import latest_per_key
 from farelake.operators.rank import global_rank
-from farelake.plans import jobs
+from farelake.plans import jobs, silver
+from farelake.tables import ENTITIES
 from tests.conftest import data_dir
 
 
@@ -47,9 +49,18 @@ PLANNED = sorted(
 )
 
 
-@pytest.mark.parametrize("name", PLANNED)
-def test_plans_have_no_python_and_no_cartesian(spark, name):
-    df = getattr(jobs, name)(spark, f"{data_dir()}/sf0.001")
+def check_plan(name, df):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plans {bad}"
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_plans_have_no_python_and_no_cartesian(spark, name):
+    # Unwrapped, a job returns the plan of its table instead of the table it wrote.
+    check_plan(name, inspect.unwrap(getattr(jobs, name))(spark, f"{data_dir()}/sf0.001"))
+
+
+@pytest.mark.parametrize("entity", sorted(ENTITIES))
+def test_silver_plans_have_no_python_and_no_cartesian(spark, entity):
+    check_plan(entity, silver.silver_table(spark, f"{data_dir()}/sf0.001", entity))
