@@ -4,7 +4,8 @@ Two documents link when their sets of word shingles have a Jaccard similarity of
 ``percent``/100. The steps:
 
 1. Documents with equal sets are one set from here on.
-2. Spark brings equal shingles together and sorts them into classes: single (in one set), rare
+2. One text of each set goes to a bucket, which sends the shingles on. Spark brings equal
+   shingles together and sorts them into classes: single (in one set), rare
    (in up to ``RARE`` sets) and frequent. A set with too many single shingles can't link.
 3. The others are indexed. Shingles are ordered by class, then by hash; two sets that link
    share one within their prefixes. A rare shingle is a key by itself. Frequent ones are keys by
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ RARE = 32
 SINGLE_KEYS = 256  # up to this size, frequent shingles are keys by themselves
 BLOCK = 1024
 UNIT_SETS = 400
+PART_CHARS = 8_000_000  # text whose shingles one task handles, by document and by hash
 NAMELESS = 2**62
 _LOW = 40  # bits of a shingle's hash that travel; the part of the hash space adds the others
-_MASK = np.uint64((1 << _LOW) - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,62 +75,87 @@ def _describe(shingle: int):
     return run
 
 
-def _send(shingle: int, parts: int, rare: int):
-    """Shingles by part of the hash space, with the sets that own them.
+def narrow(tokens: np.ndarray) -> bytes:
+    """The low ``_LOW`` bits of each token."""
+    return np.ascontiguousarray(tokens).view(np.uint8).reshape(-1, 8)[:, : _LOW // 8].tobytes()
 
-    A shingle that more than ``rare`` sets of a batch own is frequent already: one mark goes to
-    its part, and its owners' lists (without ``marks``) pass through.
-    """
+
+def widen(value: bytes) -> np.ndarray:
+    """What ``narrow`` kept, as int64."""
+    raw = np.frombuffer(value, np.uint8).reshape(-1, _LOW // 8)
+    wide = np.zeros((len(raw), 8), np.uint8)
+    wide[:, : _LOW // 8] = raw
+    return wide.view(np.int64).reshape(-1)
+
+
+def _bodies(shingle: int, buckets: int):
+    """One compressed text for every set of a batch, dealt by the hash of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1)
         for batch in (piece for whole in batches for piece in slices(whole, size=GATHER_BYTES)):
-            tokens, first, sets = shingle_sets(batch, shingle)
-            size = np.diff(first)
-            one = np.zeros(len(sets), bool)
-            one[np.unique(sets, return_index=True)[1]] = True
-            owner = np.repeat(np.where(one, np.arange(len(sets)), -1), size)
-            tokens, owner = tokens[owner >= 0], owner[owner >= 0]
-            if not len(tokens):
-                continue
-            ordered = np.sort(tokens)
-            begin = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            hot = ordered[begin][np.diff(np.append(begin, len(ordered))) > rare]
-            part = ((tokens >> np.uint64(_LOW)) % np.uint64(parts)).astype(np.int32)
-            known = np.isin(tokens, hot) if len(hot) else np.zeros(len(tokens), bool)
-            hot_part = ((hot >> np.uint64(_LOW)) % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            out = []
-            for settled in (False, True):
-                mine = order[known[order] == settled]
-                cuts = np.flatnonzero(np.append(True, part[mine][1:] != part[mine][:-1])) if len(mine) else []
-                for a, b in zip(cuts, [*cuts[1:], len(mine)]):
-                    own = mine[a:b]
-                    start = np.flatnonzero(np.append(True, owner[own][1:] != owner[own][:-1]))
-                    low = (tokens[own] & _MASK).view(np.uint8).reshape(-1, 8)[:, : _LOW // 8].tobytes()
-                    marks = None if settled else (hot[hot_part == part[own[0]]] & _MASK).tobytes()
-                    out.append((int(part[own[0]]), sets[owner[own[start]]].tobytes(), squeeze(np.diff(np.append(start, len(own)))), low, marks))
-            alone = np.setdiff1d(hot_part, part[~known])
-            out += [(int(p), b"", squeeze(np.zeros(0, np.int64)), b"", (hot[hot_part == p] & _MASK).tobytes()) for p in alone]
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *(pa.binary(),) * 4))]
-            yield pa.RecordBatch.from_arrays(columns, names=["part", "sets", "counts", "tokens", "marks"])
+            _, first, sets = shingle_sets(batch, shingle)
+            one = np.unique(sets, return_index=True)[1]
+            one = one[np.diff(first)[one] > 0]
+            body = [pack.compress(t.encode()) for t in batch.column("text").take(pa.array(one)).to_pylist()]
+            columns = [pa.array((sets[one] % buckets).astype(np.int32)), pa.array(sets[one]), pa.array(body, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "set", "body"])
+
+    return run
+
+
+def _send(shingle: int, parts: int, rare: int):
+    """The shingles of a bucket's sets, by part of the hash space.
+
+    A set is named by its bucket and its place among the bucket's sets, in order of their
+    hashes. That takes about a byte where the hash itself would take eight, for every part that
+    a set has shingles in. A shingle that more than ``rare`` sets of the bucket own is frequent
+    already: one mark goes to its part, and its owners' lists (without ``marks``) pass through.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        unpack, home = zstandard.ZstdDecompressor(), table.column("bucket")[0].as_py()
+        _, one = np.unique(table.column("set").to_numpy(), return_index=True)
+        texts = pa.array([unpack.decompress(t) for t in table.column("body").take(pa.array(one)).to_pylist()], pa.binary())
+        tokens, first, _ = shingle_sets(pa.RecordBatch.from_arrays([texts], names=["text"]), shingle)
+        owner = np.repeat(np.arange(len(one)), np.diff(first))
+        ordered = np.sort(tokens)
+        begin = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        hot = ordered[begin][np.diff(np.append(begin, len(ordered))) > rare]
+        part = ((tokens >> np.uint64(_LOW)) % np.uint64(parts)).astype(np.int32)
+        known = np.isin(tokens, hot) if len(hot) else np.zeros(len(tokens), bool)
+        hot_part = ((hot >> np.uint64(_LOW)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        out = []
+        for settled in (False, True):
+            mine = order[known[order] == settled]
+            cuts = np.flatnonzero(np.append(True, part[mine][1:] != part[mine][:-1])) if len(mine) else []
+            for a, b in zip(cuts, [*cuts[1:], len(mine)]):
+                own = mine[a:b]
+                start = np.flatnonzero(np.append(True, owner[own][1:] != owner[own][:-1]))
+                owners = squeeze(owner[own[start]], np.diff(np.append(start, len(own))))
+                marks = None if settled else narrow(hot[hot_part == part[own[0]]])
+                out.append((int(part[own[0]]), home, owners, narrow(tokens[own]), marks))
+        none = np.zeros(0, np.int64)
+        out += [(int(p), home, squeeze(none, none), b"", narrow(hot[hot_part == p])) for p in np.setdiff1d(hot_part, part[~known])]
+        names = {"part": pa.int32(), "bucket": pa.int32(), "owners": pa.binary(), "tokens": pa.binary(), "marks": pa.binary()}
+        return pa.table({n: pa.array([o[i] for o in out], t) for i, (n, t) in enumerate(names.items())})
 
     return run
 
 
-def _classify(buckets: int, rare: int):
+def _classify(rare: int):
     """Find the shared shingles of one part of the hash space, rare and frequent ones, and send
-    them to their sets, which are gathered in ``buckets``."""
+    them back to the buckets of their sets."""
 
     def run(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py() if len(table) else 0
         loose, settled, marks = [], [], [np.zeros(0, np.int64)]
-        for row in table.select(["sets", "counts", "tokens", "marks"]).to_pylist():
-            raw = np.frombuffer(row["tokens"], np.uint8).reshape(-1, _LOW // 8)
-            wide = np.zeros((len(raw), 8), np.uint8)
-            wide[:, : _LOW // 8] = raw
-            pair = (np.repeat(np.frombuffer(row["sets"], np.int64), unsqueeze(row["counts"], 1)[0]), wide.view(np.int64).reshape(-1))
+        for row in table.select(["bucket", "owners", "tokens", "marks"]).to_pylist():
+            place, count = unsqueeze(row["owners"], 2)
+            pair = (np.repeat(place | (row["bucket"] << 32), count), widen(row["tokens"]))
             (settled if row["marks"] is None else loose).append(pair)
-            marks.append(np.frombuffer(row["marks"] or b"", np.int64))
+            marks.append(widen(row["marks"] or b""))
         join = lambda pairs, k: np.concatenate([np.zeros(0, np.int64), *(p[k] for p in pairs)])
         hot = np.unique(np.concatenate(marks))
         owner, token = join(loose, 0), join(loose, 1)
@@ -148,18 +175,18 @@ def _classify(buckets: int, rare: int):
         frequent = (count > rare) | np.isin(token, hot)
         shared = (count > 1) | frequent
         owner = np.concatenate([owner[shared], join(settled, 0)])
-        token = np.concatenate([token[shared], join(settled, 1)]) | (part << _LOW)
+        token = np.concatenate([token[shared], join(settled, 1)])
         frequent = np.append(frequent[shared], np.ones(len(owner) - int(shared.sum()), bool))
-        group = (owner % buckets).astype(np.int32)
-        order = np.lexsort((frequent, owner, group))
+        group = owner >> 32
+        order = np.lexsort((frequent, owner))
         owner, token, frequent, group = owner[order], token[order], frequent[order], group[order]
         out = []
         cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
         for a, b in zip(cuts, np.append(cuts[1:], len(group))):
             begin = a + np.flatnonzero(np.append(True, (np.diff(owner[a:b]) != 0) | (frequent[a + 1 : b] != frequent[a : b - 1])))
-            runs = squeeze(np.diff(np.append(begin, b)), frequent[begin])
-            out.append((int(group[a]), owner[begin].tobytes(), runs, token[a:b].tobytes()))
-        names = {"bucket": pa.int32(), "sets": pa.binary(), "runs": pa.binary(), "tokens": pa.binary()}
+            runs = squeeze(owner[begin] & 0xFFFFFFFF, np.diff(np.append(begin, b)), frequent[begin])
+            out.append((int(group[a]), part, runs, narrow(token[a:b])))
+        names = {"bucket": pa.int32(), "part": pa.int32(), "runs": pa.binary(), "tokens": pa.binary()}
         return pa.table({n: pa.array([o[i] for o in out], t) for i, (n, t) in enumerate(names.items())})
 
     return run
@@ -207,15 +234,16 @@ def _index(percent: int, single: int):
     def run(sets: pa.Table, shared: pa.Table) -> pa.Table:
         owner, token, frequent = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
         for row in shared.to_pylist():
-            count, kind = unsqueeze(row["runs"], 2)
-            owner.append(np.repeat(np.frombuffer(row["sets"], np.int64), count))
+            place, count, kind = unsqueeze(row["runs"], 3)
+            owner.append(np.repeat(place, count))
             frequent.append(np.repeat(kind.astype(bool), count))
-            token.append(np.frombuffer(row["tokens"], np.int64))
+            token.append(widen(row["tokens"]) | (row["part"] << _LOW))
         owner, token, frequent = (np.concatenate(x) for x in (owner, token, frequent))
         order = np.argsort(owner, kind="stable")
         owner, token, frequent = owner[order], token[order], frequent[order]
         own, size, node = (sets.column(c).to_numpy() for c in ("set", "n_shingles", "node"))
-        begin, end = np.searchsorted(owner, own), np.searchsorted(owner, own, "right")
+        place = np.unique(own, return_inverse=True)[1]
+        begin, end = np.searchsorted(owner, place), np.searchsorted(owner, place, "right")
         out = []
         for i in np.flatnonzero(100 * (end - begin) >= percent * size):
             mine, often = token[begin[i] : end[i]], frequent[begin[i] : end[i]]
@@ -292,9 +320,10 @@ def near_copies(
     name = F.coalesce(F.min("doc_id"), F.col("set").bitwiseAND(F.lit(NAMELESS - 1)) + NAMELESS)
     sets = described.where("n_shingles > 0").groupBy(*key).agg(name.alias("node"))
 
-    parts = parts_for(docs)
-    sent = docs.select("text").mapInArrow(_send(shingle, parts, rare), "part int, sets binary, counts binary, tokens binary, marks binary")
-    shared = sent.groupBy("part").applyInArrow(_classify(parts, rare), "bucket int, sets binary, runs binary, tokens binary")
+    parts = parts_for(docs, PART_CHARS)
+    bodies = docs.select("text").mapInArrow(_bodies(shingle, parts), "bucket int, set long, body binary")
+    sent = bodies.groupBy("bucket").applyInArrow(_send(shingle, parts, rare), "part int, bucket int, owners binary, tokens binary, marks binary")
+    shared = sent.groupBy("part").applyInArrow(_classify(rare), "bucket int, part int, runs binary, tokens binary")
     dealt = sets.withColumn("bucket", F.pmod("set", F.lit(parts)).cast("int"))
     indexed = dealt.groupBy("bucket").cogroup(shared.groupBy("bucket"))
     indexed = saved(indexed.applyInArrow(_index(percent, single), "node long, n_shingles long, tokens binary, keys array<long>"))

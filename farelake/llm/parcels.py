@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 PART_CHARS = 4_000_000
 
 
-def parts_for(docs: DataFrame) -> int:
-    """Parts of the hash space, so that each holds the words of ``PART_CHARS`` characters."""
-    return 1 + int(docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
+def parts_for(docs: DataFrame, chars: int = PART_CHARS) -> int:
+    """Parts of the hash space, so that each holds the words of ``chars`` characters."""
+    return 1 + int(docs.agg(F.sum(F.length("text"))).first()[0] or 0) // chars
 
 
 def squeeze(*arrays: np.ndarray) -> bytes:

@@ -45,8 +45,9 @@ def plain_groups(rows, k, percent):
 
 
 @pytest.mark.parametrize(("shingle", "percent", "rare", "single"), [(4, 85, 32, 256), (5, 80, 1, 8), (2, 60, 2, 20)])
-def test_near_copies_equal_all_pairs(spark, shingle, percent, rare, single):
-    """Small limits send the same rows through frequent classes and combined keys."""
+def test_near_copies_equal_all_pairs(spark, monkeypatch, shingle, percent, rare, single):
+    """Small limits send the same rows through frequent classes, combined keys and several parts."""
+    monkeypatch.setattr(near_copies, "PART_CHARS", 2000)
     rows = corpus()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string")
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies.near_copies(docs, shingle, percent, rare, single, block=6).collect()}
