@@ -158,51 +158,32 @@ def upsert_replay_history(
     cols = _data_columns(rows, day_col)
     shape = shape or (lambda df: df)
     end = F.lit(OPEN_END).cast("timestamp")
-    # One winner per key, arrival day and change time (a partial group limit before the
-    # shuffle). These rows carry every version's content.
-    reduced = latest_per_key(
-        rows.where(F.col(key).isNotNull()), [key, day_col, order_col], order_col, ties
-    )
-    # Per key and arrival day, the greatest time: every per-key window below sees at most
-    # one row per arrival day, however many rows or distinct times a key has.
-    days = reduced.groupBy(key, day_col).agg(F.max(order_col).alias("_m"))
+    # Each day's winner first: the window below sees at most one row per key and arrival day,
+    # and a version's content is always the winner of the day that opens it.
+    arrived = rows.where(F.col(key).isNotNull() & F.col(day_col).isNotNull())
     by_day = Window.partitionBy(key).orderBy(day_col)
-    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = days.withColumn("_first_m", F.first("_m").over(whole)).withColumn(
-        "_first_day", F.min(day_col).over(whole)
-    )
-
-    # Keys whose first arrival day carries only NULL times: one version, never closed.
-    stuck_days = days.where(F.col("_first_m").isNull() & (F.col(day_col) == F.col("_first_day")))
-    stuck_days = stuck_days.select(F.col(key).alias("_sk"), F.col(day_col).alias("_sd"))
-    stuck = reduced.join(stuck_days, (F.col(key) == F.col("_sk")) & (F.col(day_col) == F.col("_sd")))
-    stuck = shape(stuck.select(*cols)).withColumns(_version_columns(F.col(order_col), end, F.lit("")))
-
-    # Other keys: a version opens on each day the running maximum time rises, with the
-    # winner among that day's rows carrying the new maximum; it closes when the next opens.
-    timed = days.where(F.col("_first_m").isNotNull())
-    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timed = timed.withColumn("_c", F.max("_m").over(running)).withColumn("_prev", F.lag("_c").over(by_day))
-    opens = timed.where(F.col("_prev").isNull() | (F.col("_c") > F.col("_prev")))
-    opens = opens.select(
-        F.col(key).alias("_ok"),
-        F.col(day_col).alias("_od"),
-        F.col("_c").alias("_level"),
-        F.coalesce(F.lead("_c").over(by_day), end).alias("_to"),
-    )
-    timed = reduced.join(
-        opens,
-        (F.col(key) == F.col("_ok")) & (F.col(day_col) == F.col("_od")) & (F.col(order_col) == F.col("_level")),
-    ).select(*cols, "_to")
-    timed = shape(timed).withColumns(_version_columns(F.col(order_col), F.col("_to"), F.lit(""))).drop("_to")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    daily = latest_per_key(arrived, [key, day_col], order_col, ties).withColumns({
+        "_pos": F.row_number().over(by_day),
+        "_stuck": F.first(order_col).over(by_day).isNull(),
+        "_before": F.max(order_col).over(earlier),
+    })
+    # A key's first day opens a version, later days do when the running maximum time rises.
+    # If the first day carries only NULL times, its version is never closed.
+    rises = ~F.col("_stuck") & (F.col(order_col) > F.col("_before"))
+    opens = daily.where((F.col("_pos") == 1) | rises)
+    opens = opens.withColumn("_to", F.coalesce(F.lead(order_col).over(by_day), end)).select(*cols, "_to")
+    keyed = shape(opens).withColumns(_version_columns(F.col(order_col), F.col("_to"), F.lit(""))).drop("_to")
 
     # NULL keys: the row inserted by run r is versioned again by every run s >= r.
     nulls = shape(null_key_cumulative(rows, key, ties, order_col, day_col).select(*cols, RUN, RUNS))
-    nulls = nulls.withColumn("_snap", F.explode(F.sequence(F.col(RUN), F.col(RUNS))))
+    # The running winner comes out of one task; its few rows are dealt out before they multiply.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nulls = nulls.repartition(tasks, RUN).withColumn("_snap", F.explode(F.sequence(F.col(RUN), F.col(RUNS))))
     tag = F.concat_ws("/", F.col(RUN).cast("string"), F.col("_snap").cast("string"))
     nulls = nulls.withColumns(_version_columns(F.col(order_col), end, tag)).drop(RUN, RUNS, "_snap")
 
-    return stuck.unionByName(timed).unionByName(nulls)
+    return keyed.unionByName(nulls)
 
 
 def high_water_marks(

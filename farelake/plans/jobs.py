@@ -179,7 +179,8 @@ def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @job
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.monthly_revenue(*_mart_inputs(spark, base_dir, "payments"))
+    mart = marts.monthly_revenue(*_mart_inputs(spark, base_dir, "payments"))
+    return checkpoint_table(mart, new_work_dir(spark, "monthly-revenue")).orderBy("trip_year", "trip_month")
 
 
 @job
@@ -195,7 +196,6 @@ def payment_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.payment_success_rate(*_mart_inputs(spark, base_dir, "payments"))
 
 
-
 # -- reports -----------------------------------------------------------------------------
 
 

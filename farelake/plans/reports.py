@@ -29,6 +29,8 @@ from farelake.functions.money import percent_round
 from farelake.operators.upsert import DEFAULT_FLOOR
 from farelake.tables import ARRIVAL_DAY, CHANGE_TIME, ENTITIES, SOURCE_FILE, with_arrival_day
 
+PAYMENT_BLOCK = 1_000_000  # payment ids ordered together where payments have no time
+
 
 def _lookup(dim: DataFrame, key: str, value: str, alias: str, case: str = "upper") -> DataFrame:
     """Key and cleaned label of a dimension; NULL keys never match, so they are dropped
@@ -474,31 +476,37 @@ def customer_rfm(trips: DataFrame, customers: DataFrame, as_of: Column | None =
 
 def payment_retry_trips(payments: DataFrame) -> DataFrame:
     """Failed card payments followed by another payment for the same trip: the failed
-    attempt, the next payment by change time (then payment id) and the minutes between."""
-    p = payments.where(F.col("trip_id").isNotNull())
-    # A trip has a handful of payments, so its window is small.
-    w = Window.partitionBy("trip_id").orderBy(F.col(CHANGE_TIME).asc_nulls_last(), F.col("payment_id").asc_nulls_last())
-    nxt = p.select(
-        "trip_id",
-        "payment_id",
-        "payment_method",
-        "payment_status",
-        CHANGE_TIME,
-        F.lead("payment_id").over(w).alias("retry_payment_id"),
-        F.lead("payment_method").over(w).alias("retry_method"),
-        F.lead("payment_status").over(w).alias("retry_status"),
-        F.lead(CHANGE_TIME).over(w).alias("retry_at"),
-    )
+    attempt, the next payment by change time (then payment id) and the minutes between.
+
+    A trip id may hold a large share of all payments, so its payments are ordered per day
+    (without a time: per block of payment ids). Only the first and last payment of each such
+    part meet in a window over the whole trip, to find what follows a part's last payment.
+    """
+    in_order = [F.col(CHANGE_TIME).asc_nulls_last(), F.col("payment_id").asc_nulls_last()]
+    later = F.struct("payment_id", "payment_method", "payment_status", CHANGE_TIME)
+    part = Window.partitionBy("trip_id", "_day", "_block").orderBy(*in_order)
+    parts = (
+        payments.where(F.col("trip_id").isNotNull())
+        .select("trip_id", "payment_id", "payment_method", "payment_status", CHANGE_TIME)
+        .withColumn("_day", F.to_date(CHANGE_TIME))
+        .withColumn("_block", F.when(F.col("_day").isNull(), F.floor(F.col("payment_id") / PAYMENT_BLOCK)))
+        .withColumns({"_next": F.lead(later).over(part), "_first": F.row_number().over(part) == 1})
+    )
+    last = F.col("_next").isNull()
+    edges = parts.where(last | F.col("_first")).withColumn(
+        "_after", F.lead(later).over(Window.partitionBy("trip_id").orderBy(*in_order))
+    )
+    followed = parts.where(~last).unionByName(edges.where(last).withColumn("_next", F.col("_after")).drop("_after"))
     failed = (F.col("payment_method") == "Card") & (F.col("payment_status") == "Failed")
-    return nxt.where(failed & F.col("retry_payment_id").isNotNull()).select(
+    return followed.where(failed & F.col("_next.payment_id").isNotNull()).select(
         "trip_id",
         F.col("payment_id").alias("failed_payment_id"),
         F.col(CHANGE_TIME).alias("failed_at"),
-        "retry_payment_id",
-        "retry_method",
-        "retry_status",
-        "retry_at",
-        F.timestamp_diff("MINUTE", F.col(CHANGE_TIME), F.col("retry_at")).alias("minutes_to_retry"),
+        F.col("_next.payment_id").alias("retry_payment_id"),
+        F.col("_next.payment_method").alias("retry_method"),
+        F.col("_next.payment_status").alias("retry_status"),
+        F.col(f"_next.{CHANGE_TIME}").alias("retry_at"),
+        F.timestamp_diff("MINUTE", F.col(CHANGE_TIME), F.col(f"_next.{CHANGE_TIME}")).alias("minutes_to_retry"),
     )
 
 
