@@ -9,7 +9,8 @@ information of t and v is compared with the information that v itself carries,
 
 where N counts documents and n(v) those with v. It is 1 if t never occurs without v. A term of
 at least ``SUPPORT`` surroundings whose disclosure reaches ``THRESHOLD`` is treated like the
-value it reveals. Values become the name of their kind, revealing terms are removed.
+value it reveals, wherever it stands: away from the value it gives away most. Values become the
+name of their kind, revealing terms are removed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from .storage import saved
 AROUND = 48  # characters on either side of a value in which terms count as near
 SUPPORT = 3
 THRESHOLD = 0.9
+PIECE = 1000  # characters of a text whose terms are located together
+FEW = 500_000  # up to so many terms are sent to every task
 KINDS = ("email", "ip", "card", "phone", "term")
 
 # A match begins where a run of its characters does, or right after the match before it (\G).
@@ -55,6 +58,24 @@ def located(text: Column, pattern: str, kind: str, offset: Column | None = None)
     return F.aggregate(F.filter(steps, lambda s: s["hit"].isNotNull()), begin, add, lambda done: done["out"])
 
 
+def pieces_of(text: Column) -> Column:
+    """A text as ``at, piece``: parts of about ``PIECE`` characters that cut no word, so that the
+    work of locating terms grows with the length of a text and not with its square."""
+    parts = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE}}}+[\p{{L}}\p{{N}}]*+"), F.lit(0))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,piece:string>>").alias("out"))
+
+    def add(done: Column, part: Column) -> Column:
+        piece = F.struct(done["at"].alias("at"), part.alias("piece"))
+        return F.struct((done["at"] + F.length(part)).alias("at"), F.concat(done["out"], F.array(piece)).alias("out"))
+
+    return F.aggregate(parts, begin, add, lambda done: done["out"])
+
+
+def term_key(term: Column) -> Column:
+    """A number for a term in any case."""
+    return F.xxhash64(F.lower(term))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -120,9 +141,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, t
     All documents are counted. Surroundings that repeat word for word count once, so copies of
     one document reveal nothing by their number.
     """
-    term = lambda t: F.xxhash64(F.lower(t))
     near = found.select(F.explode("near").alias("near")).select("near.value", "near.place", F.explode("near.terms.value").alias("term"))
-    pairs = near.select("value", "place", term(F.col("term")).alias("term")).distinct()
+    pairs = near.select("value", "place", term_key(F.col("term")).alias("term")).distinct()
     pairs = pairs.groupBy("term", "value").agg(F.count("*").alias("both")).where(F.col("both") >= support)
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     uses = docs.select(F.explode(words).alias("word")).select(F.xxhash64("word").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
@@ -134,18 +154,29 @@ def revealing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, t
     return scored.where((own > 0) & (shared >= threshold * own)).select("term", "value")
 
 
+def term_spans(docs: DataFrame, found: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place where one of ``terms`` stands in any document: ``doc_id, tie, span``."""
+    terms = saved(terms)
+    terms = F.broadcast(terms) if terms.count() <= FEW else terms
+    text = F.coalesce("text", F.lit(""))
+    pieces = docs.select("doc_id", F.xxhash64(text).alias("tie"), F.explode(pieces_of(text)).alias("part"))
+    spans = pieces.select("doc_id", "tie", F.explode(located(F.col("part.piece"), _TERM, "term", F.col("part.at"))).alias("span"))
+    # A value may touch a term without a space; only its surroundings have that term by itself.
+    beside = found.select("doc_id", "tie", F.explode(F.flatten("near.terms")).alias("span"))
+    return spans.unionByName(beside).withColumn("term", term_key(F.col("span.value"))).join(terms, "term").drop("term")
+
+
 def private_spans(docs: DataFrame, support: int = SUPPORT, threshold: float = THRESHOLD) -> DataFrame:
     """Everything to protect in each document: ``doc_id, tie, found, terms``.
 
-    ``found`` has the values, ``terms`` the revealing terms near them, both as arrays of
+    ``found`` has the values, ``terms`` all revealing terms, both as arrays of
     ``kind, start, end, value``. Null texts count as empty. Rows alike in id and text get the
     same spans; rows without an id are judged by their text. Other columns aren't read.
     """
     found = saved(find_values(docs))
     pairs = revealing_terms(docs, found, support, threshold)
-    near = found.where(F.size("near") > 0).select("doc_id", "tie", F.explode("near").alias("near"))
-    near = near.select("doc_id", "tie", "near.value", F.explode("near.terms").alias("span")).withColumn("term", F.xxhash64(F.lower("span.value")))
-    terms = near.join(pairs, ["term", "value"]).groupBy("doc_id", "tie").agg(F.array_sort(F.collect_set("span")).alias("terms"))
+    terms = term_spans(docs, found, pairs.select("term").distinct())
+    terms = terms.groupBy("doc_id", "tie").agg(F.array_sort(F.collect_set("span")).alias("terms"))
     terms = terms.select(F.col("doc_id").alias("id"), F.col("tie").alias("own"), "terms")
     joined = found.drop("near").join(terms, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("own")), "left")
     return joined.select("doc_id", "tie", "found", F.coalesce("terms", F.array().cast(_SPANS)).alias("terms"))
@@ -159,9 +190,11 @@ def written(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with values replaced by their kind in angle brackets and terms removed.
 
-    Of overlapping spans the first decides, and what they cover together is replaced once.
+    Of overlapping spans the first decides, values before terms that start with them, and what
+    they cover together is replaced once.
     """
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    fields = lambda s: F.struct(s["start"].alias("start"), (s["kind"] == "term").alias("is_term"), s["end"].alias("end"), s["kind"].alias("kind"))
+    ordered = F.array_sort(F.transform(spans, fields))
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
 
     def add(done: Column, span: Column) -> Column:

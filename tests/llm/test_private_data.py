@@ -54,6 +54,21 @@ def test_terms_that_reveal_a_value_are_found(spark):
         assert rows[2][1][s["start"] : s["end"]] == s["value"]
 
 
+def test_revealing_terms_are_removed_wherever_they_stand(spark):
+    random.seed(4)
+    filler = lambda n=12: " ".join(random.choices(["lorem", "ipsum", "dolor", "amet", "élan", "😀"], k=n))
+    rows = [(i, f"{filler()} Zebulon: zebulon@example.com {filler()}") for i in range(30)]
+    rows += [(40, f"{filler(900)} ZEBULON {filler(900)} zebulon"), (41, "Zebulon"), (42, f"{filler()} Zebulons")]
+    rows += [(100 + i, filler()) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = {r["doc_id"]: [(s["start"], s["end"]) for s in r["terms"]] for r in pd_.private_spans(docs).collect()}
+    for i, text in rows:
+        assert spans[i] == [m.span() for m in re.finditer(r"\bzebulon\b", text, re.I)], text[:200]
+    out = {r["doc_id"]: r["text"] for r in pd_.sanitise(docs).collect()}
+    assert out[41] == "" and "zebulon" not in out[40].lower() and out[42] == rows[32][1]
+    assert all(" : <EMAIL> " in out[i] for i in range(30))
+
+
 def test_sanitised_rows_keep_their_columns(spark):
     rows = [(1, "Mail a@b.cc, call +1 (555) 010-0001 now", 5), (1, "clean", 5), (None, None, 5), (2, "", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, terms int")
