@@ -1,14 +1,14 @@
 """Information-theoretic removal of personal data, in DataFrame functions only.
 
 Four patterns find protected values: email and IP addresses, card and phone numbers. Terms near
-a value may reveal it as well. The corpus tells how strongly: with n(t) documents that hold
-term t, and n(t, v) different surroundings in which t stands near value v, the pointwise mutual
-information of t and v is compared with the information that v itself carries,
+a value may reveal it as well. The corpus tells how strongly: with n(t) texts that hold term t,
+and n(t, v) texts in which t stands near value v, the pointwise mutual information of t and v is
+compared with the information that v itself carries,
 
     disclosure(t, v) = log(n(t, v) * N / (n(t) * n(v))) / log(N / n(v)),
 
-where N counts documents and n(v) those with v. It is 1 if t never occurs without v. A term of
-at least ``SUPPORT`` surroundings whose disclosure reaches ``THRESHOLD`` is treated like the
+where N counts all texts and n(v) those with v. Copies of a text count as one text everywhere. It
+is 1 if t never occurs without v. A term near v in at least ``SUPPORT`` texts whose disclosure reaches ``THRESHOLD`` is treated like the
 value it reveals, wherever it stands: away from the value it gives away most. Values become the
 name of their kind, revealing terms are removed.
 """
@@ -23,7 +23,7 @@ from .storage import saved
 AROUND = 48  # characters on either side of a value in which terms count as near
 SUPPORT = 3
 THRESHOLD = 0.9
-PIECE = 1000  # characters of a text whose terms are located together
+PIECE = 200  # characters of a text whose terms are located together
 FEW = 500_000  # up to so many terms are sent to every task
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -53,7 +53,7 @@ def located(text: Column, pattern: str, kind: str, offset: Column | None = None)
         start = done["at"] + step["gap"]
         end = start + F.length(step["hit"])
         span = F.struct(F.lit(kind).alias("kind"), start.cast("int").alias("start"), end.cast("int").alias("end"), step["hit"].alias("value"))
-        return F.struct(end.cast("int").alias("at"), F.concat(done["out"], F.array(span)).cast(_SPANS).alias("out"))
+        return F.struct(end.cast("int").alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
 
     return F.aggregate(F.filter(steps, lambda s: s["hit"].isNotNull()), begin, add, lambda done: done["out"])
 
@@ -76,6 +76,13 @@ def term_key(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
 
+def small(terms: DataFrame) -> DataFrame:
+    """``terms``, sent to every task if they are few, so that the texts they are looked up in stay
+    where they are."""
+    terms = saved(terms)
+    return F.broadcast(terms) if terms.count() <= FEW else terms
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -125,7 +132,7 @@ def find_values(docs: DataFrame) -> DataFrame:
         before = F.when(start > 0, F.regexp_replace(before, r"^[\p{L}\p{N}]+", blank_start(before))).otherwise(before)
         after = F.when(F.length(after) == AROUND, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)
         terms = F.concat(located(before, _TERM, "term", start), located(after, _TERM, "term", span["end"]))
-        return F.struct(F.xxhash64(span["value"]).alias("value"), F.xxhash64(before, after).alias("place"), terms.alias("terms"))
+        return F.struct(F.xxhash64(span["value"]).alias("value"), terms.alias("terms"))
 
     return docs.withColumn("near", F.transform("found", near)).select("doc_id", "tie", "found", "near")
 
@@ -138,16 +145,18 @@ def blank_start(text: Column) -> Column:
 def revealing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, threshold: float = THRESHOLD) -> DataFrame:
     """Pairs of ``term`` and ``value`` (as hashes) whose disclosure reaches the threshold.
 
-    All documents are counted. Surroundings that repeat word for word count once, so copies of
-    one document reveal nothing by their number.
+    All numbers count different texts, so copies of a document reveal nothing by their number,
+    and hide nothing either.
     """
-    near = found.select(F.explode("near").alias("near")).select("near.value", "near.place", F.explode("near.terms.value").alias("term"))
-    pairs = near.select("value", "place", term_key(F.col("term")).alias("term")).distinct()
-    pairs = pairs.groupBy("term", "value").agg(F.count("*").alias("both")).where(F.col("both") >= support)
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    uses = docs.select(F.explode(words).alias("word")).select(F.xxhash64("word").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
-    values = found.select(F.explode(F.array_distinct("near.value")).alias("value")).groupBy("value").agg(F.count("*").alias("holders"))
-    total = docs.count()
+    near = found.select("tie", F.explode("near").alias("near")).select("tie", "near.value", F.explode("near.terms.value").alias("term"))
+    pairs = near.select("tie", "value", term_key(F.col("term")).alias("term")).distinct()
+    pairs = saved(pairs.groupBy("term", "value").agg(F.count("*").alias("both")).where(F.col("both") >= support))
+    text = F.coalesce("text", F.lit(""))
+    terms = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)), term_key))
+    uses = docs.select(F.xxhash64(text).alias("tie"), F.explode(terms).alias("term")).join(small(pairs.select("term").distinct()), "term")
+    uses = uses.distinct().groupBy("term").agg(F.count("*").alias("uses"))
+    values = found.select("tie", F.explode("near.value").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("holders"))
+    total = found.select("tie").distinct().count()
     shared = F.log(F.least("both", "uses") * total / (F.col("uses") * F.col("holders")))
     own = F.log(total / F.col("holders"))
     scored = pairs.join(uses, "term").join(values, "value")
@@ -156,14 +165,12 @@ def revealing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, t
 
 def term_spans(docs: DataFrame, found: DataFrame, terms: DataFrame) -> DataFrame:
     """Every place where one of ``terms`` stands in any document: ``doc_id, tie, span``."""
-    terms = saved(terms)
-    terms = F.broadcast(terms) if terms.count() <= FEW else terms
     text = F.coalesce("text", F.lit(""))
     pieces = docs.select("doc_id", F.xxhash64(text).alias("tie"), F.explode(pieces_of(text)).alias("part"))
     spans = pieces.select("doc_id", "tie", F.explode(located(F.col("part.piece"), _TERM, "term", F.col("part.at"))).alias("span"))
     # A value may touch a term without a space; only its surroundings have that term by itself.
     beside = found.select("doc_id", "tie", F.explode(F.flatten("near.terms")).alias("span"))
-    return spans.unionByName(beside).withColumn("term", term_key(F.col("span.value"))).join(terms, "term").drop("term")
+    return spans.unionByName(beside).withColumn("term", term_key(F.col("span.value"))).join(small(terms), "term").drop("term")
 
 
 def private_spans(docs: DataFrame, support: int = SUPPORT, threshold: float = THRESHOLD) -> DataFrame:

@@ -69,6 +69,22 @@ def test_revealing_terms_are_removed_wherever_they_stand(spark):
     assert all(" : <EMAIL> " in out[i] for i in range(30))
 
 
+def test_copies_and_signatures_count_by_text(spark):
+    words = [f"{a}{b}{c}" for a in "bdfgklmn" for b in "aeiou" for c in "rstvz"]
+    filler = lambda i: " ".join(random.Random(i).choices(words, k=20))
+    # Invented people: Quillon's texts have many copies, Yorrick's signature never changes.
+    copied = [f"{filler(i)} Quillon q@example.com {filler(-i)}" for i in range(1, 11)] * 20
+    signature = "-- with kind regards from all of us in the office, Yorrick y@example.com, thank you for reading this message to the end"
+    signed = [f"{filler(100 + i)} {signature}" for i in range(12)]
+    once = [f"{filler(200)} Umbriel u@example.com {filler(201)}"] * 50
+    texts = copied + signed + once + [filler(1000 + i) for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {r["doc_id"]: {s["value"] for s in r["terms"]} for r in pd_.private_spans(docs).collect()}
+    assert all("Quillon" in terms[i] for i in range(200))
+    assert all("Yorrick" in terms[200 + i] for i in range(12))
+    assert not any("Umbriel" in found for found in terms.values())
+
+
 def test_sanitised_rows_keep_their_columns(spark):
     rows = [(1, "Mail a@b.cc, call +1 (555) 010-0001 now", 5), (1, "clean", 5), (None, None, 5), (2, "", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, terms int")
