@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .components import components
 from .mixing import word_count
+from .near_copies import near_copies
 from .storage import saved
 
 CAPACITY = 1024
@@ -92,8 +94,20 @@ def text_cluster(text: F.Column) -> F.Column:
     return F.xxhash64(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
 
 
+def copy_clusters(docs: DataFrame) -> DataFrame:
+    """``doc_id, source, cluster, size`` of documents, for ``pack``.
+
+    Copies share a cluster: texts of one ``text_cluster``, near copies (80 % of their 5-word
+    shingles), and whatever a chain of both connects.
+    """
+    text = F.col("text")
+    own = F.shiftright(text_cluster(text), 2)  # near_copies takes ids below 2**62
+    near = near_copies(docs.select(own.alias("doc_id"), "text"), shingle=5, percent=80)
+    joined = components(near.select(F.col("component_id").alias("src"), F.col("doc_id").alias("dst")))
+    sized = docs.select("doc_id", "source", own.alias("node"), word_count(text).alias("size"))
+    return sized.join(joined, "node", "left").select("doc_id", "source", F.coalesce("component", "node").alias("cluster"), "size")
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents, measured in words, into sequences."""
-    text = F.col("text")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return pack(docs.select("doc_id", "source", text_cluster(text).alias("cluster"), word_count(text).alias("size")))
+    return pack(copy_clusters(spark.read.parquet(f"{sf_dir}/documents.parquet")))

@@ -67,6 +67,17 @@ def test_packing_covers_each_document_once(spark, monkeypatch):
             assert len(own) == len(set(own))
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    words = [f"w{i}" for i in range(60)]
+    changed = [*words[:30], "other", *words[31:]]
+    texts = [" ".join(words), " ".join(changed), ", ".join(changed).upper(), " ".join(f"v{i}" for i in range(60)), None, None]
+    rows = [(7 if i < 2 else i, f"s{i}", t) for i, t in enumerate(texts)]  # two rows share an id
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = packing.packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in found) == [2, 3, 7, 7]
+    assert len({r["bin"] for r in found if r["doc_id"] != 3}) == 3 == len({r["bin"] for r in found})
+
+
 @pytest.mark.parametrize("spread", [0.0, 2.0])
 def test_products_equal_brute_force(spark, monkeypatch, spread):
     monkeypatch.setattr(top_products, "BUCKET", 40)
