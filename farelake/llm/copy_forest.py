@@ -1,20 +1,19 @@
 """Near copies by an LSH forest: sorted signature orders, whose neighbours are compared.
 
 Every different set of word shingles gets a MinHash signature. Each tree of the forest orders all
-sets by hashes of its own, so sets that agree in a long prefix stand side by side. A set is
-compared with its next neighbours in every order. How many hashes they share is not fixed: where
-many sets are alike, neighbours agree to a great depth, elsewhere in one hash only. So no bucket
-can grow too large, and no pairs within a group are enumerated.
-
-Neighbours become candidates if sketches of their whole signatures agree well enough. Candidates
-are confirmed on their full sets of shingles. That takes two rounds: the first confirms direct
-neighbours in a few trees, which connects most copies. The second goes through the whole forest for
-neighbours that aren't connected yet, so a large group never becomes all its pairs.
-
-Two sets with a similarity of ``percent`` or more are neighbours in a tree if they agree in its
-first hash, and no ``NEAR`` others stand between them. With 0.85 and ``TREES`` trees, they miss each
-other in all of them with a probability of 0.15 ** 16. In a crowd of sets that are partly alike, the
-longest common prefix brings them together.
+sets by hashes of its own, so sets that agree in a long prefix stand side by side.
+
+1. A set is compared with its next neighbours in every order, by sketches of their whole
+   signatures. How many hashes neighbours share is not fixed: where many sets are alike, they agree
+   to a great depth, elsewhere in one hash only. So there are no buckets that could grow too large.
+2. Candidates form clusters. A small cluster is confirmed as a whole, on the full sets of shingles.
+   In a crowd, every tree orders the members again, now by all hashes in turn, and each window of
+   that order is confirmed. So the pairs of a large group are never enumerated.
+
+Two sets with a similarity of ``percent`` or more become candidates if they agree in the first hash
+of a tree and no ``NEAR`` others stand between them. With 0.85 and ``TREES`` trees, they miss each
+other in all of them with a probability of 0.15 ** 16. In a crowd, the longest common prefix brings
+the closest ones together, and a member needs only one of its links to belong.
 """
 
 from __future__ import annotations
@@ -23,23 +22,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .near_copies import shingle_sets
+from .near_copies import links, shingle_sets
 from .storage import saved, small_batches
-from .words import GATHER_BYTES, mix, slices
+from .words import mix, slices
 
 TREES = 16
 DEPTH = 8  # hashes by which a tree orders
-FIRST_TREES = 2
 NEAR = 8  # neighbours that a set is compared with, after itself in each order
 SLACK = 5.0  # standard deviations that a sketch may fall short by chance
+WINDOW = 256  # sets that are confirmed together
+WINDOW_SHINGLES = 4_000_000  # fewer sets share a window if one of the cluster is very large
 HASHES = TREES * DEPTH
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNED = "doc_id long, tie long, n_shingles long, node long, prefixes array<long>, sketch array<long>"
-_ORDERED = ["tree", "high", "low", "node"]
 
 
 def signatures(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,77 +78,121 @@ def least_agreement(percent: int) -> int:
     return int(HASHES * share - SLACK * (HASHES * share * (1 - share)) ** 0.5)
 
 
-def _compare(percent: int, near: int):
-    """Candidates among neighbours in sorted rows, as ``src, dst``."""
+def _compare(percent: int):
+    """Candidates among neighbours in sorted rows, as ``src, dst``; enough of them to connect all."""
     enough = least_agreement(percent)
-    names = ("tree", "high", "node", "n_shingles", "label", "one", "two")
+    names = ("tree", "high", "node", "n_shingles", "one", "two")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.zeros((0, len(names)), np.int64)
         for batch in batches:
             carried = len(rest)
             rows = np.vstack([rest, np.column_stack([batch.column(c).to_numpy() for c in names])])
-            rest, found = rows[-near:], [np.zeros((0, 2), np.int64)]
-            for step in range(1, min(near, len(rows) - 1) + 1):
+            rest, found, chain = rows[-NEAR:], [np.zeros((0, 2), np.int64)], np.arange(len(rows))
+            for step in range(1, min(NEAR, len(rows) - 1) + 1):
                 a, b = rows[:-step], rows[step:]
-                at = np.flatnonzero((a[:, 0] == b[:, 0]) & (a[:, 1] >> 48 == b[:, 1] >> 48) & (a[:, 4] != b[:, 4]))
-                at = at[at + step >= carried]  # the others were seen with the batch before
+                # Rows of one chain of direct neighbours are connected already.
+                at = np.flatnonzero((a[:, 0] == b[:, 0]) & (a[:, 1] >> 48 == b[:, 1] >> 48) & (chain[:-step] != chain[step:]))
                 a, b = a[at], b[at]
-                agree = HASHES - np.bitwise_count((a[:, 5:] ^ b[:, 5:]).view(np.uint64)).sum(1, dtype=np.int64)
+                agree = HASHES - np.bitwise_count((a[:, 4:] ^ b[:, 4:]).view(np.uint64)).sum(1, dtype=np.int64)
                 alike = 100 * np.minimum(a[:, 3], b[:, 3]) >= percent * np.maximum(a[:, 3], b[:, 3])
                 alike &= agree >= enough
-                found.append(np.sort(np.column_stack([a[alike, 2], b[alike, 2]]), axis=1))
+                if step == 1:
+                    broken = np.ones(len(rows) - 1, np.int64)
+                    broken[at[alike]] = 0
+                    chain = np.append(0, np.cumsum(broken))
+                alike &= at + step >= carried  # the others were seen with the batch before
+                found.append(np.column_stack([a[alike, 2], b[alike, 2]]))
             src, dst = np.vstack(found).T
             yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
 
     return run
 
 
-def _confirm(shingle: int, percent: int):
-    """Keep the pairs of texts whose sets of shingles are alike."""
+def candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``node`` that connect all sets which may be near copies, as ``src, dst``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in slices(whole, size=GATHER_BYTES)):
-            sides = []
-            for name in ("text", "other"):
-                tokens, first, _ = shingle_sets(pa.RecordBatch.from_arrays([batch.column(name)], names=["text"]), shingle)
-                sides.append([tokens[a:b] for a, b in zip(first[:-1], first[1:])])
-            common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides)], np.int64)
-            total = np.array([len(a) + len(b) for a, b in zip(*sides)], np.int64) - common
-            kept = pa.array(100 * common >= percent * total)
-            yield pa.RecordBatch.from_arrays([batch.column("src").filter(kept), batch.column("dst").filter(kept)], names=["src", "dst"])
+    Orders are cut into ranges. Neighbours on two sides of a cut meet in the other trees.
+    """
+    at = lambda offset: F.get("prefixes", 2 * F.col("tree") + offset)
+    bits = lambda i: F.get("sketch", F.lit(i))
+    rows = sets.withColumn("tree", F.explode(_all_trees()))
+    rows = rows.select("tree", at(0).alias("high"), at(1).alias("low"), "node", "n_shingles", bits(0).alias("one"), bits(1).alias("two"))
+    order = ["tree", "high", "low", "node"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare(percent), "src long, dst long")
 
-    return run
 
+def _all_trees() -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.lit(TREES - 1).cast("long"))
 
-def candidates(sets: DataFrame, percent: int, trees: int = TREES, near: int = NEAR) -> DataFrame:
-    """Pairs of ``node`` that may be near copies and have different labels, as ``src, dst``.
 
-    Orders are cut into ranges. Neighbours on two sides of a cut meet in the other trees.
+def spanning(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Enough links of a square boolean matrix to connect what it connects."""
+    open_, out = np.ones(len(linked), bool), []
+    for root in range(len(linked)):
+        edge = np.array([root]) if open_[root] else np.zeros(0, np.int64)
+        open_[root] = False
+        while len(edge):
+            edge = np.flatnonzero(linked[edge].any(0) & open_)
+            open_[edge] = False
+            out += [(root, int(i)) for i in edge]
+    return out
+
+
+def _confirm(shingle: int, percent: int):
+    """Links within windows of sorted rows, as ``src, dst``.
+
+    A window has ``width`` sets of one cluster and tree, and half of them are in the next one too.
     """
-    at = lambda offset: F.get("prefixes", 2 * F.col("tree") + offset)
-    bits = lambda i: F.get("sketch", F.lit(i))
-    rows = sets.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))))
-    rows = rows.select("tree", at(0).alias("high"), at(1).alias("low"), "node", "n_shingles", "label", bits(0).alias("one"), bits(1).alias("two"))
-    order = rows.repartitionByRange(*_ORDERED).sortWithinPartitions(*_ORDERED)
-    return order.mapInArrow(_compare(percent, near), "src long, dst long").distinct()
 
+    def compare(held: list) -> list[tuple[int, int]]:
+        if len(held) < 2:
+            return []
+        tokens = [t for _, t in held]
+        linked = links(np.array([len(t) for t in tokens], np.float32), tokens, percent)
+        return [(held[i][0], held[j][0]) for i, j in spanning(linked)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, group = [], None
+        for batch in (piece for whole in batches for piece in slices(whole)):
+            tokens, first, _ = shingle_sets(batch, shingle)
+            groups, widths = zip(batch.column("tree").to_pylist(), batch.column("cluster").to_pylist()), batch.column("width").to_pylist()
+            found = []
+            for i, (own, width, node) in enumerate(zip(groups, widths, batch.column("node").to_pylist())):
+                if own != group:
+                    found += compare(held)
+                    held, group = [], own
+                elif len(held) >= width:
+                    found += compare(held)
+                    held = held[-(width // 2) :]
+                held.append((node, tokens[first[i] : first[i + 1]].copy()))
+            yield _pairs(found)
+        yield _pairs(compare(held))
+
+    return run
 
-def confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The ``pairs`` of sets that are near copies by all their shingles."""
-    pairs = saved(pairs)
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    owners = sets.join(ends, "node").select("node", F.col("owner.doc_id").alias("id"), F.col("owner.tie").alias("tie"))
-    texts = saved(docs.join(owners, "tie").where(F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text"))
-    one = texts.select(F.col("node").alias("src"), "text")
-    other = texts.select(F.col("node").alias("dst"), F.col("text").alias("other"))
-    return saved(pairs.join(one, "src").join(other, "dst").mapInArrow(_confirm(shingle, percent), "src long, dst long"))
 
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    src, dst = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
 
-def labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``sets`` with the ``label`` of their component, the smallest node that ``links`` reach."""
-    found = components(links).withColumnRenamed("component", "label")
-    return sets.drop("label").join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+def confirmed(docs: DataFrame, sets: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between the sets of each of ``clusters`` (``node, component``), as ``src, dst``."""
+    members = saved(sets.join(clusters.withColumnRenamed("component", "cluster"), "node"))
+    most = F.floor(WINDOW_SHINGLES / F.max("n_shingles"))
+    width = F.greatest(F.lit(8), F.least(F.lit(WINDOW), most)).cast("int").alias("width")
+    sizes = members.groupBy("cluster").agg(width, F.count("*").alias("members"))
+    owners = members.join(sizes, "cluster").select("node", "cluster", "width", "members", "prefixes", F.col("owner.doc_id").alias("id"), F.col("owner.tie").alias("tie"))
+    texts = saved(docs.join(owners, "tie").where(F.col("doc_id").eqNullSafe(F.col("id"))).drop("doc_id", "id", "tie"))
+    crowd = F.col("members") > F.col("width")
+    rows = texts.withColumn("tree", F.explode(F.when(crowd, _all_trees()).otherwise(F.array(F.lit(0).cast("long")))))
+    # All hashes in turn, from the tree's own on. A small cluster has no such order and isn't cut.
+    turned = F.concat(F.slice("prefixes", 2 * F.col("tree") + 1, 2 * TREES), F.slice("prefixes", F.lit(1), 2 * F.col("tree")))
+    rows = rows.select("tree", "cluster", F.when(crowd, turned).alias("order"), F.when(crowd, F.col("node")).alias("cut"), "node", "width", "text")
+    order = ["tree", "cluster", "order", "cut"]
+    sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("order", "cut")
+    return sorted_rows.mapInArrow(_confirm(shingle, percent), "src long, dst long")
 
 
 def forest_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -166,14 +209,11 @@ def forest_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataF
     signed = saved(docs.mapInArrow(_sign(shingle), _SIGNED))
     owner = F.min(F.struct("doc_id", "tie")).alias("owner")
     values = [F.first(c).alias(c) for c in ("n_shingles", "prefixes", "sketch")]
-    sets = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), owner, *values)
-    sets = saved(sets.withColumn("label", F.col("node")))
-
-    links = confirmed(docs, sets, candidates(sets, percent, FIRST_TREES, 1), shingle, percent)
-    rest = candidates(labelled(sets, links), percent)
-    links = links.unionByName(confirmed(docs, sets, rest, shingle, percent))
+    sets = saved(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), owner, *values))
 
-    grouped = labelled(sets.select("node", "least"), links)
+    clusters = components(candidates(sets, percent))
+    found = components(confirmed(docs, sets, clusters, shingle, percent))
+    grouped = sets.select("node", "least").join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
     ids = grouped.groupBy("label").agg(F.min("least").alias("component_id"))
     linked = grouped.join(ids, "label").select("node", "component_id")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
