@@ -11,9 +11,9 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans import daily
+from farelake.plans import activity, daily, forecast, identity
 from farelake.plans import history as hist
-from farelake.plans import marts, reports, silver
+from farelake.plans import marts, reports, shifts, silver
 from farelake.plans.silver import load
 from farelake.session import job
 from farelake.sources.store import VersionedTable, checkpoint_table, new_work_dir
@@ -365,3 +365,41 @@ def driver_vehicle_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.driver_vehicle_history(
         _current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "drivers")
     )
+
+
+@job
+def unpaid_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.unpaid_trips(_current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "payments"))
+
+
+@job
+def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.revenue_restatement(load(spark, base_dir, "trips"))
+
+
+@job
+def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.customer_identity_groups(silver.silver_table(spark, base_dir, "customers"))
+
+
+@job
+def driver_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shifts.driver_shifts(_current_trips(spark, base_dir))
+
+
+@job
+def double_booked_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shifts.double_booked_trips(_current_trips(spark, base_dir))
+
+
+@job
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.demand_forecast(_current_trips(spark, base_dir), silver.silver_table(spark, base_dir, "locations"))
+
+
+@job
+def active_users_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a summary of each month, then count all periods from the stored summaries."""
+    stored = new_work_dir(spark, "monthly-activity")
+    activity.monthly_activity(_current_trips(spark, base_dir)).write.partitionBy("month").parquet(stored)
+    return activity.active_users_by_period(spark.read.parquet(stored))

@@ -26,6 +26,7 @@ from farelake.functions import (
 )
 from farelake.functions.cleanse import OFFLINE
 from farelake.functions.money import percent_round
+from farelake.operators.latest import best_row
 from farelake.operators.upsert import DEFAULT_FLOOR
 from farelake.tables import ARRIVAL_DAY, CHANGE_TIME, ENTITIES, SOURCE_FILE, with_arrival_day
 
@@ -531,3 +532,49 @@ def driver_vehicle_history(trips: DataFrame, drivers: DataFrame) -> DataFrame:
         "last_trip_start",
         F.coalesce(F.col("_d_vehicle") == F.col("vehicle_id"), F.lit(False)).alias("registered_vehicle"),
     )
+
+
+def unpaid_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Trips with a fare that no successful payment covers, how many payments were tried, and the
+    status of the last one."""
+    last = F.max(F.struct(CHANGE_TIME, "payment_id", "payment_status"))  # NULLs are lowest
+    tried = payments.where("trip_id is not null").groupBy("trip_id").agg(
+        F.count("*").alias("payments_tried"), last["payment_status"].alias("last_status"),
+        F.max(F.coalesce(F.col("payment_status") == "Success", F.lit(False))).alias("_paid"),
+    )
+    owed = trips.where("fare_amount > 0").select("trip_id", "customer_id", "trip_start_time", "fare_amount")
+    unpaid = owed.join(tried, "trip_id", "left").where(~F.coalesce("_paid", F.lit(False)))
+    return unpaid.withColumn("payments_tried", F.coalesce("payments_tried", F.lit(0))).drop("_paid")
+
+
+def revenue_restatement(raw_trips: DataFrame) -> DataFrame:
+    """Trips and revenue of every month as known at each month-end close, and the change since the
+    close before.
+
+    Each trip's best version is followed over the months in which rows of it arrived. Where it
+    changes, the old values leave the books and the new ones enter them, so a close is the sum of
+    all entries up to it.
+    """
+    ties = ENTITIES["trips"].tie_columns()
+    arrived = with_arrival_day(raw_trips).withColumn("close_month", month_start(ARRIVAL_DAY)).where("close_month is not null")
+    keyed = arrived.where("trip_id is not null")
+    best = keyed.groupBy("trip_id", "close_month").agg(F.max(best_row(CHANGE_TIME, ties)).alias("best"))
+    by_trip = Window.partitionBy("trip_id").orderBy("close_month")
+    known = best.withColumn("new", F.max("best").over(by_trip)).withColumn("old", F.lag("new").over(by_trip))
+    known = known.where(~F.col("new").eqNullSafe(F.col("old")))
+    entry = lambda side, sign: F.struct(
+        month_start(F.col(f"{side}.trip_start_time")).alias("trip_month"),
+        F.lit(sign).alias("trips"), (F.coalesce(cents(F.col(f"{side}.fare_amount")), F.lit(0)) * sign).alias("revenue"),
+    )
+    entries = known.select("close_month", F.explode(F.array(entry("new", 1), entry("old", -1))).alias("e")).select("close_month", "e.*")
+    entries = entries.where("trip_month is not null").groupBy("close_month", "trip_month").agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
+
+    last = arrived.agg(F.max("close_month")).scalar()
+    closes = F.sequence(F.col("close_month"), last, F.expr("INTERVAL 1 MONTH")).cast("array<date>")
+    books = entries.select(F.explode(closes).alias("close_month"), "trip_month", "trips", "revenue")
+    books = books.groupBy("close_month", "trip_month").agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")).where("trips > 0")
+    by_month = Window.partitionBy("trip_month").orderBy("close_month")
+    previous = F.when(F.lag("close_month").over(by_month) == F.add_months("close_month", -1), F.lag("revenue").over(by_month))
+    return books.withColumn("before", previous).select(
+        "close_month", "trip_month", "trips", from_cents(F.col("revenue")).alias("revenue"), from_cents(F.col("revenue") - F.col("before")).alias("revenue_change")
+    )

@@ -462,6 +462,63 @@ GROUP BY ct.driver_id, ct.vehicle_id, d.vehicle_id
 """
 
 
+UNPAID_TRIPS = f"""
+WITH ct AS {CURRENT_TRIPS}, p AS {_silver_dim('payments')}
+SELECT ct.trip_id, ct.customer_id, ct.trip_start_time, ct.fare_amount, count(p.trip_id) AS payments_tried,
+       (array_agg(p.payment_status ORDER BY p.last_updated_timestamp DESC NULLS LAST, p.payment_id DESC NULLS LAST))[1]
+         AS last_status
+FROM ct LEFT JOIN p ON p.trip_id = ct.trip_id
+WHERE ct.fare_amount > 0
+GROUP BY ALL HAVING coalesce(bool_or(p.payment_status = 'Success'), FALSE) = FALSE
+"""
+
+DRIVER_SHIFTS = f"""
+WITH ct AS {CURRENT_TRIPS},
+v AS (SELECT *, max(trip_end_time) OVER (PARTITION BY driver_id ORDER BY trip_start_time, trip_end_time, trip_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM ct WHERE driver_id IS NOT NULL AND trip_end_time >= trip_start_time),
+n AS (SELECT *, sum(CASE WHEN seen IS NULL OR trip_start_time > seen + INTERVAL 4 HOUR THEN 1 ELSE 0 END)
+        OVER (PARTITION BY driver_id ORDER BY trip_start_time, trip_end_time, trip_id) AS shift FROM v)
+SELECT driver_id, min(trip_start_time) AS shift_start, max(trip_end_time) AS shift_end, count(*) AS trips,
+       CAST(sum(greatest(0, epoch_us(trip_end_time) - epoch_us(greatest(trip_start_time, coalesce(seen, trip_start_time)))))
+         // 60000000 AS BIGINT) AS busy_minutes,
+       sum({_cents('fare_amount')}) / 100.0 AS earnings
+FROM n GROUP BY driver_id, shift
+"""
+
+DOUBLE_BOOKED_TRIPS = f"""
+WITH ct AS {CURRENT_TRIPS}, v AS (SELECT * FROM ct WHERE trip_end_time > trip_start_time),
+c AS (SELECT a.trip_id, count(*) FILTER (a.driver_id = b.driver_id) AS driver_clashes,
+             count(*) FILTER (a.vehicle_id = b.vehicle_id) AS vehicle_clashes
+      FROM v a JOIN v b ON a.trip_start_time < b.trip_end_time AND b.trip_start_time < a.trip_end_time
+        AND a.trip_id <> b.trip_id
+      WHERE a.driver_id = b.driver_id OR a.vehicle_id = b.vehicle_id GROUP BY a.trip_id)
+SELECT trip_id, driver_id, vehicle_id, trip_start_time, trip_end_time, driver_clashes, vehicle_clashes
+FROM v JOIN c USING (trip_id)
+"""
+
+ACTIVE_USERS_BY_PERIOD = f"""
+WITH ct AS {CURRENT_TRIPS}
+SELECT p.period, CAST(date_trunc(p.period, {_utc('trip_start_time')}) AS DATE) AS period_start, count(*) AS trips,
+       count(DISTINCT driver_id) AS active_drivers, count(DISTINCT customer_id) AS active_customers
+FROM ct, (VALUES ('month'), ('quarter'), ('year')) p(period)
+WHERE trip_start_time IS NOT NULL GROUP BY ALL
+"""
+
+REVENUE_RESTATEMENT = f"""
+WITH t AS (SELECT *, date_trunc('month', CAST({DAY} AS DATE)) AS arrived FROM trips),
+closes AS (SELECT CAST(unnest(generate_series(min(arrived), max(arrived), INTERVAL 1 MONTH)) AS DATE) AS close_month FROM t),
+k AS (SELECT *, row_number() OVER (PARTITION BY close_month, trip_id
+        ORDER BY last_updated_timestamp DESC NULLS LAST, {_desc(TRIP_TIES)}) AS rn
+      FROM t JOIN closes ON arrived <= close_month WHERE trip_id IS NOT NULL),
+b AS (SELECT close_month, CAST(date_trunc('month', {_utc('trip_start_time')}) AS DATE) AS trip_month, count(*) AS trips,
+             coalesce(sum({_cents('fare_amount')}), 0) AS revenue
+      FROM k WHERE rn = 1 AND trip_start_time IS NOT NULL GROUP BY ALL)
+SELECT b.close_month, b.trip_month, b.trips, b.revenue / 100.0 AS revenue, (b.revenue - o.revenue) / 100.0 AS revenue_change
+FROM b LEFT JOIN b o ON o.trip_month = b.trip_month AND o.close_month = b.close_month - INTERVAL 1 MONTH
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -494,6 +551,11 @@ def reference_sql() -> dict[str, str]:
         "silver_data_tests": SILVER_DATA_TESTS,
         "payment_method_mix_by_city": PAYMENT_METHOD_MIX_BY_CITY,
         "driver_vehicle_history": DRIVER_VEHICLE_HISTORY,
+        "unpaid_trips": UNPAID_TRIPS,
+        "driver_shifts": DRIVER_SHIFTS,
+        "double_booked_trips": DOUBLE_BOOKED_TRIPS,
+        "active_users_by_period": ACTIVE_USERS_BY_PERIOD,
+        "revenue_restatement": REVENUE_RESTATEMENT,
     }
 
 
