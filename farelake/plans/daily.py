@@ -1,21 +1,24 @@
-"""Daily batch runs that continue from the tables which the last run stored.
+"""Batch runs that continue from the tables which the last run stored.
 
-Each table is a ``VersionedTable``, and a run writes the version numbered after its day. Running
-a day again therefore starts from the day before and replaces that day's output.
+Runs are numbered; a daily run takes the number of its day. Each run writes a version of its own, so
+running it again starts from the run before and replaces that version. Histories are stored in two
+parts, of which a run appends one and replaces the other (``SettlingTable``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.replay import OPEN_END
 from farelake.operators.upsert import high_water_filter, replace_by_key
-from farelake.plans.silver import silver_entity, trips_first_load
-from farelake.sources.store import VersionedTable
+from farelake.plans.silver import PROCESS_TIME, silver_entity, trips_first_load
+from farelake.sources.store import SettlingTable, VersionedTable
 from farelake.tables import ARRIVAL_DAY, CHANGE_TIME, ENTITIES, TRIPS, with_arrival_day
 
 log = logging.getLogger(__name__)
@@ -48,25 +51,86 @@ def load_silver(
     return rows
 
 
-def snapshot(history: DataFrame | None, state: DataFrame, key: str) -> DataFrame:
-    """The type 2 history after one more snapshot of a silver table.
+def silver_changes(before: DataFrame | None, after: DataFrame, key: str) -> DataFrame:
+    """What a run changed: ``rows_added``, ``rows_changed`` and ``row_count``, in one row.
 
-    A key without an open version gets one. A state row with a later change time than its open
-    version closes that version and opens the next. Rows without a key match nothing, so every
-    snapshot adds them again. Closed versions pass through without a shuffle. Version ids are
-    random: write the result before reading it twice.
+    A changed row has a key that was stored before, and differs in any column but the run's clock.
+    """
+    rows = after.agg(F.count("*").alias("row_count"))
+    if before is None:
+        return rows.select(F.col("row_count").alias("rows_added"), F.lit(0).cast("long").alias("rows_changed"), "row_count")
+    values = F.struct(*[c for c in after.columns if c not in (key, PROCESS_TIME)])
+    pairs = before.select(key, values.alias("_old")).join(after.select(key, values.alias("_new")), key)
+    changed = pairs.agg(F.count_if(~F.col("_old").eqNullSafe(F.col("_new"))).alias("rows_changed")).scalar()
+    added = F.col("row_count") - before.agg(F.count("*")).scalar()
+    return rows.select(added.alias("rows_added"), changed.alias("rows_changed"), "row_count")
+
+
+def next_versions(current: DataFrame | None, state: DataFrame, key: str, run: int) -> tuple[DataFrame, DataFrame]:
+    """One more snapshot of a silver table on its type 2 history: settled and open versions.
+
+    ``current`` has the open versions so far. A key without one gets one. A state row with a later
+    change time than its open version closes that version and opens the next. Rows without a key
+    match nothing, so every snapshot adds them again; as nothing can close them, they are settled
+    at once, like the versions that this snapshot closes.
     """
     end = F.lit(OPEN_END).cast("timestamp")
-    versions = {"scd_id": F.expr("uuid()"), "updated_at": F.col(CHANGE_TIME), "valid_from": F.col(CHANGE_TIME), "valid_to": end}
-    if history is None:
-        return state.withColumns(versions)
-    is_open = F.coalesce(F.col("valid_to") == end, F.lit(False)) & F.col(key).isNotNull()
-    current = history.where(is_open)
+    versions = {
+        "scd_id": F.expr("uuid()"), "updated_at": F.col(CHANGE_TIME), "valid_from": F.col(CHANGE_TIME), "valid_to": end,
+        "opened_in_run": F.lit(run),
+    }
+    unkeyed = state.where(F.col(key).isNull()).withColumns(versions)
+    keyed = state.where(F.col(key).isNotNull())
+    if current is None:
+        return unkeyed, keyed.withColumns(versions)
     since = current.select(key, F.col("updated_at").alias("_since"), F.lit(True).alias("_known"))
-    opened = state.join(since, key, "left").where(F.col("_known").isNull() | (F.col(CHANGE_TIME) > F.col("_since")))
+    opened = keyed.join(since, key, "left").where(F.col("_known").isNull() | (F.col(CHANGE_TIME) > F.col("_since")))
     until = opened.where("_known").select(key, F.col(CHANGE_TIME).alias("_until"))
-    closed = current.join(until, key, "left").withColumn("valid_to", F.coalesce("_until", "valid_to")).drop("_until")
-    return history.where(~is_open).unionByName(closed).unionByName(opened.drop("_since", "_known").withColumns(versions))
+    matched = current.join(until, key, "left")
+    closed = matched.where("_until is not null").withColumn("valid_to", F.col("_until")).drop("_until")
+    kept = matched.where("_until is null").drop("_until")
+    return closed.unionByName(unkeyed), kept.unionByName(opened.drop("_since", "_known").withColumns(versions))
+
+
+def add_snapshot(entity: str, state: DataFrame, history: SettlingTable, run: int) -> None:
+    """Extend the stored history by a snapshot of the silver table. Versions that were closed
+    before are neither read nor written."""
+    history.commit(*next_versions(history.pending_before(run), state, ENTITIES[entity].key, run), run)
+
+
+class Warehouse:
+    """The stored silver tables and histories under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def silver(self, entity: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/silver/{entity}")
+
+    def history(self, entity: str) -> SettlingTable:
+        return SettlingTable(self.spark, f"{self.folder}/history/{entity}")
+
+    def load(self, landed: dict[str, DataFrame], run: int, run_time: dt.datetime | Column | None = None) -> None:
+        """Load the silver tables from all rows landed so far, as concurrent Spark jobs."""
+        in_parallel(lambda e: load_silver(e, landed[e], self.silver(e), run, run_time), landed)
+
+    def add_snapshots(self, entities: Iterable[str], run: int) -> None:
+        """Snapshot the silver tables of ``run`` onto their histories, as concurrent Spark jobs."""
+        in_parallel(lambda e: add_snapshot(e, self.silver(e).read(run), self.history(e), run), entities)
+
+    def changes(self, entity: str, run: int) -> DataFrame:
+        """``run, table_name`` and what the run changed in a silver table."""
+        table = self.silver(entity)
+        before = table.latest_version(before=run)
+        report = silver_changes(None if before is None else table.read(before), table.read(run), ENTITIES[entity].key)
+        return report.select(F.lit(run).alias("run"), F.lit(entity).alias("table_name"), "*")
+
+
+def in_parallel(step: Callable[[str], object], names: Iterable[str], workers: int = 4) -> list:
+    """Run a step for each name in threads of the driver, whose Spark jobs then share the cluster.
+    Raises the first error after all have ended."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(step, name) for name in names]]
 
 
 def run_day(
@@ -74,11 +138,8 @@ def run_day(
 ) -> int:
     """Run one arrival day (``YYYY-MM-DD``) on the tables under ``folder``: load the silver
     table from all rows landed by then, then snapshot it. Returns the silver row count."""
-    run = int(day.replace("-", ""))
-    silver = VersionedTable(spark, f"{folder}/silver/{entity}")
-    history = VersionedTable(spark, f"{folder}/history/{entity}")
+    run, store = int(day.replace("-", "")), Warehouse(spark, folder)
     landed = with_arrival_day(raw).where(F.col(ARRIVAL_DAY) <= day).drop(ARRIVAL_DAY)
-    rows = load_silver(entity, landed, silver, run, run_time)
-    before = history.latest_version(before=run)
-    history.commit(snapshot(None if before is None else history.read(before), silver.read(run), ENTITIES[entity].key), run)
+    rows = load_silver(entity, landed, store.silver(entity), run, run_time)
+    add_snapshot(entity, store.silver(entity).read(run), store.history(entity), run)
     return rows

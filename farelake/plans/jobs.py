@@ -8,8 +8,10 @@ inside the cluster's shared ``spark.checkpoint.dir`` and return what they read b
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.plans import activity, daily, forecast, identity
 from farelake.plans import history as hist
@@ -17,7 +19,7 @@ from farelake.plans import marts, reports, shifts, silver
 from farelake.plans.silver import load
 from farelake.session import job
 from farelake.sources.store import VersionedTable, checkpoint_table, new_work_dir
-from farelake.tables import ENTITY_ORDER
+from farelake.tables import ENTITIES, ENTITY_ORDER, arrival_day
 
 
 def _table_job(make):
@@ -150,6 +152,48 @@ def trip_driver_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.trip_driver_as_of(trips, hist.history_table(spark, base_dir, "drivers"))
 
 
+# -- runs that continue ----------------------------------------------------------------------
+
+
+SECOND_RUN_DAY = "2024-01-01"
+
+
+def _two_runs(spark: SparkSession, base_dir: str, second_day: str, name: str, step: Callable[[daily.Warehouse, int], object]) -> list:
+    """Load the silver tables twice: from the rows that landed before ``second_day``, then from
+    all, continuing from the stored tables. ``step`` follows each run."""
+    store, done = daily.Warehouse(spark, new_work_dir(spark, name)), []
+    for run in (1, 2):
+        landed = {e: load(spark, base_dir, e) for e in ENTITY_ORDER}
+        if run == 1:
+            landed = {e: rows.where(arrival_day() < second_day) for e, rows in landed.items()}
+        store.load(landed, run)
+        done.append(step(store, run))
+    return done
+
+
+@job
+def silver_second_run(spark: SparkSession, base_dir: str, second_day: str = SECOND_RUN_DAY) -> DataFrame:
+    """Create the silver tables, continue from them when more rows have landed, and report for
+    each run how many rows it added and changed."""
+    report = lambda store, run: [store.changes(e, run) for e in ENTITY_ORDER]
+    return functools.reduce(DataFrame.unionByName, sum(_two_runs(spark, base_dir, second_day, "silver-runs", report), []))
+
+
+@job
+def history_second_run(spark: SparkSession, base_dir: str, second_day: str = SECOND_RUN_DAY) -> DataFrame:
+    """Snapshot the silver tables after each of two runs, and return the versions in all histories."""
+
+    def snapshots(store: daily.Warehouse, run: int) -> daily.Warehouse:
+        store.add_snapshots(ENTITY_ORDER, run)
+        return store
+
+    store = _two_runs(spark, base_dir, second_day, "history-runs", snapshots)[-1]
+    versions = lambda e: store.history(e).read().select(
+        F.lit(e).alias("table_name"), F.col(ENTITIES[e].key).alias("record_key"), "opened_in_run", "valid_from", "valid_to"
+    )
+    return functools.reduce(DataFrame.unionByName, map(versions, ENTITY_ORDER))
+
+
 # -- marts -------------------------------------------------------------------------------
 
 

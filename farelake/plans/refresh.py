@@ -14,6 +14,7 @@ Tables within a layer are independent and are written as concurrent jobs.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from farelake.plans import history as hist
 from farelake.plans import marts, silver
+from farelake.plans.daily import Warehouse, in_parallel
 from farelake.streaming import ingest
 from farelake.session import job
+from farelake.sources.store import VersionedTable
 from farelake.tables import ENTITIES, ENTITY_ORDER
 
 def _write_layer(layer: str, tables: dict[str, DataFrame], work_dir: str, parallelism: int) -> list[tuple]:
@@ -97,3 +100,45 @@ def refresh_all(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+@job
+def refresh_again(spark: SparkSession, landing_dir: str, work_dir: str, run: int, run_time: dt.datetime | Column | None = None) -> DataFrame:
+    """Refresh the tables under ``work_dir`` with what has landed since the run before.
+
+    Landing files that an earlier run ingested aren't read again. Silver tables are upserted,
+    histories extended, and the marts rebuilt from both. The first run creates everything. Returns
+    the rows of every table after this run: ``run, layer, table_name, row_count``. Any step that
+    fails ends the run with its error; running it again continues from the run before.
+    """
+    lay = ingest.BronzeLayout(landing_dir, f"{work_dir}/bronze", f"{work_dir}/_checkpoints")
+    ingest.ingest_entities(spark, lay, ENTITY_ORDER)
+    bronze = {e: ingest.read_bronze(spark, lay, e) for e in ENTITY_ORDER}
+    store = Warehouse(spark, work_dir)
+    store.load(bronze, run, run_time)
+    store.add_snapshots(ENTITY_ORDER, run)
+
+    trips = store.silver("trips").read(run)
+    current = {e: store.history(e).pending.read(run) for e in ENTITY_ORDER}
+    # Payments are joined by trip, so those without an id of their own count too.
+    payments = hist.open_versions(store.history("payments").read()).where("trip_id is not null")
+    built = {
+        "trip_revenue": lambda: marts.trip_revenue(trips, current["drivers"], current["customers"], current["locations"], payments),
+        "driver_performance": lambda: marts.driver_performance(trips, current["drivers"]),
+        "monthly_revenue": lambda: marts.monthly_revenue(trips, payments),
+        "customer_segments": lambda: marts.customer_segments(trips, current["customers"]),
+    }
+    mart = lambda name: VersionedTable(spark, f"{work_dir}/mart/{name}")
+    in_parallel(lambda name: mart(name).commit(built[name](), run), built)
+
+    tables = [("bronze", e, bronze[e]) for e in ENTITY_ORDER]
+    tables += [("silver", e, store.silver(e).read(run)) for e in ENTITY_ORDER]
+    tables += [("history", e, store.history(e).read()) for e in ENTITY_ORDER]
+    tables += [("mart", name, mart(name).read(run)) for name in built]
+    counts = [
+        rows.agg(F.count("*").alias("row_count")).select(F.lit(run).alias("run"), F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+        for layer, name, rows in tables
+    ]
+    report = VersionedTable(spark, f"{work_dir}/reports")
+    report.commit(functools.reduce(DataFrame.unionByName, counts), run)
+    return report.read(run)

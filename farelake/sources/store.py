@@ -84,5 +84,41 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(v))
 
+    def read_all(self, up_to: int | None = None) -> DataFrame | None:
+        """Rows of all versions, up to one of them, for tables whose versions add to each other.
+        The newest version names the columns; older rows hold NULL in those they lack."""
+        versions = [v for v in self._committed() if up_to is None or v <= up_to]
+        if not versions:
+            return None
+        newest = self.read(versions[-1]).schema
+        return self.spark.read.schema(newest).parquet(*[self.version_path(v) for v in versions])
+
     def commit(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.version_path(version))
+
+
+class SettlingTable:
+    """A table whose rows settle over time, kept in two parts.
+
+    Settled rows never change again: each version appends its own and writes no older ones.
+    Pending rows may still change, and each version replaces them. A version counts once its
+    pending part is committed, which happens last, so one that broke off is written anew.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.settled = VersionedTable(spark, f"{path.rstrip('/')}/settled")
+        self.pending = VersionedTable(spark, f"{path.rstrip('/')}/pending")
+
+    def pending_before(self, version: int) -> DataFrame | None:
+        """The pending rows that ``version`` starts from."""
+        before = self.pending.latest_version(before=version)
+        return None if before is None else self.pending.read(before)
+
+    def commit(self, settled: DataFrame, pending: DataFrame, version: int) -> None:
+        self.settled.commit(settled, version)
+        self.pending.commit(pending, version)
+
+    def read(self) -> DataFrame | None:
+        """All rows as of the last version."""
+        version = self.pending.latest_version()
+        return None if version is None else self.settled.read_all(version).unionByName(self.pending.read(version))

@@ -10,6 +10,7 @@ is the same whether a micro-batch carries one day (``maxFilesPerTrigger``) or ma
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from farelake.functions import cents, from_cents, online_payment_status
 from farelake.operators.replay import incremental_replay
 from farelake.operators.upsert import DEFAULT_FLOOR, replace_by_key
 from farelake.plans.silver import TRIP_COLUMNS, upsert_per_batch
-from farelake.sources.store import VersionedTable
+from farelake.sources.store import SettlingTable, VersionedTable
 from farelake.tables import ARRIVAL_DAY, CHANGE_TIME, TRIPS, with_arrival_day
 
 
@@ -76,61 +77,52 @@ class HighWaterMarkSink(_VersionedSink):
         return new if state is None else replace_by_key(state, new, [TRIPS.key])
 
 
-class HourlyCountSink(_VersionedSink):
+class HourlyCountSink:
     """Trips per hour of start time with an event-time watermark.
 
     The watermark of a day is the greatest start time of all earlier days minus ``delay``;
     rows with a NULL start or a start before their day's watermark are dropped, the rest are
-    counted in whole-hour windows. The greatest start time seen so far is kept as state next
-    to the counts.
+    counted in whole-hour windows. Once the watermark has passed a window's end, its count is
+    final and is appended once; only the counts of later windows are kept as state and replaced.
+    The greatest start time seen so far is stored beside them.
     """
 
     def __init__(self, spark: SparkSession, state_path: str, delay: str = "2 days", window: str = "1 hour"):
-        super().__init__(spark, state_path)
-        self.max_table = VersionedTable(spark, f"{state_path.rstrip('/')}/_max_event")
-        self.counts = VersionedTable(spark, f"{state_path.rstrip('/')}/counts")
-        self.delay = delay
+        self.latest = VersionedTable(spark, f"{state_path.rstrip('/')}/latest_start")
+        self.counts = SettlingTable(spark, f"{state_path.rstrip('/')}/counts")
+        self.delay = F.expr(f"INTERVAL {delay}")
         self.window = window
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counts.is_committed(batch_id) and self.max_table.is_committed(batch_id):
+        if self.latest.is_committed(batch_id):
             return
-        prev_v = self.counts.latest_version(before=batch_id)
-        counts = None if prev_v is None else self.counts.read(prev_v)
-        seen_v = self.max_table.latest_version(before=batch_id)
-        seen = None if seen_v is None else self.max_table.read(seen_v).first()[0]
-        rows = with_arrival_day(batch)
-        ts = "trip_start_time"
+        before = self.latest.latest_version(before=batch_id)
+        seen = F.lit(None if before is None else self.latest.read(before).first()[0]).cast("timestamp")
+        rows, ts = with_arrival_day(batch), "trip_start_time"
         per_day = rows.groupBy(ARRIVAL_DAY).agg(F.max(ts).alias("_m"))
         earlier = Window.orderBy(ARRIVAL_DAY).rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.greatest(F.max("_m").over(earlier), F.lit(seen).cast("timestamp"))
-        marks = per_day.select(ARRIVAL_DAY, (prior - F.expr(f"INTERVAL {self.delay}")).alias("_wm"))
+        marks = per_day.select(ARRIVAL_DAY, (F.greatest(F.max("_m").over(earlier), seen) - self.delay).alias("_mark"))
         # One row per arrival day: bounded by the calendar, safe to broadcast.
         kept = rows.join(F.broadcast(marks), ARRIVAL_DAY, "left").where(
-            F.col(ts).isNotNull() & (F.col("_wm").isNull() | (F.col(ts) >= F.col("_wm")))
-        )
-        fresh = kept.groupBy(F.window(ts, self.window).alias("w")).agg(F.count(F.lit(1)).alias("trips"))
-        fresh = fresh.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips"
-        )
-        if counts is not None:
-            fresh = (
-                counts.unionByName(fresh)
-                .groupBy("window_start", "window_end")
-                .agg(F.sum("trips").alias("trips"))
-            )
-        self.counts.commit(fresh, batch_id)
-        new_max = rows.agg(F.max(ts).alias("m")).select(
-            F.greatest(F.col("m"), F.lit(seen).cast("timestamp")).alias("max_event_time")
+            F.col(ts).isNotNull() & (F.col("_mark").isNull() | (F.col(ts) >= F.col("_mark")))
         )
-        self.max_table.commit(new_max, batch_id)
+        windows = kept.groupBy(F.window(ts, self.window).alias("w")).agg(F.count(F.lit(1)).alias("trips"))
+        counts = windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips")
+        pending = self.counts.pending_before(batch_id)
+        if pending is not None:
+            counts = pending.unionByName(counts).groupBy("window_start", "window_end").agg(F.sum("trips").alias("trips"))
+        latest = rows.agg(F.greatest(F.max(ts), seen).alias("latest_start")).first()[0]
+        mark = F.lit(latest).cast("timestamp") - self.delay
+        final = F.coalesce(F.col("window_end") <= mark, F.lit(False))
+        self.counts.commit(counts.where(final), counts.where(~final), batch_id)
+        self.latest.commit(batch.sparkSession.createDataFrame([(latest,)], "latest_start timestamp"), batch_id)
 
     def result(self) -> DataFrame | None:
         return self.counts.read()
 
 
 def run_foreach_batch(
-    stream: DataFrame, sink: _VersionedSink, checkpoint: str, name: str
+    stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, name: str
 ) -> StreamingQuery:
     """Drain the available files through ``sink`` and stop."""
     q = (

@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.plans.daily import run_day
+from farelake.plans.daily import Warehouse, run_day
 from farelake.plans.history import dimension_history, trips_history
 from farelake.plans.silver import silver_replay, trips_incremental
-from farelake.sources.store import VersionedTable, new_work_dir
+from farelake.sources.store import new_work_dir
 from farelake.tables import ENTITIES
 from tests.compare import as_counter
 
@@ -36,7 +36,8 @@ def test_daily_runs_equal_the_replay(spark, entity):
     raw, folder = landing(spark, entity), new_work_dir(spark, "daily-test")
     for day in [*DAYS, DAYS[-1]]:  # the last day runs twice and counts once
         rows = run_day(spark, entity, raw, folder, day, RUN_TIME)
-    silver, history = (VersionedTable(spark, f"{folder}/{layer}/{entity}").read() for layer in ("silver", "history"))
+    store = Warehouse(spark, folder)
+    silver, history = store.silver(entity).read(), store.history(entity).read().drop("opened_in_run")
     if entity == "trips":
         want, versions = trips_incremental(raw), trips_history(raw)
     else:
