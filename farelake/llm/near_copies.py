@@ -37,7 +37,6 @@ SINGLE_KEYS = 256  # up to this size, frequent shingles are keys by themselves
 BLOCK = 1024
 UNIT_SETS = 400
 PART_CHARS = 8_000_000  # text whose shingles one task handles, by document and by hash
-NAMELESS = 2**62
 _LOW = 40  # bits of a shingle's hash that travel; the part of the hash space adds the others
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,7 +69,8 @@ def _describe(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, size=GATHER_BYTES)):
             _, first, sets = shingle_sets(batch, shingle)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(sets)], names=["doc_id", "n_shingles", "set"])
+            columns = [batch.column("doc_id"), batch.column("tie"), pa.array(np.diff(first)), pa.array(sets)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "tie", "n_shingles", "set"])
 
     return run
 
@@ -303,22 +303,21 @@ def _connect(percent: int):
 def near_copies(
     docs: DataFrame, shingle: int = 5, percent: int = 80, rare: int = RARE, single: int = SINGLE_KEYS, block: int = BLOCK
 ) -> DataFrame:
-    """Group documents that are linked by near copies: ``doc_id, n_shingles, component_id``.
+    """Group documents that are linked by near copies: ``doc_id, n_shingles, component_id, tie``.
 
     ``component_id`` is the smallest ``doc_id`` reachable by links, the document's own included.
     Words are runs without white space; A-Z are lower-cased. Documents without words have an
     empty set and link with nothing, not even with each other. Rows without an id take part and
     get the smallest id they reach, or null; rows that repeat an id are judged one by
-    one. Other columns aren't read. The result doesn't depend on
+    one, and ``tie``, a hash of the text, tells them apart. Other columns aren't read. The result doesn't depend on
     ``rare``, ``single`` and ``block``, only the work does.
     """
     small_batches(docs)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = saved(docs.mapInArrow(_describe(shingle), "doc_id long, n_shingles long, set long"))
+    tie = F.xxhash64(F.coalesce("text", F.lit(""))).alias("tie")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), tie, "text")
+    described = saved(docs.mapInArrow(_describe(shingle), "doc_id long, tie long, n_shingles long, set long"))
     key = ["set", "n_shingles"]
-    # A set without any id is named by its hash; such names come after all ids.
-    name = F.coalesce(F.min("doc_id"), F.col("set").bitwiseAND(F.lit(NAMELESS - 1)) + NAMELESS)
-    sets = described.where("n_shingles > 0").groupBy(*key).agg(name.alias("node"))
+    sets = described.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("least")).withColumn("node", F.col("set"))
 
     parts = parts_for(docs, PART_CHARS)
     bodies = docs.select("text").mapInArrow(_bodies(shingle, parts), "bucket int, set long, body binary")
@@ -344,10 +343,11 @@ def near_copies(
         .withColumn("unit", F.explode(F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("cluster"), F.lit(units)).cast("string"))).otherwise(pairs)))
     )
     found = dealt.select("unit", "cluster", "node", "n_shingles", "tokens").groupBy("unit").applyInArrow(_connect(percent), "src long, dst long")
-    joined = sets.join(components(found), "node", "left").select(*key, F.coalesce("component", "node").alias("component"))
-    return described.join(joined, key, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("component") < NAMELESS, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    grouped = sets.join(components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    ids = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    joined = described.join(grouped.join(ids, "component").select(*key, "component_id"), key, "left")
+    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return joined.select("doc_id", "n_shingles", own.alias("component_id"), "tie")
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
