@@ -8,9 +8,11 @@ compared with the information that v itself carries,
     disclosure(t, v) = log(n(t, v) * N / (n(t) * n(v))) / log(N / n(v)),
 
 where N counts all texts and n(v) those with v. Copies of a text count as one text everywhere. It
-is 1 if t never occurs without v. A term near v in at least ``SUPPORT`` texts whose disclosure reaches ``THRESHOLD`` is treated like the
-value it reveals, wherever it stands: away from the value it gives away most. Values become the
-name of their kind, revealing terms are removed.
+is 1 if t never occurs without v. Most values stand in one text only and tell nothing, so v may also
+be what values share: the domain of addresses, the network of IP addresses, the first digits of
+numbers. A term near v in at least ``SUPPORT`` texts whose disclosure reaches ``THRESHOLD`` is
+treated like the value it reveals, wherever it stands: away from the value it gives away most.
+Values become the name of their kind, revealing terms are removed.
 """
 
 from __future__ import annotations
@@ -116,13 +118,24 @@ def values_in(text: Column) -> Column:
     return F.concat(*found)
 
 
-def find_values(docs: DataFrame) -> DataFrame:
-    """``doc_id, tie, found, near``: each document's values and the terms near each of them.
+def entities(span: Column) -> Column:
+    """A value and what it shares with others, as hashes: domain, network, or first six digits."""
+    value = F.lower(span["value"])
+    shared = F.when(span["kind"] == "email", F.substring_index(value, "@", -1)).when(span["kind"] == "ip", F.substring_index(value, ".", 3))
+    shared = F.coalesce(shared, F.left(_digits(value), F.lit(6)))
+    return F.array(F.xxhash64(value), F.xxhash64(F.lit("shared"), span["kind"], shared))
 
-    ``tie`` is a hash of the text; it tells rows apart that repeat an id.
-    """
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``tie, text``: every different text once, with a hash as its name; null counts as empty."""
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", F.xxhash64(text).alias("tie"), text.alias("text")).withColumn("found", values_in(F.col("text")))
+    return docs.select(F.xxhash64(text).alias("tie"), text.alias("text")).dropDuplicates(["tie"])
+
+
+def find_values(texts: DataFrame) -> DataFrame:
+    """``tie, found, near``: each text's values, and for each value its entities and the terms near
+    it."""
+    docs = texts.withColumn("found", values_in(F.col("text")))
 
     def near(span: Column) -> Column:
         start = F.greatest(F.lit(0), span["start"] - AROUND)
@@ -132,9 +145,9 @@ def find_values(docs: DataFrame) -> DataFrame:
         before = F.when(start > 0, F.regexp_replace(before, r"^[\p{L}\p{N}]+", blank_start(before))).otherwise(before)
         after = F.when(F.length(after) == AROUND, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)
         terms = F.concat(located(before, _TERM, "term", start), located(after, _TERM, "term", span["end"]))
-        return F.struct(F.xxhash64(span["value"]).alias("value"), terms.alias("terms"))
+        return F.struct(entities(span).alias("entities"), terms.alias("terms"))
 
-    return docs.withColumn("near", F.transform("found", near)).select("doc_id", "tie", "found", "near")
+    return docs.select("tie", "found", F.transform("found", near).alias("near"))
 
 
 def blank_start(text: Column) -> Column:
@@ -142,51 +155,66 @@ def blank_start(text: Column) -> Column:
     return F.repeat(F.lit(" "), F.length(F.regexp_extract(text, r"^[\p{L}\p{N}]+", 0)))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs of ``term`` and ``value`` (as hashes) whose disclosure reaches the threshold.
+def terms_of(text: Column) -> Column:
+    """The different terms of a text."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)), term_key))
+
+
+def revealing_terms(texts: DataFrame, found: DataFrame, support: int = SUPPORT, threshold: float = THRESHOLD) -> DataFrame:
+    """Pairs of ``term`` and ``value`` (an entity), as hashes, whose disclosure reaches the threshold.
 
-    All numbers count different texts, so copies of a document reveal nothing by their number,
-    and hide nothing either.
+    Terms are counted before they meet the pairs, so frequent ones never multiply.
     """
-    near = found.select("tie", F.explode("near").alias("near")).select("tie", "near.value", F.explode("near.terms.value").alias("term"))
+    near = found.select("tie", F.explode("near").alias("near")).select("tie", F.explode("near.entities").alias("value"), "near.terms.value")
+    near = near.toDF("tie", "value", "terms").select("tie", "value", F.explode("terms").alias("term"))
     pairs = near.select("tie", "value", term_key(F.col("term")).alias("term")).distinct()
     pairs = saved(pairs.groupBy("term", "value").agg(F.count("*").alias("both")).where(F.col("both") >= support))
-    text = F.coalesce("text", F.lit(""))
-    terms = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)), term_key))
-    uses = docs.select(F.xxhash64(text).alias("tie"), F.explode(terms).alias("term")).join(small(pairs.select("term").distinct()), "term")
-    uses = uses.distinct().groupBy("term").agg(F.count("*").alias("uses"))
-    values = found.select("tie", F.explode("near.value").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("holders"))
-    total = found.select("tie").distinct().count()
+    if pairs.isEmpty():
+        return pairs.select("term", "value")
+    uses = texts.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
+    values = found.select("tie", F.explode(F.flatten("near.entities")).alias("value")).distinct().groupBy("value").agg(F.count("*").alias("holders"))
+    total = found.count()
     shared = F.log(F.least("both", "uses") * total / (F.col("uses") * F.col("holders")))
     own = F.log(total / F.col("holders"))
     scored = pairs.join(uses, "term").join(values, "value")
     return scored.where((own > 0) & (shared >= threshold * own)).select("term", "value")
 
 
-def term_spans(docs: DataFrame, found: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every place where one of ``terms`` stands in any document: ``doc_id, tie, span``."""
-    text = F.coalesce("text", F.lit(""))
-    pieces = docs.select("doc_id", F.xxhash64(text).alias("tie"), F.explode(pieces_of(text)).alias("part"))
-    spans = pieces.select("doc_id", "tie", F.explode(located(F.col("part.piece"), _TERM, "term", F.col("part.at"))).alias("span"))
+def term_spans(texts: DataFrame, found: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place where one of ``terms`` stands in any text: ``tie, span``.
+
+    Terms are only located in texts that hold one.
+    """
+    terms = small(terms)
+    holders = texts.select("tie", F.explode(terms_of(F.col("text"))).alias("term")).join(terms, "term").select("tie").distinct()
+    pieces = texts.join(holders, "tie").select("tie", F.explode(pieces_of(F.col("text"))).alias("part"))
+    spans = pieces.select("tie", F.explode(located(F.col("part.piece"), _TERM, "term", F.col("part.at"))).alias("span"))
     # A value may touch a term without a space; only its surroundings have that term by itself.
-    beside = found.select("doc_id", "tie", F.explode(F.flatten("near.terms")).alias("span"))
-    return spans.unionByName(beside).withColumn("term", term_key(F.col("span.value"))).join(small(terms), "term").drop("term")
+    beside = found.select("tie", F.explode(F.flatten("near.terms")).alias("span"))
+    return spans.unionByName(beside).withColumn("term", term_key(F.col("span.value"))).join(terms, "term").drop("term")
+
+
+def spans_by_text(docs: DataFrame, support: int = SUPPORT, threshold: float = THRESHOLD) -> DataFrame:
+    """``tie, found, terms`` of every different text: its values and all its revealing terms."""
+    texts = saved(distinct_texts(docs))
+    found = saved(find_values(texts))
+    none = F.array().cast(_SPANS)
+    terms = saved(revealing_terms(texts, found, support, threshold).select("term").distinct())
+    if terms.isEmpty():
+        return found.select("tie", "found", none.alias("terms"))
+    spans = term_spans(texts, found, terms).groupBy("tie").agg(F.array_sort(F.collect_set("span")).alias("terms"))
+    return found.drop("near").join(spans, "tie", "left").select("tie", "found", F.coalesce("terms", none).alias("terms"))
 
 
 def private_spans(docs: DataFrame, support: int = SUPPORT, threshold: float = THRESHOLD) -> DataFrame:
     """Everything to protect in each document: ``doc_id, tie, found, terms``.
 
     ``found`` has the values, ``terms`` all revealing terms, both as arrays of
-    ``kind, start, end, value``. Null texts count as empty. Rows alike in id and text get the
-    same spans; rows without an id are judged by their text. Other columns aren't read.
+    ``kind, start, end, value``; ``tie`` is a hash of the text. Null texts count as empty. Rows with
+    one text get the same spans, whatever their ids. Other columns aren't read.
     """
-    found = saved(find_values(docs))
-    pairs = revealing_terms(docs, found, support, threshold)
-    terms = term_spans(docs, found, pairs.select("term").distinct())
-    terms = terms.groupBy("doc_id", "tie").agg(F.array_sort(F.collect_set("span")).alias("terms"))
-    terms = terms.select(F.col("doc_id").alias("id"), F.col("tie").alias("own"), "terms")
-    joined = found.drop("near").join(terms, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("own")), "left")
-    return joined.select("doc_id", "tie", "found", F.coalesce("terms", F.array().cast(_SPANS)).alias("terms"))
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("tie"))
+    return rows.join(spans_by_text(docs, support, threshold), "tie").select("doc_id", "tie", "found", "terms")
 
 
 def written(spans: Column) -> Column:
@@ -218,10 +246,10 @@ def redact(text: Column, spans: Column) -> Column:
 def sanitise(docs: DataFrame, support: int = SUPPORT, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with personal data taken out of ``text``; all columns and rows stay."""
     columns = docs.columns
-    spans = private_spans(docs, support, threshold).where((F.size("found") > 0) | (F.size("terms") > 0))
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie"), F.concat("found", "terms").alias("_spans")).distinct()
-    tied = docs.withColumn("_own", F.xxhash64(F.coalesce("text", F.lit(""))))
-    joined = tied.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_tie")), "left")
+    spans = spans_by_text(docs, support, threshold).where((F.size("found") > 0) | (F.size("terms") > 0))
+    spans = spans.select(F.col("tie").alias("_tie"), F.concat("found", "terms").alias("_spans"))
+    own = F.xxhash64(F.coalesce("text", F.lit("")))
+    joined = docs.withColumn("_own", own).join(spans, F.col("_own") == F.col("_tie"), "left")
     text = F.when(F.col("_spans").isNotNull(), redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
     return joined.withColumn("text", text).select(*columns)
 

@@ -92,3 +92,14 @@ def test_sanitised_rows_keep_their_columns(spark):
     assert out.columns == docs.columns
     assert sorted("-" if r["text"] is None else r["text"] for r in out.collect()) == ["", "-", "Mail <EMAIL>, call <PHONE> now", "clean"]
     assert pd_.sanitise(docs.limit(0)).count() == 0
+
+
+def test_terms_reveal_what_rare_values_share(spark):
+    """Invented people at one firm: no address occurs twice, but the firm's name only stands near them."""
+    filler = lambda i: " ".join(random.Random(i).choices([f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "rstvz"], k=20))
+    texts = [f"{filler(i)} Ombrant p{i}@ombrant.example {filler(-i)}" for i in range(1, 7)] + [f"{filler(50)} the firm ombrant {filler(51)}"]
+    texts += [f"{filler(100 + i)} p{i}@mail.example {filler(900 + i)}" for i in range(40)] + [filler(2000 + i) for i in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: {s["value"] for s in r["terms"]} for r in pd_.private_spans(docs).collect()}
+    assert all("Ombrant" in found[i] for i in range(6)) and "ombrant" in found[6]
+    assert not any(terms for i, terms in found.items() if i > 6)
