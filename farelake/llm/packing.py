@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
+from .copy_forest import forest_copies
 from .mixing import word_count
-from .near_copies import near_copies
 from .storage import saved
 
 CAPACITY = 1024
@@ -98,14 +98,17 @@ def copy_clusters(docs: DataFrame) -> DataFrame:
     """``doc_id, source, cluster, size`` of documents, for ``pack``.
 
     Copies share a cluster: texts of one ``text_cluster``, near copies (80 % of their 5-word
-    shingles), and whatever a chain of both connects.
+    shingles), and whatever a chain of both connects. Rows that repeat an id share one as well; rows
+    without an id are only compared by ``text_cluster``.
     """
     text = F.col("text")
-    own = F.shiftright(text_cluster(text), 2)  # near_copies takes ids below 2**62
-    near = near_copies(docs.select(own.alias("doc_id"), "text"), shingle=5, percent=80)
-    joined = components(near.select(F.col("component_id").alias("src"), F.col("doc_id").alias("dst")))
-    sized = docs.select("doc_id", "source", own.alias("node"), word_count(text).alias("size"))
-    return sized.join(joined, "node", "left").select("doc_id", "source", F.coalesce("component", "node").alias("cluster"), "size")
+    sized = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", text_cluster(text).alias("own"), word_count(text).alias("size")))
+    near = forest_copies(docs, shingle=5, percent=80).select(F.col("component_id").alias("src"), F.col("doc_id").alias("dst"))
+    first = sized.groupBy("own").agg(F.min("doc_id").alias("src"), F.count("*").alias("n")).where("n > 1")
+    same = sized.join(first, "own").select("src", F.col("doc_id").alias("dst"))
+    joined = components(near.unionByName(same)).withColumnRenamed("node", "doc_id")
+    cluster = F.coalesce("component", "doc_id", "own").alias("cluster")
+    return sized.join(joined, "doc_id", "left").select("doc_id", "source", cluster, "size")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
