@@ -3,7 +3,7 @@
 Every source gets a budget of words. As often as a source fits into its budget as a whole, all
 its documents are taken (complete epochs). For the rest, each document draws an exponential
 key, divided by its quality weight; documents are taken in the order of their keys until the
-budget is used up, and the last one gives only its first words. This is Efraimidis and
+budget is used up, and of the last one only as many words count as fit. This is Efraimidis and
 Spirakis' sampling: better documents tend to come first.
 
 Keys are cut into ranges, so that the running sums of a large source are spread over tasks.
@@ -95,27 +95,21 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = WEIGH
     )
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """``text`` up to the end of its ``count``-th word."""
-    pattern = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), count.cast("string"), F.lit("}+"))
-    return F.regexp_substr(text, pattern)
-
-
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
-    A document taken several times is several rows; one taken in part keeps its first words.
+    A document taken several times is several rows. Texts stay whole: the last document drawn from a
+    source, of which the mix takes a part, is taken or left out, whichever is nearer to the target.
     Rows that repeat an id and a size are taken alike.
     """
     columns, text = docs.columns, F.col("text")
     sized = docs.select("doc_id", "source", word_count(text).alias("size"), prose_weight(text).alias("weight"))
-    taken = mix(spark, sized).groupBy("doc_id", "size").agg(F.max("taken").alias("_taken")).where("_taken > 0")
-    taken = taken.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "_taken")
+    copies = F.round(F.max("taken") / F.col("size")).cast("int")
+    taken = mix(spark, sized).where("size > 0").groupBy("doc_id", "size").agg(copies.alias("_copies")).where("_copies > 0")
+    taken = taken.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "_copies")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_size"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    part = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
-    rows = docs.withColumn("_own", word_count(text)).join(taken, same).withColumn("_copy", F.explode(copies))
-    return rows.withColumn("text", F.when(part < F.col("_size"), first_words(text, part)).otherwise(text)).select(*columns)
+    rows = docs.withColumn("_own", word_count(text)).join(taken, same)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*columns)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,14 +31,20 @@ def test_mix_reaches_every_target(spark, monkeypatch):
     assert mixing.mix(spark, docs.limit(0)).count() == 0
 
 
-def test_mixed_documents_have_the_words_taken(spark):
+def test_mixed_documents_are_whole_and_meet_their_targets(spark):
     rows = [(i, " ".join(f"w{j}" for j in range(i % 9)), "abc"[i % 3], i) for i in range(60)] + [(70, None, "a", 1)]
+    rows.append((71, " ".join(f"v{j}" for j in range(200)), "b", 71))
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
     mixed = mixing.mixed_documents(spark, docs)
     assert mixed.columns == docs.columns
-    words = mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n"))
+    words, texts = defaultdict(int), {i: t for i, t, _, _ in rows}
+    for r in mixed.collect():
+        assert r["text"] == texts[r["doc_id"]]
+        words[r["source"]] += len(r["text"].split())
     total = {s: sum(len((t or "").split()) for _, t, own, _ in rows if own == s) for s in "abc"}
-    assert {r["source"]: r["n"] for r in words.collect()} == {s: int(n) for s, n in mixing.targets(total).items()}
+    largest = {s: max(len((t or "").split()) for _, t, own, _ in rows if own == s) for s in "abc"}
+    for source, target in mixing.targets(total).items():
+        assert abs(words[source] - int(target)) <= largest[source] / 2
 
 
 def test_best_fit_finds_the_tightest_bin_without_conflict():
