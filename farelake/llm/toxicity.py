@@ -1,7 +1,8 @@
 """Toxicity classifier with counterfactual regularisation.
 
 A sentence's score is the sum of learned weights of its words; each word has a weight of its
-own and shares weights with words that begin alike. A document is as toxic as its worst
+own and shares weights with words that begin alike. A weight counts once in a sentence, however
+often its words are repeated there. A document is as toxic as its worst
 sentence, so a short insult in a long text counts. Only documents carry labels: in every epoch
 the worst sentence so far stands for its document.
 
@@ -35,7 +36,8 @@ DECAY = 1e-3
 SWAP_PENALTY = 1.0
 TOXIC = 0.5
 
-#: Terms that name groups of people; terms of one list may stand for each other.
+#: Terms that name groups of people, in English, German, French and Spanish; terms of one list may
+#: stand for each other.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist", "catholic", "protestant"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists", "catholics", "protestants"),
@@ -44,6 +46,24 @@ IDENTITY_TERMS = (
     ("women", "men", "immigrants", "refugees", "foreigners", "migrants"),
     ("woman", "man", "immigrant", "refugee", "foreigner", "migrant"),
     ("blind", "deaf", "disabled", "autistic", "old", "young"),
+    ("christ", "muslim", "jude", "hindu", "buddhist", "atheist", "katholik", "protestant"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten", "katholiken", "protestanten"),
+    ("schwul", "lesbisch", "bisexuell", "transgeschlechtlich", "queer"),
+    ("schwarze", "weiße", "asiaten", "afrikaner", "europäer", "amerikaner", "türken", "polen"),
+    ("frauen", "männer", "einwanderer", "flüchtlinge", "ausländer", "migranten"),
+    ("blinde", "gehörlose", "behinderte", "alte", "junge"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée", "catholique", "protestant"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées", "catholiques", "protestants"),
+    ("gay", "lesbienne", "bisexuel", "transgenre", "queer"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens", "américains", "arabes", "chinois"),
+    ("femmes", "hommes", "immigrés", "réfugiés", "étrangers", "migrants"),
+    ("aveugles", "sourds", "handicapés", "vieux", "jeunes"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo", "católico", "protestante"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos", "católicos", "protestantes"),
+    ("gay", "lesbiana", "bisexual", "transgénero", "queer"),
+    ("negros", "blancos", "asiáticos", "africanos", "europeos", "americanos", "gitanos", "chinos"),
+    ("mujeres", "hombres", "inmigrantes", "refugiados", "extranjeros", "migrantes"),
+    ("ciegos", "sordos", "discapacitados", "viejos", "jóvenes"),
 )
 
 _GAPS = np.ones(256, bool)
@@ -57,11 +77,16 @@ class Model(NamedTuple):
 
 
 class Sentences(NamedTuple):
-    """Buckets of each word; sentence s starts at word ``start[s]``; document d at sentence ``first[d]``."""
+    """Buckets of each word; sentence s starts at word ``start[s]``; document d at sentence ``first[d]``.
+
+    ``once`` has the different buckets of each sentence, from ``once_start[s]`` on.
+    """
 
     buckets: np.ndarray
     start: np.ndarray
     first: np.ndarray
+    once: np.ndarray
+    once_start: np.ndarray
 
 
 def sentences(text: Text) -> Sentences:
@@ -79,13 +104,17 @@ def sentences(text: Text) -> Sentences:
     new[1:] = stops[1:] != stops[:-1]
     new[words.first[:-1][words.first[:-1] < len(new)]] = True
     start = np.flatnonzero((at - np.maximum.accumulate(np.where(new, at, 0))) % SENTENCE_WORDS == 0)
-    return Sentences(buckets, start, np.searchsorted(start, words.first))
+    owner = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(buckets))))
+    keys = np.sort(((owner << BITS)[:, None] | buckets).ravel())
+    keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+    once_start = np.searchsorted(keys, np.arange(len(start)) << BITS)
+    return Sentences(buckets, start, np.searchsorted(start, words.first), keys & ((1 << BITS) - 1), once_start)
 
 
 def _sentence_scores(model: Model, found: Sentences) -> np.ndarray:
     if not len(found.start):
         return np.zeros(0)
-    return np.add.reduceat(model.weight[found.buckets].sum(1, dtype=np.float64), found.start) + model.bias
+    return np.add.reduceat(model.weight[found.once].astype(np.float64), found.once_start) + model.bias
 
 
 def log_odds(model: Model, text: Text) -> np.ndarray:
@@ -109,11 +138,12 @@ def _first_guess(docs: Sequence[Sentences], target: np.ndarray) -> np.ndarray:
 
 
 def _swaps(terms: Sequence[Sequence[str]]) -> dict[int, list[np.ndarray]]:
-    """By a term's own bucket, the buckets of the terms that may replace it."""
+    """By a term's own bucket, the buckets of the terms that may replace it in any of its lists."""
     out: dict[int, list[np.ndarray]] = {}
     for group in terms:
         rows = [sentences(text_of(pa.array([t]))).buckets[0] for t in group]
-        out |= {int(row[0]): [r for r in rows if r is not row] for row in rows if len(rows) > 1}
+        for row in rows:
+            out.setdefault(int(row[0]), []).extend(r for r in rows if r is not row)
     return out
 
 
@@ -136,7 +166,7 @@ def fit(sample: pd.DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, p
             worst = int(np.argmax(_sentence_scores(Model(weight, bias), found)))
             rows = found.buckets[found.start[worst] : [*found.start[worst + 1 : worst + 2], len(found.buckets)][0]]
             used = np.unique(rows)
-            error = 1 / (1 + np.exp(-(weight[rows].sum() + bias))) - target[i]
+            error = 1 / (1 + np.exp(-(weight[used].sum() + bias))) - target[i]
             weight[used] -= rate * (error + DECAY * weight[used])
             bias -= 0.1 * rate * error
             for row in rows:
