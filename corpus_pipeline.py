@@ -18,7 +18,7 @@ from farelake.llm.mixing import mixed_documents, word_count
 from farelake.llm.near_copies import near_copies
 from farelake.llm.packing import pack, text_cluster
 from farelake.llm.private_data import sanitise
-from farelake.llm.storage import shared_folder
+from farelake.llm.storage import saved, shared_folder
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -36,10 +36,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Documents without words and rows without an id stay.
+    Rows are judged by id and text: of two documents that share an id, a copy goes and a unique one
+    stays. Rows alike in both count as one. Rows without an id stay unless they copy one with an id.
     """
-    groups = near_copies(docs, shingle=5, percent=80)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    key, text = ["doc_id", "_tie"], F.coalesce("text", F.lit(""))
+    groups = near_copies(docs, shingle=5, percent=80).withColumnRenamed("tie", "_tie")
+    copied = ~F.col("component_id").eqNullSafe(F.col("doc_id"))
+    marks = groups.groupBy(*key).agg(F.max(copied).alias("copied"), F.count("*").alias("rows")).where("copied or rows > 1")
+    marks = saved(marks.toDF("_id", "_own", "_copied", "_rows"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_tie") == F.col("_own"))
+    named = docs.withColumn("_tie", F.xxhash64(text))
+    kept = named.join(marks, same, "left_anti")
+    repeated = marks.where("not _copied")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(named.join(repeated, same, "left_semi").dropDuplicates(key))
+    return kept.select(*docs.columns)
 
 
 def remove_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
