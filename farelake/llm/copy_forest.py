@@ -7,8 +7,8 @@ sets by hashes of its own, so sets that agree in a long prefix stand side by sid
    signatures. How many hashes neighbours share is not fixed: where many sets are alike, they agree
    to a great depth, elsewhere in one hash only. So there are no buckets that could grow too large.
 2. Candidates form clusters. A small cluster is confirmed as a whole, on the full sets of shingles.
-   In a crowd, every tree orders the members again, now by all hashes in turn, and each window of
-   that order is confirmed. So the pairs of a large group are never enumerated.
+   In a crowd, some trees order the members again, now by all hashes in turn, and each window of
+   those orders is confirmed. So the pairs of a large group are never enumerated.
 
 Two sets with a similarity of ``percent`` or more become candidates if they agree in the first hash
 of a tree and no ``NEAR`` others stand between them. With 0.85 and ``TREES`` trees, they miss each
@@ -34,7 +34,8 @@ TREES = 16
 DEPTH = 8  # hashes by which a tree orders
 NEAR = 8  # neighbours that a set is compared with, after itself in each order
 SLACK = 5.0  # standard deviations that a sketch may fall short by chance
-WINDOW = 256  # sets that are confirmed together
+WINDOW = 512  # sets that are confirmed together
+CROWD_TREES = 8  # orders in which the windows of a larger cluster are confirmed
 WINDOW_SHINGLES = 4_000_000  # fewer sets share a window if one of the cluster is very large
 HASHES = TREES * DEPTH
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,14 +117,15 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
     """
     at = lambda offset: F.get("prefixes", 2 * F.col("tree") + offset)
     bits = lambda i: F.get("sketch", F.lit(i))
-    rows = sets.withColumn("tree", F.explode(_all_trees()))
+    rows = sets.withColumn("tree", F.explode(_trees(TREES)))
     rows = rows.select("tree", at(0).alias("high"), at(1).alias("low"), "node", "n_shingles", bits(0).alias("one"), bits(1).alias("two"))
     order = ["tree", "high", "low", "node"]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare(percent), "src long, dst long")
 
 
-def _all_trees() -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.lit(TREES - 1).cast("long"))
+def _trees(count: int) -> Column:
+    """``count`` trees, evenly spread over the forest."""
+    return F.array(*[F.lit(i * TREES // count).cast("long") for i in range(count)])
 
 
 def spanning(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -186,7 +188,7 @@ def confirmed(docs: DataFrame, sets: DataFrame, clusters: DataFrame, shingle: in
     owners = members.join(sizes, "cluster").select("node", "cluster", "width", "members", "prefixes", F.col("owner.doc_id").alias("id"), F.col("owner.tie").alias("tie"))
     texts = saved(docs.join(owners, "tie").where(F.col("doc_id").eqNullSafe(F.col("id"))).drop("doc_id", "id", "tie"))
     crowd = F.col("members") > F.col("width")
-    rows = texts.withColumn("tree", F.explode(F.when(crowd, _all_trees()).otherwise(F.array(F.lit(0).cast("long")))))
+    rows = texts.withColumn("tree", F.explode(F.when(crowd, _trees(CROWD_TREES)).otherwise(_trees(1))))
     # All hashes in turn, from the tree's own on. A small cluster has no such order and isn't cut.
     turned = F.concat(F.slice("prefixes", 2 * F.col("tree") + 1, 2 * TREES), F.slice("prefixes", F.lit(1), 2 * F.col("tree")))
     rows = rows.select("tree", "cluster", F.when(crowd, turned).alias("order"), F.when(crowd, F.col("node")).alias("cut"), "node", "width", "text")
