@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.plans import activity, daily, forecast, identity
+from farelake.plans import activity, backfill, daily, fares, forecast, identity
 from farelake.plans import history as hist
 from farelake.plans import marts, reports, shifts, silver
 from farelake.plans.silver import load
@@ -194,6 +194,21 @@ def history_second_run(spark: SparkSession, base_dir: str, second_day: str = SEC
     return functools.reduce(DataFrame.unionByName, map(versions, ENTITY_ORDER))
 
 
+@job
+def history_backfill(spark: SparkSession, base_dir: str, second_day: str = SECOND_RUN_DAY) -> DataFrame:
+    """Store the full history of each entity in two runs, the second of which merges only the rows that
+    landed since the first, and return the versions of all."""
+    folder = new_work_dir(spark, "full-history")
+    table = lambda e: VersionedTable(spark, f"{folder}/{e}")
+    early = F.coalesce(arrival_day() < second_day, F.lit(False))
+    for run, landed in ((1, early), (2, ~early)):
+        daily.in_parallel(lambda e: backfill.extend_history(e, load(spark, base_dir, e).where(landed), table(e), run), ENTITY_ORDER)
+    versions = lambda e: table(e).read().select(
+        F.lit(e).alias("table_name"), F.col(ENTITIES[e].key).alias("record_key"), "valid_from", "valid_to", "first_arrival", "arrived_late"
+    )
+    return functools.reduce(DataFrame.unionByName, map(versions, ENTITY_ORDER))
+
+
 # -- marts -------------------------------------------------------------------------------
 
 
@@ -447,3 +462,13 @@ def active_users_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = new_work_dir(spark, "monthly-activity")
     activity.monthly_activity(_current_trips(spark, base_dir)).write.partitionBy("month").parquet(stored)
     return activity.active_users_by_period(spark.read.parquet(stored))
+
+
+@job
+def fare_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fares.fare_audit(_current_trips(spark, base_dir))
+
+
+@job
+def customer_return_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.customer_return_forecast(_current_trips(spark, base_dir))

@@ -518,6 +518,17 @@ SELECT b.close_month, b.trip_month, b.trips, b.revenue / 100.0 AS revenue, (b.re
 FROM b LEFT JOIN b o ON o.trip_month = b.trip_month AND o.close_month = b.close_month - INTERVAL 1 MONTH
 """
 
+HISTORY_BACKFILL = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, {key} AS record_key, valid_from,
+       coalesce(lead(valid_from) OVER w, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS valid_to, first_arrival,
+       coalesce(min(first_arrival) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) < first_arrival, false) AS arrived_late
+FROM (SELECT {key}, last_updated_timestamp AS valid_from, CAST(min({DAY}) AS DATE) AS first_arrival FROM {table}
+      WHERE {key} IS NOT NULL AND last_updated_timestamp IS NOT NULL GROUP BY ALL)
+WINDOW w AS (PARTITION BY {key} ORDER BY valid_from)"""
+    for table, key in {**DIM_KEYS, "trips": "trip_id"}.items()
+)
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -556,6 +567,7 @@ def reference_sql() -> dict[str, str]:
         "double_booked_trips": DOUBLE_BOOKED_TRIPS,
         "active_users_by_period": ACTIVE_USERS_BY_PERIOD,
         "revenue_restatement": REVENUE_RESTATEMENT,
+        "history_backfill": HISTORY_BACKFILL,
     }
 
 
