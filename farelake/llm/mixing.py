@@ -6,7 +6,8 @@ key, divided by its quality weight; documents are taken in the order of their ke
 budget is used up, and of the last one only as many words count as fit. This is Efraimidis and
 Spirakis' sampling: better documents tend to come first.
 
-Keys are cut into ranges, so that the running sums of a large source are spread over tasks.
+Spark cuts the sorted keys into ranges of even size, whatever the weights, so that the running sums of
+a large source are spread over tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from .storage import saved
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_EPOCHS = 3
 WEIGHTS = (5, 2, 1)
-RANGE_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:
@@ -66,11 +66,11 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = WEIGH
     """
     size = F.greatest(F.coalesce("size", F.lit(0)), F.lit(0)).cast("long")
     docs = saved(docs.select("doc_id", "source", size.alias("size"), "weight"))
-    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")).collect()  # a row for each source
+    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size")).collect()  # a row for each source
     goal = targets({r["source"]: r["source_size"] for r in sources}, weights, most)
     plan = spark.createDataFrame(
-        [(r["source"], r["source_size"], goal[r["source"]], 1 + r["rows"] // RANGE_ROWS) for r in sources],
-        "source string, source_size long, target double, ranges long",
+        [(r["source"], r["source_size"], goal[r["source"]]) for r in sources],
+        "source string, source_size long, target double",
     )
     even = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
     weight = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(1e-3))
@@ -78,8 +78,8 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = WEIGH
         docs.join(F.broadcast(plan.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
         .drop("name")
         .withColumn("key", -F.log(even) / weight)
-        .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges")))
     )
+    keyed = saved(keyed.repartitionByRange("source", "key", "doc_id", "size").withColumn("range", F.spark_partition_id()))
     by_range = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     before = keyed.groupBy("source", "range").agg(F.sum("size").alias("sum")).withColumn("before", F.coalesce(F.sum("sum").over(by_range), F.lit(0)))
     before = before.select(F.col("source").alias("name"), F.col("range").alias("nth"), "before")

@@ -15,8 +15,17 @@ def test_targets_share_by_weight_up_to_the_limit():
     assert mixing.targets({}) == {} and mixing.targets({"a": 0}) == {"a": 0}
 
 
-def test_mix_reaches_every_target(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "RANGE_ROWS", 50)
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables in as many ranges as large ones."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_mix_reaches_every_target(spark, many_ranges):
     rows = [(i, random.Random(i).choice(["a", "a", "b", "c", None]), i % 37, 0.5 + i % 2) for i in range(900)] + [(3, "a", None, None), (None, "b", 5, 1.0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long, weight double")
     found = mixing.mix(spark, docs).collect()
