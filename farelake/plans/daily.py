@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.replay import OPEN_END
-from farelake.operators.upsert import high_water_filter, replace_by_key
+from farelake.operators.upsert import high_water_filter
 from farelake.plans.silver import PROCESS_TIME, silver_entity, trips_first_load
 from farelake.sources.store import SettlingTable, VersionedTable
 from farelake.tables import ARRIVAL_DAY, CHANGE_TIME, ENTITIES, TRIPS, with_arrival_day
@@ -36,7 +36,10 @@ def next_silver(
         return silver_entity(entity, raw, stored, run_time)
     if stored is None:
         return trips_first_load(raw)
-    return replace_by_key(stored, trips_first_load(high_water_filter(raw, stored)), [TRIPS.key])
+    newer = high_water_filter(raw, stored)
+    # Which stored trips go is known from the ids alone, before the rows are reduced.
+    kept = stored.join(newer.select(TRIPS.key).distinct(), TRIPS.key, "left_anti")
+    return kept.unionByName(trips_first_load(newer))
 
 
 def load_silver(
@@ -75,8 +78,10 @@ def next_versions(current: DataFrame | None, state: DataFrame, key: str, run: in
     at once, like the versions that this snapshot closes.
     """
     end = F.lit(OPEN_END).cast("timestamp")
+    # A snapshot opens at most one version of a key, so both name it. Rows without a key need a name.
+    name = F.coalesce(F.concat(F.col(key).cast("string"), F.lit(f"/{run}")), F.expr("uuid()"))
     versions = {
-        "scd_id": F.expr("uuid()"), "updated_at": F.col(CHANGE_TIME), "valid_from": F.col(CHANGE_TIME), "valid_to": end,
+        "scd_id": name, "updated_at": F.col(CHANGE_TIME), "valid_from": F.col(CHANGE_TIME), "valid_to": end,
         "opened_in_run": F.lit(run),
     }
     unkeyed = state.where(F.col(key).isNull()).withColumns(versions)
@@ -105,10 +110,10 @@ class Warehouse:
         self.spark, self.folder = spark, folder.rstrip("/")
 
     def silver(self, entity: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/silver/{entity}")
+        return VersionedTable(self.spark, f"{self.folder}/silver/{entity}", ENTITIES[entity].key)
 
     def history(self, entity: str) -> SettlingTable:
-        return SettlingTable(self.spark, f"{self.folder}/history/{entity}")
+        return SettlingTable(self.spark, f"{self.folder}/history/{entity}", ENTITIES[entity].key)
 
     def load(self, landed: dict[str, DataFrame], run: int, run_time: dt.datetime | Column | None = None) -> None:
         """Load the silver tables from all rows landed so far, as concurrent Spark jobs."""
