@@ -24,13 +24,12 @@ def landed_versions(entity: str, raw: DataFrame) -> DataFrame:
     return rows.select(ent.key, CHANGE_TIME, F.struct(*ent.tie_columns()).alias("landed"), arrival)
 
 
-def with_intervals(versions: DataFrame, key: str) -> DataFrame:
-    """Add ``valid_from``, ``valid_to`` and ``arrived_late`` to versions.
+def with_intervals(dealt: DataFrame, key: str) -> DataFrame:
+    """Add ``valid_from``, ``valid_to`` and ``arrived_late`` to versions dealt out by key and ``_month``.
 
     A task sorts the versions of one key and month; what follows in later months is carried over from
     one row per month, so a key may have any number of versions.
     """
-    dealt = versions.withColumn("_month", F.date_trunc("month", CHANGE_TIME))
     later = Window.partitionBy(key).orderBy(F.desc("_month")).rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(key, "_month").orderBy(F.desc(CHANGE_TIME))
     months = dealt.groupBy(key, "_month").agg(F.min(CHANGE_TIME).alias("_first"), F.min("first_arrival").alias("_arrival"))
@@ -61,7 +60,9 @@ def full_history(entity: str, raw: DataFrame, stored: DataFrame | None = None) -
     rows = landed_versions(entity, raw)
     if stored is not None:
         rows = rows.unionByName(stored.select(rows.columns))
-    versions = rows.groupBy(ent.key, CHANGE_TIME).agg(F.max("landed").alias("landed"), F.min("first_arrival").alias("first_arrival"))
+    # Rows move once: what follows needs those of a key and month together.
+    dealt = rows.withColumn("_month", F.date_trunc("month", CHANGE_TIME)).repartition(ent.key, "_month")
+    versions = dealt.groupBy(ent.key, "_month", CHANGE_TIME).agg(F.max("landed").alias("landed"), F.min("first_arrival").alias("first_arrival"))
     dated = with_intervals(versions, ent.key).select("*", "landed.*")
     if entity == "trips":
         return dated.select(*TRIP_COLUMNS, *[c for c in dated.columns if c not in ent.columns])

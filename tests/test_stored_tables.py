@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.plans import daily
+from farelake.plans import backfill, daily
 from farelake.sources.store import VersionedTable, new_work_dir
 
 
@@ -40,3 +40,9 @@ def test_a_table_reads_the_same_without_its_buckets(spark):
         assert sorted(VersionedTable(spark, path, "id").read(version).select("n").collect()) == sorted(VersionedTable(spark, path).read(version).select("n").collect())
     VersionedTable(spark, path, "id").commit(rows, 1)  # the same version again
     assert VersionedTable(spark, path, "id").read().count() == 20
+
+
+def test_full_history_moves_landed_rows_once(spark, no_broadcast):
+    history = plan(backfill.full_history("locations", locations(spark, spark.range(50))))
+    moved = [line for line in history.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 4, moved  # the rows, and of each month one narrow row three times
