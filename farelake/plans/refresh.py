@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,21 +25,21 @@ from farelake.plans.daily import Warehouse, in_parallel
 from farelake.streaming import ingest
 from farelake.session import job
 from farelake.sources.store import VersionedTable
-from farelake.tables import ENTITIES, ENTITY_ORDER
+from farelake.tables import ENTITIES, ENTITY_ORDER, TRIPS
 
-def _write_layer(layer: str, tables: dict[str, DataFrame], work_dir: str, parallelism: int) -> list[tuple]:
-    """Write the independent tables of one layer as concurrent Spark jobs; raise the first
-    failure after all finished."""
 
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str, str]:
-        name, df = item
-        path = f"{work_dir}/{layer}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return (layer, name, path)
+def _write_layer(layer: str, tables: dict[str, DataFrame], work_dir: str, parallelism: int) -> dict[tuple[str, str], DataFrame]:
+    """Write the independent tables of one layer as concurrent Spark jobs and read them back; raise
+    the first failure after all finished."""
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(write, item) for item in tables.items()]
-        return [f.result() for f in futures]
+    def write(name: str) -> DataFrame:
+        # Two marts join silver trips by their id.
+        key = TRIPS.key if (layer, name) == ("silver", "trips") else None
+        table = VersionedTable(tables[name].sparkSession, f"{work_dir}/{layer}/{name}", key)
+        table.commit(tables[name], 1)
+        return table.read(1)
+
+    return dict(zip([(layer, name) for name in tables], in_parallel(write, tables, max(1, parallelism))))
 
 
 @job
@@ -58,28 +57,27 @@ def refresh_all(
     """
     lay = ingest.BronzeLayout(landing_dir, f"{work_dir}/bronze", f"{work_dir}/_checkpoints")
     ingest.ingest_entities(spark, lay, ENTITY_ORDER)
-    left: list[tuple[str, str, str]] = [("bronze", e, lay.table(e)) for e in ENTITY_ORDER]
     bronze = {e: ingest.read_bronze(spark, lay, e) for e in ENTITY_ORDER}
+    left = {("bronze", e): bronze[e] for e in ENTITY_ORDER}
 
     silver_tables = {
         e: silver.trips_incremental(bronze[e]) if e == "trips" else silver.silver_replay(e, bronze[e], run_time)
         for e in ENTITY_ORDER
     }
-    left += _write_layer("silver", silver_tables, work_dir, parallelism)
+    left |= _write_layer("silver", silver_tables, work_dir, parallelism)
 
     history_tables = {
         e: hist.trips_history(bronze[e]) if e == "trips" else hist.dimension_history(e, bronze[e], run_time)
         for e in ENTITY_ORDER
     }
-    left += _write_layer("history", history_tables, work_dir, parallelism)
+    left |= _write_layer("history", history_tables, work_dir, parallelism)
 
     def current(entity: str) -> DataFrame:
-        h = spark.read.parquet(f"{work_dir}/history/{entity}")
         # Payments are joined by trip, so those without an id of their own count too.
         key = "trip_id" if entity == "payments" else ENTITIES[entity].key
-        return hist.open_versions(h).where(F.col(key).isNotNull())
+        return hist.open_versions(left["history", entity]).where(F.col(key).isNotNull())
 
-    trips = spark.read.parquet(f"{work_dir}/silver/trips")
+    trips = left["silver", "trips"]
     mart_tables = {
         "trip_revenue": marts.trip_revenue(
             trips, current("drivers"), current("customers"), current("locations"), current("payments")
@@ -88,13 +86,13 @@ def refresh_all(
         "monthly_revenue": marts.monthly_revenue(trips, current("payments")),
         "customer_segments": marts.customer_segments(trips, current("customers")),
     }
-    left += _write_layer("mart", mart_tables, work_dir, parallelism)
+    left |= _write_layer("mart", mart_tables, work_dir, parallelism)
 
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        rows.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
         )
-        for layer, name, path in left
+        for (layer, name), rows in left.items()
     ]
     out = parts[0]
     for p in parts[1:]:
