@@ -57,14 +57,23 @@ def trip_revenue(
         F.col("city").alias("customer_city"),
     )
     loc = locations.select(F.col("location_id").alias("_l_id"), F.col("city").alias("pickup_city"))
-    t = trips
-    joined = (
-        t.join(d, t["driver_id"] == d["_d_id"], "left")
-        .join(c, t["customer_id"] == c["_c_id"], "left")
-        .join(loc, t[location_key] == loc["_l_id"], "left")
-    )
-    # The 1:N payment join goes last so the dimension joins see one row per trip.
-    joined = repeat_rows(trips_with_payments(joined, payments), "versions")
+
+    def described(t: DataFrame) -> DataFrame:
+        return (
+            t.join(d, F.col("driver_id") == d["_d_id"], "left")
+            .join(c, F.col("customer_id") == c["_c_id"], "left")
+            .join(loc, F.col(location_key) == loc["_l_id"], "left")
+        )
+
+    # Payments come first, while trips still lie by trip id, and are multiplied last. The few trips
+    # with very many go a way of their own, where their copies are dealt out.
+    per_trip = payments_per_trip(payments)
+    usual = described(_add_payments(trips, per_trip)).where(F.col("versions") <= REPEAT_CHUNK)
+    crowded = F.broadcast(per_trip.where(F.col("versions") > REPEAT_CHUNK))
+    crowded = described(trips.join(crowded, trips["trip_id"].eqNullSafe(crowded["_p_trip"])).drop("_p_trip"))
+    one = F.lit(1).cast("long")
+    usual = usual.withColumn("_copy", F.explode(F.sequence(one, "versions"))).drop("versions", "_copy")
+    joined = usual.unionByName(repeat_rows(crowded, "versions"))
     start = F.col("trip_start_time")
     return joined.select(
         "trip_id",
@@ -184,18 +193,26 @@ def customer_segments(trips: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def payments_per_trip(payments: DataFrame) -> DataFrame:
+    """Payments of a trip (``_p_trip``) that agree in method and status as one row; ``versions`` is
+    how many there are. ``payments`` may count several in a ``versions`` column of its own."""
+    own = F.sum("versions") if "versions" in payments.columns else F.count(F.lit(1))
+    p = payments.where(F.col("trip_id").isNotNull()).groupBy("trip_id", "payment_method", "online_payment_status")
+    return p.agg(own.alias("versions")).withColumnRenamed("trip_id", "_p_trip")
+
+
+def _add_payments(trips: DataFrame, per_trip: DataFrame) -> DataFrame:
+    joined = trips.join(per_trip, trips["trip_id"] == per_trip["_p_trip"], "left").drop("_p_trip")
+    return joined.withColumn("versions", F.coalesce("versions", F.lit(1).cast("long")))
+
+
 def trips_with_payments(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Each trip with its current payments, or NULL payment fields.
 
-    Payments of a trip that agree in method and status are one row; ``versions`` is how many
-    there are (1 for a trip without payments). So a trip id with very many payments reaches
-    the join as a few rows. ``payments`` may count several in a ``versions`` column of its own.
+    A trip has one row for each method and status; ``versions`` is how many payments it stands for
+    (1 for a trip without payments). So a trip id with very many payments reaches the join as a few rows.
     """
-    own = F.sum("versions") if "versions" in payments.columns else F.count(F.lit(1))
-    p = payments.where(F.col("trip_id").isNotNull()).groupBy("trip_id", "payment_method", "online_payment_status")
-    p = p.agg(own.alias("versions")).withColumnRenamed("trip_id", "_p_trip")
-    joined = trips.join(p, trips["trip_id"] == p["_p_trip"], "left").drop("_p_trip")
-    return joined.withColumn("versions", F.coalesce("versions", F.lit(1).cast("long")))
+    return _add_payments(trips, payments_per_trip(payments))
 
 
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:

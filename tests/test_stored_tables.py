@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.plans import backfill, daily
+from farelake.plans import backfill, daily, marts
 from farelake.sources.store import VersionedTable, new_work_dir
 
 
@@ -46,3 +46,11 @@ def test_full_history_moves_landed_rows_once(spark, no_broadcast):
     history = plan(backfill.full_history("locations", locations(spark, spark.range(50))))
     moved = [line for line in history.splitlines() if "Exchange hashpartitioning" in line]
     assert len(moved) == 4, moved  # the rows, and of each month one narrow row three times
+
+
+def test_trips_with_very_many_payments_keep_all_rows(spark):
+    trips = spark.range(3).selectExpr("id AS trip_id", "id AS driver_id", "id AS customer_id", "id AS vehicle_id", "timestamp'2024-01-01' AS trip_start_time", "timestamp'2024-01-01' AS trip_end_time", "1.0D AS distance_km", "1.0D AS fare_amount")
+    paid = spark.createDataFrame([(0, "Cash", "Offline", 2 * marts.REPEAT_CHUNK + 1), (0, "Card", "Offline", 2), (1, "Cash", "Offline", 1)], "trip_id long, payment_method string, online_payment_status string, versions long")
+    people = spark.range(2).selectExpr("id AS driver_id", "id AS customer_id", "id AS location_id", "'x' AS full_name", "'y' AS city")
+    found = {r["trip_id"]: r["count"] for r in marts.trip_revenue(trips, people, people, people, paid).groupBy("trip_id").count().collect()}
+    assert found == {0: 2 * marts.REPEAT_CHUNK + 3, 1: 1, 2: 1}
