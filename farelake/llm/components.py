@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import saved
@@ -16,23 +16,16 @@ def components(edges: DataFrame) -> DataFrame:
     a star. The number of rounds grows with the logarithm of the longest path. A round is
     checkpointed, so that a lost executor repeats one round at most.
     """
-    stars, before = saved(edges.select("src", "dst").where("src != dst").distinct()), None
+    ends = edges.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    stars = saved(ends.distinct())
     while True:
-        for larger in (True, False):
-            both = stars.select(F.col("src").alias("node"), F.col("dst").alias("near"))
-            back = stars.select(F.col("dst").alias("node"), F.col("src").alias("near"))
-            near = both.unionByName(back)
-            if not larger:
-                near = near.where("near < node")
-            least = near.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))
-            hung = near.where("near > node") if larger else near
-            stars = hung.join(least, "node").select(F.col("near").alias("dst"), F.col("least").alias("src"))
-            if not larger:
-                stars = stars.unionByName(least.select(F.col("node").alias("dst"), F.col("least").alias("src")))
-            stars = stars.where("src != dst").distinct()
-        stars = saved(stars)
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if now == before:
-            roots = stars.select(F.col("src").alias("node"), F.col("src").alias("component")).distinct()
-            return stars.select(F.col("dst").alias("node"), F.col("src").alias("component")).unionByName(roots)
-        before = now
+        # From here on src < dst. A node's least neighbour counts the node itself if it has larger ones.
+        near = stars.select("src", F.explode(F.array("src", "dst")).alias("node"))
+        least = near.groupBy("node").agg(F.min("src").alias("component"), F.max("src").alias("other"))
+        # In a star, the centre only has itself and all others only have the centre.
+        if least.where("component != other").isEmpty():
+            return least.select("node", "component")
+        hung = stars.join(least, F.col("src") == F.col("node")).select(F.col("component").alias("src"), "dst")
+        hung = hung.withColumn("least", F.min("src").over(Window.partitionBy("dst")))
+        moved = F.when(F.col("src") == F.col("least"), F.col("dst")).otherwise(F.col("src"))
+        stars = saved(hung.select(F.col("least").alias("src"), moved.alias("dst")).distinct())
