@@ -79,17 +79,35 @@ def least_agreement(percent: int) -> int:
     return int(HASHES * share - SLACK * (HASHES * share * (1 - share)) ** 0.5)
 
 
+def smallest_linked(nodes: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """The smallest of ``nodes`` that each one reaches by links between places ``src`` and ``dst``."""
+    head = np.arange(len(nodes))
+    while True:
+        a, b = head[src], head[dst]
+        if (a == b).all():
+            break
+        np.minimum.at(head, np.maximum(a, b), np.minimum(a, b))
+        while (head != head[head]).any():
+            head = head[head]
+    least = nodes.copy()
+    np.minimum.at(least, head, nodes)
+    return least[head]
+
+
 def _compare(percent: int):
-    """Candidates among neighbours in sorted rows, as ``src, dst``; enough of them to connect all."""
+    """Candidates among neighbours in sorted rows, as ``src, dst``; enough of them to connect all.
+
+    All sets that are connected within a batch are linked with the smallest of them. A crowd has
+    much the same smallest sets in every tree, so few of its links differ.
+    """
     enough = least_agreement(percent)
     names = ("tree", "high", "node", "n_shingles", "one", "two")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.zeros((0, len(names)), np.int64)
         for batch in batches:
-            carried = len(rest)
             rows = np.vstack([rest, np.column_stack([batch.column(c).to_numpy() for c in names])])
-            rest, found, chain = rows[-NEAR:], [np.zeros((0, 2), np.int64)], np.arange(len(rows))
+            rest, found, chain = rows[-NEAR:], [np.zeros((2, 0), np.int64)], np.arange(len(rows))
             for step in range(1, min(NEAR, len(rows) - 1) + 1):
                 a, b = rows[:-step], rows[step:]
                 # Rows of one chain of direct neighbours are connected already.
@@ -102,10 +120,11 @@ def _compare(percent: int):
                     broken = np.ones(len(rows) - 1, np.int64)
                     broken[at[alike]] = 0
                     chain = np.append(0, np.cumsum(broken))
-                alike &= at + step >= carried  # the others were seen with the batch before
-                found.append(np.column_stack([a[alike, 2], b[alike, 2]]))
-            src, dst = np.vstack(found).T
-            yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
+                found.append(np.stack([at[alike], at[alike] + step]))
+            node = rows[:, 2]
+            least = smallest_linked(node, *np.hstack(found))
+            linked = least != node
+            yield pa.RecordBatch.from_arrays([pa.array(least[linked]), pa.array(node[linked])], names=["src", "dst"])
 
     return run
 
@@ -150,6 +169,7 @@ def _confirm(shingle: int, percent: int):
     def compare(held: list) -> list[tuple[int, int]]:
         if len(held) < 2:
             return []
+        held = sorted(held, key=lambda one: one[0])  # the smallest set gets the links
         tokens = [t for _, t in held]
         linked = links(np.array([len(t) for t in tokens], np.float32), tokens, percent)
         return [(held[i][0], held[j][0]) for i, j in spanning(linked)]

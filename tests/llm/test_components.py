@@ -38,3 +38,12 @@ def test_stops_as_soon_as_components_are_stars(spark, monkeypatch, edges, writte
     monkeypatch.setattr(module, "saved", lambda df: count.append(1) or saved(df))
     assert _found(spark, edges) == _grouped(edges)
     assert len(count) == written
+
+
+def test_links_of_a_crowd_with_many_centres_are_kept_once(spark, monkeypatch):
+    """240 nodes have 16 smaller neighbours each: the first round leaves one link for every node."""
+    count, saved = [], module.saved
+    monkeypatch.setattr(module, "saved", lambda df: count.append(saved(df)) or count[-1])
+    edges = [(centre, node) for centre in range(16) for node in range(100, 340)]
+    assert _found(spark, edges) == _grouped(edges)
+    assert [stars.count() for stars in count] == [240 + 15]

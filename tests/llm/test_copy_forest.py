@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from farelake.llm import copy_forest
+from farelake.llm import components, copy_forest
+from tests.llm.test_components import _grouped
 from tests.llm.test_duplicates import corpus, plain_groups
 
 
@@ -48,3 +49,28 @@ def test_signatures_agree_as_often_as_sets():
     parts = prefixes.astype(">i8").view(">u2")
     assert abs((parts[0] == parts[1]).mean() - 0.9) < 0.1
     assert 128 - np.bitwise_count((sketch[0] ^ sketch[1]).view(np.uint64)).sum() >= copy_forest.least_agreement(85)
+
+
+def test_places_get_the_smallest_node_they_reach():
+    draw = random.Random(3)
+    nodes = draw.sample(range(-(2**60), 2**60), 400)
+    pairs = [(draw.randrange(300), draw.randrange(300)) for _ in range(220)] + [(i + 1, i) for i in range(300, 399)]
+    group = _grouped([(nodes[a], nodes[b]) for a, b in pairs])
+    found = copy_forest.smallest_linked(np.array(nodes), *np.array(pairs).T)
+    assert found.tolist() == [group.get(n, n) for n in nodes]
+
+
+def test_a_crowd_of_near_copies_has_few_links(spark, monkeypatch):
+    """Every tree links the whole crowd, but not each with links of its own."""
+    count, saved = [], components.saved
+    monkeypatch.setattr(components, "saved", lambda df: count.append(saved(df)) or count[-1])
+    draw = random.Random(9)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(400):
+        words = list(base)
+        words[draw.randrange(200)] = f"new{i}"
+        texts.append((i, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r["component_id"] for r in copy_forest.forest_copies(docs, 5, 85).collect()} == {0}
+    assert max(stars.count() for stars in count) < 1.5 * len(texts)
