@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.replay import OPEN_END
-from farelake.operators.upsert import high_water_filter
+from farelake.operators.upsert import high_water_filter, merge_rows
 from farelake.plans.silver import PROCESS_TIME, silver_entity, trips_first_load
 from farelake.sources.store import SettlingTable, VersionedTable
 from farelake.tables import ARRIVAL_DAY, CHANGE_TIME, ENTITIES, TRIPS, with_arrival_day
@@ -88,13 +88,10 @@ def next_versions(current: DataFrame | None, state: DataFrame, key: str, run: in
     keyed = state.where(F.col(key).isNotNull())
     if current is None:
         return unkeyed, keyed.withColumns(versions)
-    since = current.select(key, F.col("updated_at").alias("_since"), F.lit(True).alias("_known"))
-    opened = keyed.join(since, key, "left").where(F.col("_known").isNull() | (F.col(CHANGE_TIME) > F.col("_since")))
-    until = opened.where("_known").select(key, F.col(CHANGE_TIME).alias("_until"))
-    matched = current.join(until, key, "left")
-    closed = matched.where("_until is not null").withColumn("valid_to", F.col("_until")).drop("_until")
-    kept = matched.where("_until is null").drop("_until")
-    return closed.unionByName(unkeyed), kept.unionByName(opened.drop("_since", "_known").withColumns(versions))
+    until = keyed.select(key, F.col(CHANGE_TIME).alias("_until"))
+    closed = current.join(until, key).where("_until > updated_at").withColumn("valid_to", F.col("_until")).drop("_until")
+    pending = merge_rows(current, keyed.withColumns(versions), [key], F.col("_new_updated_at") > F.col("updated_at"))
+    return closed.unionByName(unkeyed), pending
 
 
 def add_snapshot(entity: str, state: DataFrame, history: SettlingTable, run: int) -> None:

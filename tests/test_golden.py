@@ -65,6 +65,13 @@ def test_guarded_upsert_cases(spark):
                    (None, "n")}
 
 
+def test_guarded_upsert_of_repeated_and_missing_keys(spark):
+    stored = spark.createDataFrame([(1, "a", D1), (1, "c", D3), (None, "a", D1), (None, "a", D1)], KV)
+    incoming = spark.createDataFrame([(1, "b", D2), (None, "n", None)], KV)
+    got = sorted((r.k or 0, r.v) for r in guarded_upsert(stored, incoming, ["k"], "ts").collect())
+    assert got == [(0, "a"), (0, "a"), (0, "n"), (1, "b"), (1, "c")]
+
+
 def test_high_water_filter_and_replace(spark):
     stored = spark.createDataFrame([(1, "a", D2), (2, "a", D2)], KV)
     incoming = spark.createDataFrame([(1, "b", D3), (2, "b", D2), (7, "b", D1), (6, "b", D3)], KV)

@@ -33,6 +33,17 @@ def test_a_snapshot_of_stored_tables_shuffles_nothing(spark, no_broadcast):
     assert store.history("locations").read().count() == 100
 
 
+def test_a_run_reads_each_stored_table_once_per_write(spark):
+    store, landed = daily.Warehouse(spark, new_work_dir(spark, "t-reads")), locations(spark, spark.range(9)).checkpoint()
+    store.load({"locations": landed}, 1)
+    store.add_snapshots(["locations"], 1)
+    before, history = store.silver("locations").read(), store.history("locations").pending_before(2)
+    assert plan(daily.next_silver("locations", landed, before)).count("FileScan") == 1
+    settled, pending = daily.next_versions(history, before, "location_id", 2)
+    # Settled rows also take the rows without a key, which lie in one bucket.
+    assert (plan(settled).count("FileScan"), plan(pending).count("FileScan")) == (3, 2)
+
+
 def test_a_table_reads_the_same_without_its_buckets(spark):
     path, rows = new_work_dir(spark, "t-plain"), spark.range(20).selectExpr("nullif(id, 3) AS id", "id AS n")
     for version, some in enumerate((rows, rows.where("false"))):
