@@ -48,8 +48,7 @@ def load_silver(
     """Create or update the stored silver table; returns and logs its row count."""
     before = table.latest_version(before=run)
     stored = None if before is None else table.read(before)
-    table.commit(next_silver(entity, raw, stored, run_time), run)
-    rows = table.read(run).count()
+    rows = table.commit_counted(next_silver(entity, raw, stored, run_time), run)
     log.info("silver %s: %d rows after run %d", entity, rows, run)
     return rows
 
@@ -112,9 +111,10 @@ class Warehouse:
     def history(self, entity: str) -> SettlingTable:
         return SettlingTable(self.spark, f"{self.folder}/history/{entity}", ENTITIES[entity].key)
 
-    def load(self, landed: dict[str, DataFrame], run: int, run_time: dt.datetime | Column | None = None) -> None:
-        """Load the silver tables from all rows landed so far, as concurrent Spark jobs."""
-        in_parallel(lambda e: load_silver(e, landed[e], self.silver(e), run, run_time), landed)
+    def load(self, landed: dict[str, DataFrame], run: int, run_time: dt.datetime | Column | None = None) -> dict[str, int]:
+        """Load the silver tables from all rows landed so far, as concurrent Spark jobs; returns
+        their row counts."""
+        return dict(zip(landed, in_parallel(lambda e: load_silver(e, landed[e], self.silver(e), run, run_time), landed)))
 
     def add_snapshots(self, entities: Iterable[str], run: int) -> None:
         """Snapshot the silver tables of ``run`` onto their histories, as concurrent Spark jobs."""

@@ -113,7 +113,7 @@ def refresh_again(spark: SparkSession, landing_dir: str, work_dir: str, run: int
     ingest.ingest_entities(spark, lay, ENTITY_ORDER)
     bronze = {e: ingest.read_bronze(spark, lay, e) for e in ENTITY_ORDER}
     store = Warehouse(spark, work_dir)
-    store.load(bronze, run, run_time)
+    loaded = store.load(bronze, run, run_time)
     store.add_snapshots(ENTITY_ORDER, run)
 
     trips = store.silver("trips").read(run)
@@ -127,16 +127,17 @@ def refresh_again(spark: SparkSession, landing_dir: str, work_dir: str, run: int
         "customer_segments": lambda: marts.customer_segments(trips, current["customers"]),
     }
     mart = lambda name: VersionedTable(spark, f"{work_dir}/mart/{name}")
-    in_parallel(lambda name: mart(name).commit(built[name](), run), built)
+    rebuilt = in_parallel(lambda name: mart(name).commit_counted(built[name](), run), built)
 
+    # This run wrote the silver tables and marts in full, and so knows their rows.
+    written = [(run, "silver", e, rows) for e, rows in loaded.items()] + [(run, "mart", name, rows) for name, rows in zip(built, rebuilt)]
     tables = [("bronze", e, bronze[e]) for e in ENTITY_ORDER]
-    tables += [("silver", e, store.silver(e).read(run)) for e in ENTITY_ORDER]
     tables += [("history", e, store.history(e).read()) for e in ENTITY_ORDER]
-    tables += [("mart", name, mart(name).read(run)) for name in built]
     counts = [
         rows.agg(F.count("*").alias("row_count")).select(F.lit(run).alias("run"), F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
         for layer, name, rows in tables
     ]
+    counts.append(spark.createDataFrame(written, "run int, layer string, table_name string, row_count long"))
     report = VersionedTable(spark, f"{work_dir}/reports")
     report.commit(functools.reduce(DataFrame.unionByName, counts), run)
     return report.read(run)

@@ -35,7 +35,7 @@ def test_a_snapshot_of_stored_tables_shuffles_nothing(spark, no_broadcast):
 
 def test_a_run_reads_each_stored_table_once_per_write(spark):
     store, landed = daily.Warehouse(spark, new_work_dir(spark, "t-reads")), locations(spark, spark.range(9)).checkpoint()
-    store.load({"locations": landed}, 1)
+    assert store.load({"locations": landed}, 1) == {"locations": 9}
     store.add_snapshots(["locations"], 1)
     before, history = store.silver("locations").read(), store.history("locations").pending_before(2)
     assert plan(daily.next_silver("locations", landed, before)).count("FileScan") == 1
@@ -44,6 +44,14 @@ def test_a_run_reads_each_stored_table_once_per_write(spark):
     assert (plan(settled).count("FileScan"), plan(pending).count("FileScan")) == (3, 2)
 
 
+def test_a_commit_counts_its_rows(spark):
+    rows = spark.range(20).selectExpr("nullif(id, 3) AS id", "id AS n")
+    for key in ("id", None):
+        table = VersionedTable(spark, new_work_dir(spark, "t-counted"), key)
+        assert [table.commit_counted(some, 1) for some in (rows, rows.where("n < 5"), rows.where("false"))] == [20, 5, 0]
+        assert table.read(1).count() == 0
+
+
 def test_a_table_reads_the_same_without_its_buckets(spark):
     path, rows = new_work_dir(spark, "t-plain"), spark.range(20).selectExpr("nullif(id, 3) AS id", "id AS n")
     for version, some in enumerate((rows, rows.where("false"))):
