trip_line_rejects: let a task read many small landing files

Symptom: Ingest of landing lines started hundreds of tasks for a few MB and wrote as many small table files.
Evidence: Spark counts every file as 4 MB at least, so a task got about four daily files of some 30 kB. For 388,816 lines in 1,551 files the event log shows 7,446 tasks and 80.7 s of task CPU; each table write took around 200 tasks.
Fix: The line stream counts a file as 256 kB at least. What a task reads stays within the 16 MB that also bound it for large files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2379 -> 1569 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.87 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 11640 -> 6182 s, shuffle 2.02 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 5.32 GB, longest task 146 -> 188 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2456 -> 1376 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.87 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.csv_line import fits, raw_fields, typed, unquoted, well_quoted
-from farelake.session import job
+from farelake.session import job, settings
 from farelake.sources.landing import landing_path
 from farelake.sources.store import VersionedTable
 from farelake.streaming.micro_batch import run_foreach_batch
 from farelake.tables import CHANGE_TIME, SOURCE_FILE
 
 MOST_FILES = 10_000  # files of a micro-batch, which bounds the table of their headers
+# Landing files are often small. Spark counts each as 4 MB at least, so that a task would get only a few.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -81,5 +83,6 @@ def ingest_lines(spark: SparkSession, landing_dir: str, work_dir: str, entity: s
         F.concat(F.lit(f"{folder}/"), below).alias("source_file"), F.col("value").alias("line"),
     )
     sink = LineSink(spark, work_dir, entity)
-    run_foreach_batch(lines, sink, f"{work_dir}/_checkpoints/lines_{entity}", f"lines_{entity}")
+    with settings(spark, SMALL_FILES):
+        run_foreach_batch(lines, sink, f"{work_dir}/_checkpoints/lines_{entity}", f"lines_{entity}")
     return sink.bronze.read_all(), sink.rejects.read_all()
