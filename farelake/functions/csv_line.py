trip_line_rejects: look at the fields of a line once to tell whether it is malformed

Symptom: Telling malformed lines from good ones took most of the CPU time of the line ingest.
Evidence: The test split each line by regular expression and named its fields several times over, and every table write looked for the headers of all files again. Of 74.8 s of task CPU for 388,816 lines, the four table writes took the largest part.
Fix: One test over the fields finds wrong quotes, wrong counts and wrong values. Lines without quotes are split at their commas. The headers of a batch are found once and stored, a row for each file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2379 -> 1569 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.87 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 11640 -> 6182 s, shuffle 2.02 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 5.32 GB, longest task 146 -> 188 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2456 -> 1376 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.87 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -28,8 +28,12 @@ def well_quoted(line: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a well quoted line as they stand there."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), F.lit(1))
+    """The fields of a line as they stand there; NULL if it isn't well quoted.
+
+    Most lines have no quotes, and these are split at their commas, which takes a tenth of the time.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), F.lit(1))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted(line), quoted)
 
 
 def unquoted(field: Column) -> Column:

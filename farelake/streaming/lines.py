@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.csv_line import fits, raw_fields, typed, unquoted, well_quoted
+from farelake.functions.csv_line import fits, raw_fields, typed, unquoted
 from farelake.session import job, settings
 from farelake.sources.landing import landing_path
 from farelake.sources.store import VersionedTable
@@ -32,15 +32,16 @@ def split_lines(lines: DataFrame) -> DataFrame:
     of fields are wrong.
     """
     first = F.min(F.struct("place", "line")).alias("first")
-    headers = lines.groupBy("file").agg(first).select("file", "first.place", F.split("first.line", ",").alias("header"))
-    named = F.broadcast(headers.withColumnRenamed("place", "top"))  # a row for each file of the batch
+    headers = lines.groupBy("file").agg(first).select("file", F.col("first.place").alias("top"), F.split("first.line", ",").alias("header"))
+    named = F.broadcast(headers.checkpoint())  # a row for each file of the batch, found once for all uses of the lines
     data = lines.join(named, "file").where("place != top")
-    data = data.withColumn("fields", F.when(well_quoted(F.col("line")), raw_fields(F.col("line"))))
-    complete = F.coalesce(F.size("fields") == F.size("header"), F.lit(False))
-    wrong = F.zip_with("header", "fields", lambda name, field: F.when(~fits(name, unquoted(field)), name))
-    bad = F.when(complete, F.get(F.filter(wrong, lambda name: name.isNotNull()), F.lit(0)))
-    data = data.withColumn("bad_column", bad)
-    return data.select("source_file", "line", "header", "fields", (~complete | F.col("bad_column").isNotNull()).alias("malformed"), "bad_column")
+    data = data.withColumn("fields", raw_fields(F.col("line")))
+    # A missing or surplus field fits nothing, so that one look at the fields finds every malformed line.
+    fit = F.zip_with("header", "fields", lambda name, field: F.when(name.isNotNull() & field.isNotNull(), fits(name, unquoted(field))))
+    malformed = ~F.coalesce(F.forall(fit, lambda x: x), F.lit(False))
+    wrong = F.filter(F.zip_with("header", fit, lambda name, x: F.when(~x, name)), lambda name: name.isNotNull())
+    bad = F.when(F.size("fields") == F.size("header"), F.get(wrong, F.lit(0)))
+    return data.select("source_file", "line", "header", "fields", malformed.alias("malformed"), bad.alias("bad_column"))
 
 
 class LineSink:

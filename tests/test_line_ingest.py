@@ -3,7 +3,7 @@
 import os
 
 from farelake.sources.store import new_work_dir
-from farelake.streaming.lines import ingest_lines
+from farelake.streaming.lines import ingest_lines, split_lines
 
 
 def write(folder, name, text):
@@ -34,3 +34,15 @@ def test_columns_join_by_name_and_bad_lines_are_kept_apart(spark, tmp_path):
         ("1.,4,", "tip_amount"), ("2,5,2024-02-30 00:00:00", "last_updated_timestamp"), ("2,6,2024-02-29 24:00:00", "last_updated_timestamp"),
         ("2,9223372036854775808,", "ride_id"), ("٣,7,", "tip_amount"),
     ]
+
+
+def test_lines_are_split_once_to_find_malformed_ones(spark):
+    """Made-up lines, with a missing, a surplus and an empty field, and quotes in wrong places."""
+    texts = ["ride_id,note", "1,", ",", "1", "", "1,a,", '"1","a, b"', '1,a"b', "x,a", '"x",']
+    rows = spark.createDataFrame([("f", i, "s", text) for i, text in enumerate(texts)], "file string, place long, source_file string, line string")
+    lines = split_lines(rows)
+    found = {r["line"]: (r["malformed"], r["bad_column"]) for r in lines.collect()}
+    broken = {text: (True, None) for text in ("1", "", "1,a,", '1,a"b')}
+    assert found == broken | {text: (False, None) for text in ("1,", ",", '"1","a, b"')} | {text: (True, "ride_id") for text in ("x,a", '"x",')}
+    plan = lines.where("not malformed").select("source_file")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1 and "Aggregate" not in plan
