@@ -55,8 +55,13 @@ def shingle_sets(batch: pa.RecordBatch, shingle: int) -> tuple[np.ndarray, np.nd
         place = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], count)
         sums = np.append(np.uint64(0), np.cumsum(words.hashes * powers(_ODD, int(count.max(initial=0)))[place], dtype=np.uint64))
         whole = mix(sums[words.first[1:]] - sums[words.first[:-1]] + count.astype(np.uint64))
+        # Plain sorts take a fraction of the time that np.unique takes for each short document.
+        for a, b in zip(first[:-1], first[1:]):
+            hashes[a:b].sort()
+        new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+        new[first[:-1][first[:-1] < first[1:]]] = True
         for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
-            own = np.unique(hashes[a:b]) if b > a else whole[i : i + 1][: count[i]]
+            own = hashes[a:b][new[a:b]] if b > a else whole[i : i + 1][: count[i]]
             found.append(own)
             sizes.append(len(own))
     first = np.append(0, np.cumsum(sizes, dtype=np.int64))

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farelake.llm import fingerprints, near_copies, repeats
@@ -126,3 +127,13 @@ def test_a_fingerprint_locates_an_edit(spark):
     assert 0.97 < fingerprints.likeness(one, other) < 1
     single = fingerprints.fingerprint_edits(spark, spark.createDataFrame([(None, None)], "doc_id long, text string")).collect()
     assert len(single) == 1 and single[0]["n_chars"] == 0
+
+
+def test_shingle_sets_hold_each_shingle_of_a_document_once():
+    texts = ["a b a b a b", None, "a b a b", "c", "", "a b", "A b a B"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    tokens, first, sets = near_copies.shingle_sets(batch, 2)
+    own = [tokens[a:b].tolist() for a, b in zip(first[:-1], first[1:])]
+    assert [len(o) for o in own] == [2, 0, 2, 1, 0, 1, 2]
+    assert all(o == sorted(set(o)) for o in own)
+    assert own[0] == own[2] == own[6] and sets[0] == sets[2] == sets[6] != sets[5]
